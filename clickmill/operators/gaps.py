@@ -27,14 +27,23 @@ NO_GAP = -1
 FIRST_DELTA = 10_000_000_000
 
 
+def _rounded(seconds: Column) -> Column:
+    """Whole seconds as the nearest 32-bit float.
+
+    The optimizer takes a cast from long to float for lossless, and drops it if a cast to double
+    follows. Going through a double keeps the rounding.
+    """
+    return seconds.cast("double").cast("float")
+
+
 def seconds_until(next_time: Column) -> Column:
     """The next-click value of a row, given its successor's epoch second or null."""
-    return (F.coalesce(next_time, F.lit(END_OF_TIME)) - F.col("t")).cast("float")
+    return _rounded(F.coalesce(next_time, F.lit(END_OF_TIME)) - F.col("t"))
 
 
 def seconds_since(previous_time: Column) -> Column:
     """The previous-click value of a row, given its predecessor's epoch second or null."""
-    return F.coalesce(F.col("t") - previous_time, F.lit(NO_GAP)).cast("float")
+    return _rounded(F.coalesce(F.col("t") - previous_time, F.lit(NO_GAP)))
 
 
 def next_click(keys: Keys, order: Sequence[str] = LOG_ORDER) -> Feature:
