@@ -1,10 +1,13 @@
 """Names, text forms and hashes of keys that span several columns."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.schema import LOG_ORDER
+
 Keys = str | Sequence[str]
 
 HASH_BUCKETS = 2**26
@@ -20,6 +23,17 @@ def key_name(keys: Keys, *suffixes: str) -> str:
     return "_".join((*as_keys(keys), *suffixes))
 
 
+def sort_key(order: Sequence[str]) -> Column:
+    """One value that sorts as the columns do, for `min_by` and `max_by`.
+
+    These aggregate by hashing only if the value is a number; a struct makes Spark sort the rows.
+    """
+    if tuple(order) == LOG_ORDER:
+        log_no, row_id = map(F.col, LOG_ORDER)
+        return log_no * F.lit(Decimal(2**64)) + row_id
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def crossed(keys: Keys) -> Column:
     """The key as one text, each value followed by '_' and null as 'nan', like '3_nan_'."""
     values = [F.coalesce(F.col(key).cast("string"), F.lit("nan")) for key in as_keys(keys)]

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from clickmill.functions.keys import Keys, as_keys, key_name
+from clickmill.functions.keys import Keys, as_keys, key_name, sort_key
 from clickmill.functions.reducers import REDUCERS, GroupReducer, Scope, reducer_name
 from clickmill.operators.lookup import join_on
 from clickmill.operators.ordering import RunningTotal
@@ -33,9 +33,14 @@ class GroupStat(GroupFeature):
     def by_lookup(self) -> bool:
         return self.coarse or isinstance(self.reducer, GroupReducer)
 
+    @property
+    def ignores_repeats(self) -> bool:
+        # A window over `collect_set` would copy the group's whole set into each of its rows.
+        return self.reducer == "nunique" and self.target not in self.keys
+
     def _reduce(self, value: Column, scope: Scope) -> Column:
         if self.reducer in _ENDS:
-            place = F.when(value.isNotNull(), F.struct(*self.order))
+            place = F.when(value.isNotNull(), sort_key(self.order))
             return scope(_ENDS[self.reducer](value, place))
         return REDUCERS[self.reducer](value, scope)
 
@@ -60,6 +65,8 @@ class GroupStat(GroupFeature):
         return join_on(counts.select(*self.keys).distinct(), reduced, self.keys)
 
     def column(self, group: WindowSpec, value: Column, is_integral: bool) -> Column:
+        if self.ignores_repeats:
+            return F.count(value).over(whole(group))
         if self.reducer == "median":
             return F.percentile(value, 0.5).over(whole(group))
         return self._reduce(value, lambda aggregate: aggregate.over(whole(group)))

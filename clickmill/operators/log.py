@@ -15,7 +15,7 @@ def combine_logs(train: DataFrame | None = None, test: DataFrame | None = None)
     """Append the unlabelled log to the labelled one, so that features see both; one may be absent.
 
     Columns are matched by name, and those that a log lacks are null. It adds `split`, `log_no`
-    (which with `row_id` gives the log order), `hour`, `day` and the epoch second `t`.
+    (which with `row_id` gives the log order) and the columns of `add_time_fields`.
     """
     parts = [
         log.select(F.lit(split).alias("split"), F.lit(number).alias("log_no"), "*")
@@ -29,8 +29,9 @@ def combine_logs(train: DataFrame | None = None, test: DataFrame | None = None)
 
 
 def add_time_fields(clicks: DataFrame) -> DataFrame:
-    """Append `hour`, `day` of the month and the epoch second `t` of the click."""
-    return clicks.withColumns({**hour_and_day(), "t": epoch_seconds("click_time")})
+    """Append the click's `hour`, `day` of the month, epoch second `t` and `epoch_hour`."""
+    t = epoch_seconds("click_time")
+    return clicks.withColumns({**hour_and_day(), "t": t, "epoch_hour": F.floor(t / 3600)})
 
 
 def add_click_hour(clicks: DataFrame) -> DataFrame:

@@ -28,13 +28,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], planned_on: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], source: DataFrame | None = None
 ) -> DataFrame:
     """Left-join a table of any size that is unique on `keys`, spreading hot keys over tasks.
 
-    Hot keys are looked for in `planned_on` if given: the same rows, but cheaper to read.
+    Hot keys are looked for in `source` if given: the same rows, but cheaper to read.
     """
-    source = rows if planned_on is None else planned_on
+    source = rows if source is None else source
     slices = Slices.plan(source, keys, _identity(source))
     if not slices.any_hot:
         return join_on(rows, table, keys)
@@ -85,12 +85,13 @@ class Lookup:
         return self.n_bytes <= int(limit)
 
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def attach(rows: DataFrame, *lookups: Lookup, source: DataFrame | None = None) -> DataFrame:
     """Add the value columns of each lookup to `rows`; null where a row's key is not in it.
 
-    Large lookups go first, while the rows that they shuffle are still narrow.
+    Large lookups go first, while the rows that they shuffle are still narrow. If `rows` is costly
+    to compute, pass a `source` as for `salted_join`.
     """
-    result = rows
+    result, source = rows, rows if source is None else source
     for lookup in sorted(lookups, key=lambda lookup: lookup.is_small):
         table = lookup.table
         if not lookup.keys:
@@ -98,5 +99,5 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         elif lookup.is_small:
             result = join_on(result, F.broadcast(table), lookup.keys)
         else:
-            result = salted_join(result, table, lookup.keys, planned_on=rows)
+            result = salted_join(result, table, lookup.keys, source)
     return result

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickmill.functions.keys import Keys, as_keys
+from clickmill.functions.keys import Keys, as_keys, sort_key
 from clickmill.operators.lookup import join_on
-from clickmill.operators.slices import SLICE, Slices, task_count
+from clickmill.operators.slices import SLICE, Slices
 from clickmill.operators.windows import IS_INPUT, OrderedFeature, across_slices, add_features
 
 
@@ -43,8 +43,9 @@ class Neighbour(OrderedFeature):
         return (F.lead(value) if self.forward else F.lag(value)).over(ordered)
 
     def summary(self) -> Column:
-        facing_end = F.min_by if self.forward else F.max_by
-        return facing_end(self.value, F.struct(*self.order))
+        if self.target == self.order[0]:
+            return (F.min if self.forward else F.max)(self.value)
+        return (F.min_by if self.forward else F.max_by)(self.value, sort_key(self.order))
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return self._shifted(summary, slices)
@@ -81,7 +82,7 @@ def add_mean_rank(
         return rows.withColumn(name, F.when(has_value, _local_mean_rank(value, keys)))
 
     # Bands between two cuts get even numbers, and the cut values the odd numbers between them.
-    banded = rows.withColumn(SLICE, slices.cuts_before() + slices.cuts_before(inclusive=False))
+    banded = slices.assign(rows).withColumn(SLICE, 2 * F.col(SLICE) - slices.is_on_cut.cast("int"))
     bands = (
         banded.where(slices.is_hot)
         .groupBy(*keys, SLICE)
@@ -89,7 +90,7 @@ def add_mean_rank(
         .withColumn("_below", _sum_before(F.col("_size"), across_slices(keys)))
     )
     is_tie = F.col(SLICE) % 2 == 1
-    salt = F.pmod(F.xxhash64(*identity), F.lit(task_count(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(*identity), F.lit(slices.n_tasks))
     local = _local_mean_rank(value, [SLICE, "_salt", *keys])
     in_band = F.when(is_tie, (F.col("_size") + 1) / 2).otherwise(local)
     # There are two bands per cut, and the number of cuts is bounded.

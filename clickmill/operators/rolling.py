@@ -1,7 +1,7 @@
 """Statistics over a moving frame: a key's last n rows, a span of seconds, or the next hour."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,13 +16,11 @@ from clickmill.functions.reducers import (
 )
 from clickmill.operators.ordering import RunningTotal
 from clickmill.operators.slices import SLICE, Slices
-from clickmill.operators.windows import Feature, GroupFeature, add_features, add_sliced, is_integral
+from clickmill.operators.windows import Feature, GroupFeature, add_sliced, is_integral
 from clickmill.schema import LOG_ORDER, TIME_ORDER
 
 SPAN_REDUCERS = (*ADDITIVE_REDUCERS, "min", "max")
 
-_SECONDS_PER_HOUR = 3600
-
 # A hot key is worked on in blocks this many frames long, so that few rows are needed twice.
 _FRAMES_PER_BLOCK = 16
 
@@ -95,28 +93,44 @@ class RollingStat:
 def add_rolling(
     log: DataFrame, keys: Keys, stats: Sequence[RollingStat], order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
-    """Append rolling statistics over each key's latest rows.
+    """Append rolling statistics over each key's latest rows."""
+    rows, ordered = _with_history(log, keys, order, max(stat.size for stat in stats) - 1)
+    columns = {s.name(keys): s.column(ordered, is_integral(log, s.target)) for s in stats}
+    return rows.withColumns(columns).where("_is_own").select(*log.columns, *columns)
 
-    The rows of a hot key are numbered and cut into blocks, each of which also gets a copy of the
-    rows just before it. Other keys need a single window.
+
+def add_rolling_gaps(
+    log: DataFrame, keys: Keys, reducers: Sequence[str | SequenceReducer], size: int
+) -> DataFrame:
+    """Append `{keys}_rolling{size}_gap_{reducer}` over the gaps before each key's latest clicks.
+
+    It equals `add_rolling` on `gaps.prev_delta` without a filler, but one shuffle serves both.
     """
-    keys = as_keys(keys)
-    names = [stat.name(keys) for stat in stats]
+    rows, ordered = _with_history(log, keys, TIME_ORDER, size)
+    gaps = rows.withColumn("_gap", (F.col("t") - F.lag("t").over(ordered)).cast("double"))
+    stats = [RollingStat("gap", reducer, size) for reducer in reducers]
+    columns = {s.name(keys): replace(s, target="_gap").column(ordered, False) for s in stats}
+    return gaps.withColumns(columns).where("_is_own").select(*log.columns, *columns)
+
 
-    def with_stats(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        ordered = Window.partitionBy(*partition).orderBy(*order)
-        columns = [stat.column(ordered, is_integral(log, stat.target)) for stat in stats]
-        return rows.withColumns(dict(zip(names, columns)))
+def _with_history(
+    log: DataFrame, keys: Keys, order: Sequence[str], n_earlier: int
+) -> tuple[DataFrame, WindowSpec]:
+    """Rows and a window in which each `_is_own` row follows its key's `n_earlier` previous rows.
 
+    The rows of a hot key are numbered and cut into blocks, each of which also gets a copy of the
+    rows just before it. Other keys stay whole.
+    """
+    keys = as_keys(keys)
     slices = Slices.plan(log, keys, order)
+    own = log.withColumn("_is_own", F.lit(True))
     if not slices.any_hot:
-        return with_stats(log, keys)
+        return slices.spread(own), Window.partitionBy(*keys).orderBy(*order)
     position = RunningTotal(name="_position", keys=keys, order=tuple(order))
-    numbered = add_sliced(log.where(slices.is_hot), [position], slices).drop(SLICE)
-    blocks = _into_blocks(numbered, "_position", 1 - max(stat.size for stat in stats), 0)
-    ordinary = log.where(~slices.is_hot).withColumn("_is_own", F.lit(True))
-    rows = ordinary.unionByName(blocks, allowMissingColumns=True)
-    return with_stats(rows, [*keys, "_block"]).where("_is_own").select(*log.columns, *names)
+    numbered = add_sliced(log.where(slices.is_hot), [position], slices)
+    blocks = _into_blocks(numbered, "_position", -n_earlier, 0).withColumn(SLICE, F.col("_block"))
+    rows = own.where(~slices.is_hot).unionByName(blocks, allowMissingColumns=True)
+    return slices.spread(rows), Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -136,7 +150,7 @@ class SpanStat(GroupFeature):
         return self._merge(group, value, value.isNotNull().cast("long"), is_integral)
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Rows are first merged per point of the axis, so a block's size is bounded by its length."""
+        """Rows are first merged per point of the axis, so a block's length bounds its size."""
         partial = {"min": F.min, "max": F.max, "count": F.count}.get(self.reducer, F.sum)
         points = rows.groupBy(*self.grain).agg(
             partial(self.value).alias("_partial"), F.count(self.value).alias("_count")
@@ -182,18 +196,14 @@ def span_stat(
     )
 
 
-def add_next_hour_counts(log: DataFrame, keys: Keys) -> DataFrame:
-    """Append two counts of the key's clicks in the hour after each click.
+def next_hour_count(keys: Keys, rollover: bool = False) -> Feature:
+    """`{keys}_nextcount`: the number of the key's clicks in the hour after each click.
 
-    `{keys}_nextcount` stays within the day of the month, so hour 23 always gets 0.
-    `{keys}_nextcount_rollover` follows the calendar across midnight.
+    It stays within the day of the month, so hour 23 always gets 0. With `rollover` it is named
+    `{keys}_nextcount_rollover` and follows the calendar across midnight.
     """
-    keys = as_keys(keys)
-    next_hour = {"order": LOG_ORDER, "start": 1, "end": 1, "reducer": "count"}
     name = key_name(keys, "nextcount")
-    features = [
-        SpanStat(name=name, keys=(*keys, "day"), axis="hour", **next_hour),
-        SpanStat(name=f"{name}_rollover", keys=keys, axis="_epoch_hour", **next_hour),
-    ]
-    hours = log.withColumn("_epoch_hour", F.floor(F.col("t") / _SECONDS_PER_HOUR))
-    return add_features(hours, features).drop("_epoch_hour")
+    next_hour = {"order": LOG_ORDER, "start": 1, "end": 1, "reducer": "count"}
+    if rollover:
+        return SpanStat(name=f"{name}_rollover", keys=as_keys(keys), axis="epoch_hour", **next_hour)
+    return SpanStat(name=name, keys=(*as_keys(keys), "day"), axis="hour", **next_hour)

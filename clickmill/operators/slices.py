@@ -6,6 +6,7 @@ The cuts then become constants of the query, so a retried task assigns its rows
 sample decides only how evenly work is spread; results are exact for any cuts.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from clickmill.functions.arrays import constant_array, count_below
+from clickmill.functions.arrays import constant_array
+from clickmill.sources.dataset import small_table
 
 SLICE = "_slice"
 
@@ -21,6 +23,9 @@ SLICE = "_slice"
 HOT_KEY_ROWS_SETTING = "spark.clickmill.minHotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
+# Clicks shrink tenfold in a shuffle file, so partitions are sized by rows rather than by bytes.
+_ROWS_PER_TASK = 400_000
+
 # Whatever the size of the data, these bound the sample to about two million points, the hot keys
 # to about 16,000 and the cuts to about 65,000.
 _MAX_TASKS = 16_384
@@ -28,31 +33,25 @@ _SAMPLE_PER_TASK = 128
 _SLICES_PER_TASK = 4
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle is spread over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_TASKS)
-
-
-def _key_hash(keys: Sequence[str | Column]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-
-
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place among all rows: by key hash first, so that one array holds all keys' cuts."""
-    return F.struct(_key_hash(keys).alias("_hash"), *order)
+def task_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """How many tasks to spread a shuffle of `n_rows` over: whole waves of the session's number."""
+    wave = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return min(wave * max(math.ceil(n_rows / _ROWS_PER_TASK / wave), 1), _MAX_TASKS)
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the hot keys of a table are cut. Without keys, the whole table is one hot key."""
+    """Where the hot keys of a table are cut. Without keys, the whole table is one hot key.
+
+    `cuts` maps each hot key's hash to its cut points as JSON; both are in ascending order.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     key_types: tuple[DataType, ...]
-    hot_hashes: tuple[int, ...]
-    cuts: Column
-    n_cuts: int
+    point_type: DataType
+    cuts: dict[int, list[str]]
+    n_tasks: int
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
@@ -60,52 +59,91 @@ class Slices:
 
         It counts and samples the key and order columns, so `rows` should be cheap to read.
         """
-        spark = rows.sparkSession
-        n_rows = rows.count()
+        spark, n_rows = rows.sparkSession, rows.count()
+        n_tasks = task_count(spark, n_rows)
         floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        task_rows = max(n_rows / task_count(spark), floor)
+        task_rows = max(n_rows / n_tasks, floor if keys else min(floor, n_rows / 2))
         points = rows.select(_point(keys, order).alias("point"))
         hot = _sample_cuts(points, task_rows).collect() if n_rows > task_rows else []
-        cuts = [cut for key in hot for cut in key.cuts]
         return cls(
             keys=tuple(keys),
             order=tuple(order),
             key_types=tuple(rows.schema[key].dataType for key in keys),
-            hot_hashes=tuple(key.key_hash for key in hot),
-            cuts=F.sort_array(constant_array(f"[{','.join(cuts)}]", points.schema[0].dataType)),
-            n_cuts=len(cuts),
+            point_type=points.schema[0].dataType,
+            cuts=dict(sorted(hot)),
+            n_tasks=n_tasks,
         )
 
     @property
     def any_hot(self) -> bool:
         """Whether some key is cut. If not, a plain window or join is safe."""
-        return bool(self.hot_hashes) or not self.keys
+        return bool(self.cuts) or not self.keys
 
     @property
     def is_hot(self) -> Column:
         """Whether the row's key is cut."""
-        return _key_hash(self.keys).isin(*self.hot_hashes) if self.keys else F.lit(True)
+        return _key_hash(self.keys).isin(*self.cuts) if self.keys else F.lit(True)
 
-    def cuts_before(self, inclusive: bool = True) -> Column:
-        """The number of cuts before a row of a hot key; null for other rows."""
-        passed = count_below(self.cuts, _point(self.keys, self.order), self.n_cuts, inclusive)
-        return F.when(self.is_hot, passed)
+    @property
+    def is_on_cut(self) -> Column:
+        """Whether an assigned row equals, in key and order, the cut with which its slice begins."""
+        start = F.get(self._array(self._all_cuts), F.col(SLICE) - 1)
+        return start.eqNullSafe(_point(self.keys, self.order))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice column: null for ordinary keys, rising along the order for hot ones."""
-        return rows.withColumn(SLICE, self.cuts_before())
+        """Add the slice column: null for ordinary keys, else the number of cuts up to the row.
+
+        The binary search is unrolled into one projection per comparison, because Spark compiles
+        projections but interprets loops over arrays.
+        """
+        cuts, passed = self._all_cuts, F.col(SLICE)
+        start = {SLICE: F.when(self.is_hot, 0), "_point": _point(self.keys, self.order)}
+        rows = rows.withColumns(start)
+        for bit in reversed(range(len(cuts).bit_length())):
+            pivot = F.get(self._array(cuts[2**bit - 1 :: 2 ** (bit + 1)]), passed)
+            is_past = F.when(pivot <= F.col("_point"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * passed + is_past)
+        return rows.drop("_point")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Add the slice column to a table with one row per key, copying hot keys to each slice."""
-        key_hash = _key_hash(
-            [F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.key_types)]
-        )
-        first, last = (
-            count_below(self.cuts["_hash"], key_hash, self.n_cuts, inclusive)
-            for inclusive in (False, True)
-        )
-        slices = F.when(key_hash.isin(*self.hot_hashes), F.sequence(first, last))
-        return table.withColumn(SLICE, F.explode_outer(slices))
+        slices, first = [], 0
+        for key_hash, cuts in self.cuts.items():
+            slices += [(key_hash, first + number) for number in range(len(cuts) + 1)]
+            first += len(cuts)
+        # One row per slice, and the number of slices is bounded.
+        copies = F.broadcast(small_table(table.sparkSession, slices, f"_hash long, {SLICE} int"))
+        typed = [F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.key_types)]
+        return table.join(copies, _key_hash(typed) == F.col("_hash"), "left").drop("_hash")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by key and, if assigned, slice. Without keys, partition i holds slice i."""
+        if not self.keys:
+            return rows.repartitionById(len(self._all_cuts) + 1, SLICE)
+        columns = [*self.keys, SLICE] if self.any_hot else self.keys
+        if self.n_tasks > _shuffle_partitions(rows.sparkSession):
+            return rows.repartition(self.n_tasks, *columns)
+        return rows.repartition(*columns)
+
+    @property
+    def _all_cuts(self) -> list[str]:
+        return [cut for cuts in self.cuts.values() for cut in cuts]
+
+    def _array(self, cuts: Sequence[str]) -> Column:
+        return constant_array(f"[{','.join(cuts)}]", self.point_type)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _key_hash(keys: Sequence[str | Column]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place among all rows: by key hash first, so that one array holds all keys' cuts."""
+    return F.struct(_key_hash(keys).alias("_hash"), *order)
 
 
 def _sample_cuts(points: DataFrame, task_rows: float) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.lookup import Lookup, attach, join_on
 from clickmill.operators.slices import SLICE, Slices
+from clickmill.session import concurrently
 from clickmill.sources.dataset import require_columns
 from clickmill.sources.scratch import materialize
 
@@ -83,6 +84,11 @@ class GroupFeature(Feature):
         """Whether to aggregate and look the value up, rather than shuffle the rows to a window."""
         return False
 
+    @property
+    def ignores_repeats(self) -> bool:
+        """Whether `column` is to see each of a group's distinct values only once."""
+        return False
+
     def aggregate(self) -> Column | None:
         """The feature as an aggregate with bounded state, if it has such a form."""
         return None
@@ -108,14 +114,17 @@ def add_features(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     require_columns(rows.columns, _inputs(features), "the table")
 
     looked_up = [f for f in features if isinstance(f, GroupFeature) and f.by_lookup]
-    lookups = [
-        Lookup.computed(group_table(rows, members), grain)
-        for grain, members in _by_grain(looked_up).items()
-    ]
+    groups = _shuffle_groups([f for f in features if f not in looked_up])
+
+    def prepare(members: Sequence[Feature]) -> Lookup | Slices:
+        if members[0] in looked_up:
+            return Lookup.computed(group_table(rows, members), members[0].grain)
+        return Slices.plan(rows, shared_keys(members), members[0].order)
+
+    prepared = concurrently(rows.sparkSession, prepare, [*groups, *_by_grain(looked_up).values()])
+    lookups = prepared[len(groups) :]
     result = attach(rows, *[lookup for lookup in lookups if not lookup.is_small])
-    for members in _shuffle_groups([f for f in features if f not in looked_up]):
-        shared = [key for key in members[0].keys if all(key in f.keys for f in members)]
-        slices = Slices.plan(rows, shared, members[0].order)
+    for members, slices in zip(groups, prepared):
         result = add_sliced(result, members, slices, source=rows).drop(SLICE)
     return attach(result, *[lookup for lookup in lookups if lookup.is_small]).select(*columns)
 
@@ -141,12 +150,12 @@ def add_sliced(
         for grain, members in grains.items():
             result = result.unionByName(_carry_rows(hot, grain, members), allowMissingColumns=True)
         shared.append(SLICE)
-    if not slices.keys and slices.n_cuts:
-        result = result.repartitionById(slices.n_cuts + 1, SLICE)
-    elif len(grains) > 1:
-        result = result.repartition(*shared)
-    columns = _window_columns(rows, features, shared)
-    return result.withColumns(columns).where(IS_INPUT).drop(IS_INPUT)
+    return _add_windows(slices.spread(result), features, shared).where(IS_INPUT).drop(IS_INPUT)
+
+
+def shared_keys(features: Sequence[Feature]) -> list[str]:
+    """The key columns that all the features have in common."""
+    return [key for key in features[0].keys if all(key in feature.keys for feature in features)]
 
 
 def group_table(rows: DataFrame, features: Sequence[GroupFeature]) -> DataFrame:
@@ -214,35 +223,71 @@ def _carry_rows(hot: DataFrame, grain: Sequence[str], features: Sequence[Feature
     return join_on(carries, group_table(hot, grouped), grain) if grouped else carries
 
 
-def _window_columns(
-    rows: DataFrame, features: Sequence[Feature], shared: Sequence[str]
-) -> dict[str, Column]:
-    """The features as window expressions, arranged so that Spark sorts as seldom as possible.
-
-    Features of one key use one window, and a key comes just before the keys that it extends.
-    """
-
-    def partition(keys: Sequence[str]) -> tuple[str, ...]:
-        return (*shared, *sorted(set(keys) - set(shared)))
-
-    orders = {partition(f.keys): f.order for f in features if isinstance(f, OrderedFeature)}
-
-    def window(keys: Sequence[str]) -> WindowSpec:
-        group = Window.partitionBy(*partition(keys))
-        return group.orderBy(*orders[partition(keys)]) if partition(keys) in orders else group
-
-    columns = {}
-    for feature in sorted(features, key=lambda feature: partition(feature.keys), reverse=True):
-        group = window(feature.keys)
-        carried = None
-        if SLICE in shared:
-            carried = F.max(feature.name).over(whole(window(feature.grain)))
+def _add_windows(rows: DataFrame, features: Sequence[Feature], shared: Sequence[str]) -> DataFrame:
+    """Compute the features over shuffled rows, with one window per distinct set of keys."""
+    members, marked, orders = defaultdict(list), defaultdict(list), {}
+    for feature in features:
+        keys = frozenset([*shared, *feature.keys])
+        members[keys].append(feature)
         if isinstance(feature, OrderedFeature):
-            column = feature.column(group, carried)
+            orders[keys] = feature.order
+        elif feature.ignores_repeats:
+            marked[keys | {feature.target}].append(feature)
+
+    exact = {feature.name: is_integral(rows, feature.target) for feature in features}
+    for partition in _sort_sequence({*members, *marked}, set(orders), shared):
+        keys, window = frozenset(partition), Window.partitionBy(*partition)
+        window = window.orderBy(*orders[keys]) if keys in orders else window
+        columns = {_once(f): _first_only(f.value, window) for f in marked[keys]}
+        for feature in members[keys]:
+            carried = None
+            if SLICE in shared:
+                finer = [name for name in feature.grain if name not in keys]
+                address = Window.partitionBy(*partition, *finer) if finer else window
+                carried = F.max(feature.name).over(whole(address))
+            columns[feature.name] = _column(feature, window, carried, exact[feature.name])
+        rows = rows.withColumns(columns).drop(*map(_once, members[keys]))
+    return rows
+
+
+def _column(feature: Feature, window: WindowSpec, carried: Column | None, exact: bool) -> Column:
+    if isinstance(feature, OrderedFeature):
+        return feature.column(window, carried)
+    value = F.col(_once(feature)) if feature.ignores_repeats else feature.value
+    if carried is None:
+        return feature.column(window, value, exact)
+    is_whole = F.col(SLICE).isNull()
+    local = feature.column(window, F.when(is_whole, value), exact)
+    return F.when(is_whole, local).otherwise(carried)
+
+
+def _once(feature: Feature) -> str:
+    return f"_once_{feature.name}"
+
+
+def _first_only(value: Column, equals: WindowSpec) -> Column:
+    """The value on one row of each partition of equal values, and null on the others."""
+    so_far = equals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.when(F.count_if(value.isNotNull()).over(so_far) == 1, value)
+
+
+def _sort_sequence(
+    key_sets: set[frozenset[str]], ordered: set[frozenset[str]], shared: Sequence[str]
+) -> list[tuple[str, ...]]:
+    """The key sets as partition columns, each after all that extend it, needing few sorts.
+
+    Rows sorted by (ip, day, hour) are also sorted by (ip, day), so a key set without a row order
+    follows a finer one directly where it can, and leads that one's columns.
+    """
+    chains = []
+    for keys in sorted(key_sets, key=lambda keys: (-len(keys), sorted(keys))):
+        finer = [chain for chain in chains if keys < chain[0]]
+        if keys not in ordered and finer and keys < finer[-1][-1]:
+            finer[-1].append(keys)
         else:
-            value = F.when(F.col(IS_INPUT), feature.value)
-            column = feature.column(group, value, is_integral(rows, feature.target))
-            if carried is not None:
-                column = F.when(F.col(SLICE).isNull(), column).otherwise(carried)
-        columns[feature.name] = column
-    return columns
+            chains.append([keys])
+    sequence = []
+    for chain in chains:
+        columns = dict.fromkeys([*shared, *(name for keys in chain[::-1] for name in sorted(keys))])
+        sequence += [tuple(columns)[: len(keys)] for keys in chain]
+    return sequence

@@ -13,7 +13,7 @@ from clickmill.operators.groups import group_stat
 from clickmill.operators.log import combine_logs
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.operators.matching import request_ids
-from clickmill.operators.windows import Feature, add_features
+from clickmill.operators.windows import Feature, add_features, shared_keys
 from clickmill.schema import LOG_ORDER, TEST
 from clickmill.sources.dataset import require_columns
 from clickmill.sources.feature_store import FeatureStore
@@ -114,7 +114,7 @@ class RefreshedFeatures:
         self._features = list(features)
         self._names = [feature.name for feature in features]
         self._inputs = ["split", *sorted(set().union(*[feature.inputs for feature in features]))]
-        self._keys = [key for key in features[0].keys if all(key in f.keys for f in features)]
+        self._keys = shared_keys(features)
         if not self._keys:
             raise ValueError("features that are refreshed together must share a key column")
 

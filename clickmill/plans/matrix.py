@@ -11,10 +11,14 @@ from clickmill.operators.gaps import next_click
 from clickmill.operators.groups import count_encode, group_stat
 from clickmill.operators.log import split_rows
 from clickmill.operators.windows import add_features
-from clickmill.schema import LABEL, TRAIN
+from clickmill.schema import LABEL, TEST, TRAIN
 from clickmill.sources.feature_files import attach_by_position
+from clickmill.sources.feature_store import FeatureStore
 from clickmill.sources.tables import SnapshotTable
 
+# What a matrix holds besides the inputs, for cutting folds and matching requests.
+_IDENTITY = ("split", "row_id", "ip", "click_time", LABEL)
+
 # The conversion model's inputs: five unordered categories and 21 derived features. The address is
 # too fine to be an input itself, but keys all features but two, so they share one shuffle.
 CATEGORY_INPUTS = ("app", "device", "os", "channel", "hour")
@@ -63,8 +67,7 @@ ENCODED_MATRIX_FEATURES = (
 
 def model_matrix(log: DataFrame) -> DataFrame:
     """The 26 inputs for every click of a combined log, with its identity, time and label."""
-    matrix = add_features(log, MODEL_FEATURES)
-    return matrix.select("split", "row_id", "ip", "click_time", LABEL, *MODEL_INPUTS)
+    return add_features(log, MODEL_FEATURES).select(*_IDENTITY, *MODEL_INPUTS)
 
 
 def saved_model_matrix(spark: SparkSession, folder: str, log: DataFrame | None = None) -> DataFrame:
@@ -74,12 +77,34 @@ def saved_model_matrix(spark: SparkSession, folder: str, log: DataFrame | None =
     return _saved(spark, folder, lambda: model_matrix(log), ["split"])
 
 
+def matrix_from_store(log: DataFrame, store: FeatureStore, folder: str) -> DataFrame:
+    """Both logs with every feature in a store, assembled unless saved in `folder`.
+
+    This is the way to train on features that were built one by one.
+    """
+
+    def assemble() -> DataFrame:
+        clicks = log.select(*_IDENTITY, *CATEGORY_INPUTS)
+        features = [name for name in store.features(TRAIN) if store.has(name)]
+        train, test = (store.attach(split_rows(clicks, s), s, features) for s in (TRAIN, TEST))
+        return train.unionByName(test)
+
+    return _saved(log.sparkSession, folder, assemble, ["split"])
+
+
+def input_columns(matrix: DataFrame) -> list[str]:
+    """The columns of a matrix that a model may learn from."""
+    return matrix.drop(*_IDENTITY).columns
+
+
 def assembled_matrix(
     clicks: DataFrame, lines: DataFrame, split: str, folder: str, expected: Sequence[str] = ()
 ) -> DataFrame:
     """A log with all keyless feature files of its split, assembled unless saved in `folder`."""
     base = clicks.drop("attributed_time").withColumns(hour_and_day())
-    return _saved(clicks.sparkSession, folder, lambda: attach_by_position(base, lines, split, expected))
+    return _saved(
+        clicks.sparkSession, folder, lambda: attach_by_position(base, lines, split, expected)
+    )
 
 
 def target_encoded_matrix(
@@ -87,7 +112,7 @@ def target_encoded_matrix(
 ) -> DataFrame:
     """The seven-input matrix. Its encodings see the labelled log only, its features both logs."""
     encoders = fit_target_encoders(split_rows(log, TRAIN), ENCODED_KEYS, threshold)
-    matrix = add_target_encodings(add_features(log, ENCODED_MATRIX_FEATURES), encoders)
+    matrix = add_target_encodings(add_features(log, ENCODED_MATRIX_FEATURES), encoders, source=log)
     names = [column.name for column in (*encoders, *ENCODED_MATRIX_FEATURES)]
     return matrix.select("split", "row_id", *names)
 

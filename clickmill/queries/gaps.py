@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.reducers import SequenceReducer
-from clickmill.operators import gaps
+from clickmill.operators import gaps, rolling
 from clickmill.operators.log import combine_logs
-from clickmill.operators.rolling import RollingStat, add_next_hour_counts, add_rolling, span_stat
+from clickmill.operators.rolling import RollingStat, add_rolling, add_rolling_gaps, span_stat
 from clickmill.operators.windows import add_features
 from clickmill.plans.matrix import NEXT_CLICK_FEATURES
 from clickmill.queries.common import LOG_SQL, appended, log_features, next_click_sql, read_log
@@ -134,8 +134,8 @@ FROM clicks
 
 def next_hour_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each click, its address's number of clicks in the following hour."""
-    log = read_log(spark, data_dir)
-    return appended(log, add_next_hour_counts(log, "ip"))
+    counts = [rolling.next_hour_count("ip", rollover) for rollover in (False, True)]
+    return log_features(spark, data_dir, *counts)
 
 
 NEXT_HOUR_COUNT_SQL = f"""
@@ -170,10 +170,8 @@ WINDOW long AS (PARTITION BY app ORDER BY click_time, row_id ROWS 3599 PRECEDING
 
 def rolling_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest, median and largest gap over each address's latest five clicks."""
-    gap = gaps.prev_delta("ip", first=None).named("gap")
-    log = add_features(read_log(spark, data_dir), [gap])
-    stats = [RollingStat("gap", reducer, 5) for reducer in ("min", "median", "max")]
-    return appended(log, add_rolling(log, "ip", stats))
+    log = read_log(spark, data_dir)
+    return appended(log, add_rolling_gaps(log, "ip", ("min", "median", "max"), size=5))
 
 
 ROLLING_ORDER_STATS_SQL = f"""

@@ -88,7 +88,7 @@ class LivePrevClick(SequenceJob):
         within_batch = add_features(clicks, [self._gap, self._count])
         gap, count = F.col(self._gap.name), F.col(self._count.name)
         across_batches = seconds_since(F.col("earlier_last_t"))
-        features = attach(within_batch, Lookup.stored(earlier, self.keys)).select(
+        features = attach(within_batch, Lookup.stored(earlier, self.keys), source=clicks).select(
             "row_id",
             F.when(count == 0, across_batches).otherwise(gap).alias(self._gap.name),
             (count + F.coalesce("earlier_n_clicks", F.lit(0))).alias(self._count.name),
