@@ -1,17 +1,26 @@
 """Getting click logs into and out of tables."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.log import combine_logs
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.operators.ordering import add_position
-from clickmill.schema import CLICK_KEY, LABEL, SUPPLEMENT_LOG, TIME_ORDER, TRAIN_LOG
+from clickmill.schema import CLICK_KEY, LABEL, SUPPLEMENT_LOG, TABLE_SCHEMAS, TIME_ORDER, TRAIN_LOG
 from clickmill.sources.click_lines import check_lines, read_headers, rejected_lines, valid_clicks
-from clickmill.sources.csv import read_lines
+from clickmill.sources.csv import read_csv, read_lines
+from clickmill.sources.dataset import input_path
 from clickmill.sources.feather import read_feather
-from clickmill.sources.scratch import materialize
-from clickmill.sources.tables import Commits, SnapshotTable, read_table, write_table
+from clickmill.sources.tables import (
+    Commits,
+    SnapshotTable,
+    part_path,
+    read_table,
+    write_parts,
+    write_table,
+)
 
 
 class CsvClickTable:
@@ -38,11 +47,12 @@ class CsvClickTable:
         new_files = Lookup.computed(headers, ["file_name"])
         if not is_first_load and new_files.table.isEmpty():
             return
-        checked = materialize(check_lines(attach(lines, new_files)), "checked-lines")
+        checked = check_lines(attach(lines, new_files))
+        parts = {"clicks": valid_clicks(checked), "quarantine": rejected_lines(checked)}
+        part = F.when(F.col("reason").isNull(), "clicks").otherwise("quarantine")
         with self._loads.commit() as path:
-            write_table(valid_clicks(checked), f"{path}/clicks")
-            write_table(rejected_lines(checked), f"{path}/quarantine")
-            write_table(new_files.table.select("file_name"), f"{path}/files")
+            write_parts(checked, path, part, {name: rows.schema for name, rows in parts.items()})
+            write_table(new_files.table.select("file_name"), part_path(path, "files"))
 
     def clicks(self) -> DataFrame:
         """The valid lines of all loads, typed."""
@@ -53,7 +63,18 @@ class CsvClickTable:
         return self._read("quarantine")
 
     def _read(self, part: str) -> DataFrame:
-        return read_table(self._spark, *[f"{load}/{part}" for load in self._loads.folders()])
+        return read_table(self._spark, *[part_path(load, part) for load in self._loads.folders()])
+
+
+def import_table(
+    spark: SparkSession, path: str, data_dir: str, table: str, number_rows: bool = False
+) -> None:
+    """Convert trusted CSV (a name with '.csv') or else Feather into a new table of a data folder.
+
+    Pass `number_rows` for a log that has no `row_id` and relies on its row order.
+    """
+    read = read_csv if ".csv" in PurePosixPath(path).suffixes else read_feather
+    read(spark, path, TABLE_SCHEMAS[table], number_rows).write.parquet(input_path(data_dir, table))
 
 
 def ingest_feather_logs(

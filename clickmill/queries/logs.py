@@ -1,7 +1,5 @@
 """Loading, combining, filtering and exporting click logs."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +7,13 @@ from clickmill import defaults
 from clickmill.operators import log as log_ops
 from clickmill.plans.ingest import CsvClickTable, export_in_time_order, ingest_feather_logs
 from clickmill.queries.common import CLICK_COLUMNS_SQL, LOG_SQL, per_click, read_log
-from clickmill.schema import LABEL, TRAIN_LOG
+from clickmill.schema import LABEL, SUPPLEMENT_LOG, TRAIN_LOG
 from clickmill.session import concurrently
 from clickmill.sources.csv import read_csv, write_csv
 from clickmill.sources.dataset import read_input
-from clickmill.sources.feather import ROWS_PER_FILE, write_feather
+from clickmill.sources.feather import write_feather
 from clickmill.sources.scratch import scratch_folder
 
-_MIN_FEATHER_FILES = 4
-
 
 def _load_csv_lines(spark: SparkSession, data_dir: str) -> CsvClickTable:
     table = CsvClickTable(spark, scratch_folder(spark, "csv-clicks"))
@@ -96,14 +92,25 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_SCAN_SQL = f"SELECT row_id, {CLICK_COLUMNS_SQL}, attributed_time, is_attributed FROM train_log"
 
 
+def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplement, exported as CSV without `row_id` and numbered again by its stored order."""
+    path = f"{scratch_folder(spark, 'csv-log')}/supplement.csv"
+    write_csv(read_input(spark, data_dir, "supplement_log").orderBy("row_id").drop("row_id"), path)
+    return read_csv(spark, path, SUPPLEMENT_LOG, number_rows=True)
+
+
+ROW_ORDINAL_SQL = f"""
+SELECT row_number() OVER (ORDER BY row_id) - 1 AS row_id, click_id, {CLICK_COLUMNS_SQL}
+FROM supplement_log
+"""
+
+
 def feather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs, exported as unsigned Feather files and loaded from these into one table."""
     folder = scratch_folder(spark, "feather")
 
     def export(table: str) -> str:
-        rows = read_input(spark, data_dir, table)
-        rows_per_file = min(max(math.ceil(rows.count() / _MIN_FEATHER_FILES), 1), ROWS_PER_FILE)
-        write_feather(rows, f"{folder}/{table}", rows_per_file=rows_per_file)
+        write_feather(read_input(spark, data_dir, table), f"{folder}/{table}", min_files=4)
         return f"{folder}/{table}"
 
     paths = concurrently(spark, export, ["train_log", "supplement_log"])

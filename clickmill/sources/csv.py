@@ -2,11 +2,13 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickmill.operators.lookup import Lookup, attach
+from clickmill.operators.ordering import RunningTotal
+from clickmill.operators.windows import add_features
 from clickmill.schema import SCORE_FILE
 from clickmill.sources import files
 from clickmill.sources.dataset import require_columns
@@ -15,19 +17,27 @@ from clickmill.sources.scratch import materialize
 _OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, number_rows: bool = False
+) -> DataFrame:
     """Read a headed CSV file, or a folder of files with equal headers. Bad values are errors.
 
     Declared columns are found by name, in any order, and other columns are dropped. Without a
-    schema the types are inferred, at the price of one more pass.
+    schema the types are inferred, at the price of one more pass. With `number_rows`, `row_id` is
+    not read but counts the rows from 0 through the files in name order.
     """
     reader = spark.read.options(**_OPTIONS, mode="FAILFAST", enforceSchema=False)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    header = reader.csv(path).columns
-    require_columns(header, schema.names, path)
-    fields = [schema[n] if n in schema.names else StructField(n, StringType()) for n in header]
-    return reader.schema(StructType(fields)).csv(path).select(*schema.names)
+        rows = reader.csv(path, inferSchema=True)
+    else:
+        stored = [name for name in schema.names if not (number_rows and name == "row_id")]
+        header = reader.csv(path).columns
+        require_columns(header, stored, path)
+        fields = [schema[n] if n in stored else StructField(n, StringType()) for n in header]
+        rows = reader.schema(StructType(fields)).csv(path).select(*stored)
+    if number_rows:
+        return _numbered(rows, "row_id", per_file=False).select("row_id", *rows.columns)
+    return rows
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -56,25 +66,25 @@ def score_file_path(folder: str, run_name: str, seed: int) -> str:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_no` from 0 and `line` for a text file or the files of a folder.
+    """`file_name`, `line_no` from 0 and `line` for a text file or the files of a folder."""
+    lines = _numbered(spark.read.text(path), "line_no", per_file=True)
+    return lines.select(F.col("_file").alias("file_name"), "line_no", F.col("value").alias("line"))
 
-    Large files are read block by block in parallel. A line's number is its place in its block
-    plus the sizes of the file's earlier blocks, so the lines themselves are not shuffled.
+
+def _numbered(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
+    """Append `_file` to the rows of a file scan, and number them in the order they are stored.
+
+    Large files are read block by block in parallel. A row's number is its place in its block plus
+    the sizes of the earlier blocks, so the rows themselves are not shuffled.
     """
-    text = spark.read.text(path).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    lines = materialize(text, "lines")
-    through_block = Window.partitionBy("file_name").orderBy("_block")
-    start = F.sum("_size").over(through_block) - F.col("_size")
-    shifts = (
-        lines.groupBy("file_name", "_block")
-        .agg(F.count("*").alias("_size"), F.min("line_no").alias("_first"))
-        .select("file_name", "_block", (start - F.col("_first")).alias("_shift"))
-    )
-    return attach(lines, Lookup.computed(shifts, ["file_name", "_block"])).select(
-        "file_name", (F.col("line_no") + F.col("_shift")).alias("line_no"), "line"
-    )
+    origin = {
+        "_file": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+        "_block": F.col("_metadata.file_block_start"),
+    }
+    rows = materialize(scan.withColumns({**origin, name: F.monotonically_increasing_id()}), "rows")
+    blocks = rows.groupBy(*origin).agg(F.count("*").alias("_size"), F.min(name).alias("_first"))
+    keys, order = (("_file",), ("_block",)) if per_file else ((), tuple(origin))
+    earlier = RunningTotal(name="_earlier", keys=keys, order=order, target="_size")
+    starts = Lookup.computed(add_features(materialize(blocks, "blocks"), [earlier]), list(origin))
+    number = F.col(name) - F.col("_first") + F.col("_earlier")
+    return attach(rows, starts).select(*scan.columns, "_file", number.alias(name))

@@ -10,15 +10,14 @@ from pyspark.sql.types import StructType
 from clickmill.schema import TABLE_SCHEMAS
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `{data_dir}/{table}.parquet`, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+def input_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet of unknown origin with a declared schema; a missing column is an error."""
-    require_columns(spark.read.parquet(path).columns, schema.names, path)
-    return spark.read.schema(schema).parquet(path)
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one of the tables of `schema.TABLE_SCHEMAS` with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], where: str) -> None:

@@ -6,7 +6,7 @@ file is read in parallel.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import groupby
 
@@ -25,18 +25,11 @@ from clickmill.sources import files
 from clickmill.sources.dataset import require_columns
 from clickmill.sources.scratch import materialize
 
-# The compact types in which click logs are kept as Feather.
-UNSIGNED_TYPES = {
-    "ip": pa.uint32(),
-    "app": pa.uint16(),
-    "device": pa.uint16(),
-    "os": pa.uint16(),
-    "channel": pa.uint16(),
-    "is_attributed": pa.uint8(),
-}
-
-ROWS_PER_FILE = 2**22
+# The columns that click logs keep unsigned in Feather, and the types to choose from.
+UNSIGNED_COLUMNS = ("ip", "app", "device", "os", "channel", "is_attributed")
+_UNSIGNED_TYPES = (pa.uint8(), pa.uint16(), pa.uint32(), pa.uint64())
 
+_MAX_ROWS_PER_FILE = 2**22
 _BYTES_PER_TASK = 64 * 2**20
 _ROW_BITS = 31
 
@@ -52,15 +45,15 @@ def read_feather(
     """
     stored = [name for name in schema.names if not (number_rows and name == "row_id")]
     catalog = materialize(_catalog(spark, path, stored), "feather-files")
-    n_bytes, fault = catalog.agg(F.sum("length"), F.min("fault")).first()
+    n_bytes, fault = catalog.agg(F.coalesce(F.sum("length"), F.lit(0)), F.min("fault")).first()
     if fault:
         raise ValueError(fault)
     if number_rows:
         earlier = RunningTotal(name="offset", keys=(), order=("path",), target="n_batches")
         catalog = add_features(catalog, [earlier])
 
-    n_tasks = max(math.ceil((n_bytes or 0) / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    step = F.ceil(F.col("n_batches") * ((n_bytes or 0) / n_tasks) / F.col("length"))
+    n_tasks = max(math.ceil(n_bytes / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    step = F.ceil(F.col("n_batches") * (n_bytes / n_tasks) / F.col("length"))
     ranges = (
         catalog.where(F.col("n_batches") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1, step)))
@@ -74,28 +67,33 @@ def read_feather(
                 for number in range(piece["start"], piece["stop"]):
                     batch = reader.get_batch(number)
                     if number_rows:
-                        first = (piece["offset"] + number) << _ROW_BITS
-                        batch = batch.append_column("row_id", pa.array(first + np.arange(len(batch))))
+                        ids = ((piece["offset"] + number) << _ROW_BITS) + np.arange(len(batch))
+                        batch = batch.append_column("row_id", pa.array(ids))
                     yield batch.select(declared.names).cast(declared)
 
     return ranges.repartitionByRange(n_tasks, "path", "start").mapInArrow(read_ranges, schema)
 
 
 def write_feather(
-    rows: DataFrame,
-    folder: str,
-    types: Mapping[str, pa.DataType] = UNSIGNED_TYPES,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows: DataFrame, folder: str, unsigned: Sequence[str] = UNSIGNED_COLUMNS, min_files: int = 1
 ) -> None:
-    """Write a new folder of Feather files, storing the columns listed in `types` in those types.
+    """Write a new folder of Feather files, at least `min_files` if there are as many rows.
 
-    A value that does not fit its type is an error. A task renames each file into place when it is
-    complete, under a name that a retry of the task would use again.
+    Each `unsigned` column gets the narrowest such type that holds its values; a negative value is
+    an error. A task renames each file into place when it is complete, under a name that a retry of
+    the task would use again.
     """
     spark = rows.sparkSession
+    narrowed = [name for name in rows.columns if name in unsigned]
+    n_rows, *largest = rows.agg(F.count("*"), *map(F.max, narrowed)).first()
+    types = {
+        name: next(kind for kind in _UNSIGNED_TYPES if (value or 0) < 2**kind.bit_width)
+        for name, value in zip(narrowed, largest)
+    }
+    stored = pa.schema([(f.name, types.get(f.name, f.type)) for f in to_arrow_schema(rows.schema)])
+    rows_per_file = min(max(n_rows // min_files, 1), _MAX_ROWS_PER_FILE)
     files.make_folder(spark, folder)
     target = files.uri(spark, folder)
-    stored = pa.schema([(f.name, types.get(f.name, f.type)) for f in to_arrow_schema(rows.schema)])
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()

@@ -63,7 +63,9 @@ class FeatureStore:
         parts = [self.read(feature, s).select(F.lit(s).alias("split"), "*") for s in SPLITS]
         return reduce(DataFrame.unionByName, parts)
 
-    def attach(self, clicks: DataFrame, split: str, features: Sequence[str] | None = None) -> DataFrame:
+    def attach(
+        self, clicks: DataFrame, split: str, features: Sequence[str] | None = None
+    ) -> DataFrame:
         """Join a split's stored features, by default all, to its clicks.
 
         All joins are on `row_id`, so the clicks are shuffled once. A stored feature replaces a

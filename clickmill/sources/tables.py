@@ -1,16 +1,16 @@
 """Parquet tables whose changes are all or nothing.
 
-Each change goes into a new numbered folder, and counts only once a marker file is written there.
+Each change goes into a new numbered folder, and counts only once a marker is written beside it.
 A job that stops halfway therefore leaves the earlier state readable, on HDFS and object stores
 alike. Nothing is ever deleted; `superseded` lists what a retention policy may remove.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from clickmill.sources import files
 
 BATCH = "batch_id"
 
-_MARKER = "_committed.json"
+_MARKER = ".done"
 _SCHEMA = "_schema.json"
 
 
@@ -28,8 +28,23 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     files.write_json(rows.sparkSession, f"{path}/{_SCHEMA}", rows.schema.jsonValue())
 
 
+def write_parts(
+    rows: DataFrame, folder: str, part: Column, schemas: Mapping[str, StructType]
+) -> None:
+    """Write several tables in one pass. `part` names a row's table, and `schemas` their columns."""
+    rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    spark = rows.sparkSession
+    for name, schema in schemas.items():
+        files.write_json(spark, f"{part_path(folder, name)}/{_SCHEMA}", schema.jsonValue())
+
+
+def part_path(folder: str, name: str) -> str:
+    """Where `write_parts` puts one of its tables."""
+    return f"{folder}/part={name}"
+
+
 def read_table(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read what `write_table` wrote, with the columns in their original order."""
+    """Read tables written by this module, with the columns in their original order."""
     schema = StructType.fromJson(files.read_json(spark, f"{paths[-1]}/{_SCHEMA}"))
     return spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
 
@@ -44,10 +59,9 @@ class Commits:
     def finished(self) -> dict[int, str]:
         """The folder of each finished change by ascending number."""
         return {
-            int(name.split("-")[1]): f"{self.folder}/{name}"
+            int(name.split("-")[1]): f"{self.folder}/{name.removesuffix(_MARKER)}"
             for name in files.list_names(self.spark, self.folder)
-            if name.startswith("commit-")
-            and files.exists(self.spark, f"{self.folder}/{name}/{_MARKER}")
+            if name.startswith("commit-") and name.endswith(_MARKER)
         }
 
     def next_number(self) -> int:
@@ -71,7 +85,7 @@ class Commits:
         number = self.next_number() if number is None else number
         path = f"{self.folder}/commit-{number:010d}-{uuid.uuid4().hex[:8]}"
         yield path
-        files.write_json(self.spark, f"{path}/{_MARKER}", {"number": number})
+        files.write_bytes(self.spark, path + _MARKER, b"")
 
 
 class SnapshotTable:
@@ -165,6 +179,13 @@ class UpsertTable:
         """The current row of every key."""
         return self.latest(self.versions()).drop(BATCH)
 
+    def superseded(self) -> list[str]:
+        """Folders that neither new readers nor a replay of the last batch open."""
+        last = self.next_batch_id() - 1
+        needed = {*self._live_folders(last), *self._live_folders(last - 1)}
+        stored = [*self._changes.finished().values(), *self._merged.finished().values()]
+        return [folder for folder in stored if folder not in needed]
+
     def _live_folders(self, as_of: int) -> list[str]:
         merged = self._merged.finished()
         base = max((number for number in merged if number <= as_of), default=-1)

@@ -1,5 +1,4 @@
 """Structured Streaming jobs that keep tables and features current as clicks arrive.
 
-Late rows count however late they are, so there are no watermarks and keys never expire. On a
-cluster, give the stateful jobs Spark's RocksDB state store.
+Late rows count however late they are, so there are no watermarks and keys never expire.
 """

@@ -13,10 +13,11 @@ from clickmill.streaming.job import StreamJob
 
 
 class DatedClickTable(StreamJob):
-    """Appends labelled clicks to a table divided by `click_date`; late rows go to their own date."""
+    """Appends labelled clicks to a table divided by `click_date`, late rows included."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return _dated(stream).writeStream.format("parquet").partitionBy("click_date").option("path", self.output)
+        by_date = _dated(stream).writeStream.partitionBy("click_date")
+        return by_date.format("parquet").option("path", self.output)
 
     def result(self) -> DataFrame:
         schema = _dated(self.spark.createDataFrame([], TRAIN_LOG)).schema
@@ -24,7 +25,7 @@ class DatedClickTable(StreamJob):
 
 
 class LiveScores(StreamJob):
-    """Appends each click's `score`. `model` adds that column, as `SuppliedNetwork.transform` does."""
+    """Appends each click's `score`. `model` adds that column, like `SuppliedNetwork.transform`."""
 
     def __init__(self, spark: SparkSession, folder: str, model: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, folder)

@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `inbox`, with a declared schema."""
@@ -33,7 +41,13 @@ class StreamJob(ABC):
         """The job's output so far."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, for instance with `processingTime="1 minute"`."""
+        """Start the job, for instance with `processingTime="1 minute"`.
+
+        State that never expires outgrows the heap, so a session that has not chosen a state store
+        is given RocksDB.
+        """
+        for name, value in _STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
