@@ -33,7 +33,9 @@ from clickmill.sources.tables import Commits, read_table, write_table
 # Weights are sent to every task and come back from every worker, so their size is limited.
 _MAX_WEIGHT_BYTES = 64 * 2**20
 
-_HISTORY = "epoch int, loss double, accuracy double, val_loss double, learning_rate double, saved boolean"
+_HISTORY = (
+    "epoch int, loss double, accuracy double, val_loss double, learning_rate double, saved boolean"
+)
 _EPOCH_SCORES = f"{LABEL} int, score double, epoch int"
 
 

@@ -14,7 +14,7 @@ from clickmill.schema import TRAIN, VALID
 
 @dataclass(frozen=True)
 class Fold:
-    """One cut of a log by `click_time`. `valid_hours` narrows validation to some hours of the day."""
+    """One cut of a log by `click_time`. `valid_hours` narrows validation to these hours."""
 
     number: int
     train_end: str

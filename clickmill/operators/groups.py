@@ -1,4 +1,4 @@
-"""Features that summarise a row's whole group: sizes, distinct counts, moments and order statistics.
+"""Features of a row's whole group: sizes, distinct counts, moments and order statistics.
 
 The constructors describe features; `windows.add_features` computes any number of them together.
 """

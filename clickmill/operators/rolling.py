@@ -1,5 +1,6 @@
 """Statistics over a moving frame: a key's last n rows, a span of seconds, or the next hour."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,6 +25,9 @@ SPAN_REDUCERS = (*ADDITIVE_REDUCERS, "min", "max")
 # A hot key is worked on in blocks this many frames long, so that few rows are needed twice.
 _FRAMES_PER_BLOCK = 16
 
+# Up to this many rows, rereading a frame for each row is cheaper than a second window.
+_SHORT_FRAME = 100
+
 
 def _moving(between: Callable[[int, int], WindowSpec], start: int, end: int) -> Scope:
     """Aggregates over a moving frame. Spark rereads the frame for every row."""
@@ -41,6 +45,22 @@ def _moving_total(between: Callable[[int, int], WindowSpec], start: int, end: in
     return difference
 
 
+def _moving_extreme(value: Column, reducer: str, ordered: WindowSpec, size: int) -> Column:
+    """The 'min' or 'max' of the last `size` rows, from those of sqrt(`size`) shorter stretches."""
+    of_rows, of_stretches = (F.min, F.least) if reducer == "min" else (F.max, F.greatest)
+    length = math.isqrt(size)
+    stretch = of_rows(value).over(ordered.rowsBetween(1 - length, 0))
+    ends = [*range(0, size - length, length), size - length]
+    return of_stretches(*[F.lag(stretch, end).over(ordered) for end in ends])
+
+
+def _integer_variance(value: Column, total: Scope) -> Column:
+    """The sample variance from sums alone, which decimals keep free of rounding."""
+    exact = value.cast("decimal(19, 0)")
+    n, plain, squares = total(F.count(value)), total(F.sum(exact)), total(F.sum(exact * exact))
+    return F.try_divide((n * squares - plain * plain).cast("double"), n * (n - 1))
+
+
 def _into_blocks(rows: DataFrame, axis: str, start: int, end: int) -> DataFrame:
     """Put each row into its own `_block` of the axis, and into any block whose frames reach it.
 
@@ -84,6 +104,11 @@ class RollingStat:
             result = self.reducer.reduce(_moving(*frame)(F.collect_list(value)))
         elif self.reducer in ADDITIVE_REDUCERS and is_integral:
             result = REDUCERS[self.reducer](value, _moving_total(*frame))
+        elif self.reducer in ("var", "std") and is_integral:
+            variance = _integer_variance(value, _moving_total(*frame))
+            result = variance if self.reducer == "var" else F.sqrt(variance)
+        elif self.reducer in ("min", "max") and self.size > _SHORT_FRAME:
+            result = _moving_extreme(value, self.reducer, ordered, self.size)
         else:
             result = REDUCERS[self.reducer](value, _moving(*frame))
         needed = self.size if self.min_periods is None else max(self.min_periods, 1)
@@ -107,9 +132,12 @@ def add_rolling_gaps(
     It equals `add_rolling` on `gaps.prev_delta` without a filler, but one shuffle serves both.
     """
     rows, ordered = _with_history(log, keys, TIME_ORDER, size)
-    gaps = rows.withColumn("_gap", (F.col("t") - F.lag("t").over(ordered)).cast("double"))
+    gaps = rows.withColumn("_gap", F.col("t") - F.lag("t").over(ordered))
     stats = [RollingStat("gap", reducer, size) for reducer in reducers]
-    columns = {s.name(keys): replace(s, target="_gap").column(ordered, False) for s in stats}
+    columns = {
+        stat.name(keys): replace(stat, target="_gap").column(ordered, True).cast("double")
+        for stat in stats
+    }
     return gaps.withColumns(columns).where("_is_own").select(*log.columns, *columns)
 
 
@@ -135,7 +163,7 @@ def _with_history(
 
 @dataclass(frozen=True, kw_only=True)
 class SpanStat(GroupFeature):
-    """A reducer over the key's rows whose integer `axis` is `start` to `end` away from the row's."""
+    """A reducer over the key's rows whose integer `axis` is `start` to `end` from the row's."""
 
     axis: str
     start: int

@@ -78,7 +78,7 @@ def estimate_distinct(summaries: DataFrame, keys: Keys, name: str) -> DataFrame:
 
 
 def estimate_gap_medians(log: DataFrame, keys: Keys, by: Keys) -> DataFrame:
-    """Per value of `by`: `n_gaps` between time-ordered clicks of one key, and their `median_gap`."""
+    """Per value of `by`: `n_gaps` between time-ordered clicks of a key, and their `median_gap`."""
     gaps = add_features(log, [prev_delta(keys, first=None).named("_gap")])
     usable = F.when(F.col("_gap") <= CENSORING_THRESHOLD, F.col("_gap"))
     return gaps.groupBy(*as_keys(by)).agg(

@@ -11,7 +11,7 @@ from clickmill.operators.ordering import add_position
 from clickmill.schema import CLICK_KEY, LABEL, SUPPLEMENT_LOG, TABLE_SCHEMAS, TIME_ORDER, TRAIN_LOG
 from clickmill.sources.click_lines import check_lines, read_headers, rejected_lines, valid_clicks
 from clickmill.sources.csv import read_csv, read_lines
-from clickmill.sources.dataset import input_path
+from clickmill.sources.dataset import input_path, read_input
 from clickmill.sources.feather import read_feather
 from clickmill.sources.tables import (
     Commits,
@@ -23,6 +23,13 @@ from clickmill.sources.tables import (
 )
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's labelled log followed by its supplement, as one combined log."""
+    return combine_logs(
+        read_input(spark, data_dir, "train_log"), read_input(spark, data_dir, "supplement_log")
+    )
+
+
 class CsvClickTable:
     """A typed click table fed from raw CSV exports, with a quarantine for invalid lines.
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill import defaults
 from clickmill.encoders.target import add_target_encodings, fit_target_encoders
 from clickmill.functions.clock import hour_and_day
-from clickmill.operators.gaps import next_click
+from clickmill.models.imputation import impute_censored_gaps
+from clickmill.operators.gaps import CENSORING_THRESHOLD, next_click
 from clickmill.operators.groups import count_encode, group_stat
 from clickmill.operators.log import split_rows
 from clickmill.operators.windows import add_features
@@ -92,6 +93,19 @@ def matrix_from_store(log: DataFrame, store: FeatureStore, folder: str) -> DataF
     return _saved(log.sparkSession, folder, assemble, ["split"])
 
 
+def imputed_matrix(
+    spark: SparkSession, matrix_folder: str, folder: str, threshold: float = CENSORING_THRESHOLD
+) -> DataFrame:
+    """A saved matrix with its test rows' cut-off gaps estimated, made unless saved in `folder`."""
+
+    def impute() -> DataFrame:
+        matrix = saved_model_matrix(spark, matrix_folder)
+        test = impute_censored_gaps(split_rows(matrix, TEST), CATEGORY_INPUTS, threshold)
+        return split_rows(matrix, TRAIN).unionByName(test.drop("n_censored"))
+
+    return _saved(spark, folder, impute, ["split"])
+
+
 def input_columns(matrix: DataFrame) -> list[str]:
     """The columns of a matrix that a model may learn from."""
     return matrix.drop(*_IDENTITY).columns

@@ -62,9 +62,10 @@ def store_one_hot_by_type(rows: DataFrame, folder: str) -> DataFrame:
         raise ValueError("the table has no text or categorical column")
     passed = rows.drop(*encoded_columns).columns
     vocabulary = Vocabulary.fit(rows, encoded_columns)
-    stored = _store(folder, vocabulary.one_hot(rows), vocabulary, indicators=vocabulary.indicators())
+    indicators = vocabulary.indicators()
+    stored = _store(folder, vocabulary.one_hot(rows), vocabulary, indicators=indicators)
 
-    listing = vocabulary.indicators().select(
+    listing = indicators.select(
         F.col("name").alias("column_name"),
         (F.col("slot") + len(passed)).alias("ordinal"),
         "source",

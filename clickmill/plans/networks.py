@@ -19,7 +19,7 @@ from clickmill.operators.metrics import classification_metrics
 from clickmill.plans.network_inputs import store_embedding_inputs, store_one_hot_inputs
 from clickmill.schema import LABEL, TEST, TRAIN, VALID
 from clickmill.sources.csv import read_csv, write_csv
-from clickmill.sources.tables import Commits
+from clickmill.sources.tables import Commits, SnapshotTable
 
 (HOLDOUT_FOLD,) = expanding_folds(defaults.HOLDOUT_BOUNDS)
 
@@ -31,6 +31,10 @@ class NetworkRun:
     history: DataFrame
     scores: DataFrame
 
+    def store_scores(self, folder: str) -> None:
+        """Store the scores as a table divided by `split`, replacing earlier ones."""
+        SnapshotTable(self.scores.sparkSession, folder).replace(self.scores, ["split"])
+
 
 def run_sparse_network(
     log: DataFrame,

@@ -76,7 +76,8 @@ _NUMERATOR_SQL = """
     + arg_max(twice_rank, file_name) * arg_min(n, file_name)"""
 
 BLEND_OF_BLENDS_SQL = f"""
-WITH runs AS (SELECT * REPLACE (dense_rank() OVER (ORDER BY file_name) AS file_name) FROM run_scores),
+WITH
+runs AS (SELECT * REPLACE (dense_rank() OVER (ORDER BY file_name) AS file_name) FROM run_scores),
 first_inputs AS (FROM runs WHERE file_name <= 2),
 second_inputs AS (
     SELECT 0 AS file_name, * FROM ({_blend_sql("first_inputs", _NUMERATOR_SQL)})

@@ -1,18 +1,10 @@
-"""Inputs, output conventions and SQL fragments that the queries share."""
+"""Output conventions and SQL fragments that the queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.log import combine_logs
 from clickmill.operators.windows import Feature, add_features
-from clickmill.sources.dataset import read_input
-
-
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled log followed by the supplement."""
-    return combine_logs(
-        read_input(spark, data_dir, "train_log"), read_input(spark, data_dir, "supplement_log")
-    )
+from clickmill.plans.ingest import read_log
 
 
 def per_click(rows: DataFrame, *columns: str) -> DataFrame:

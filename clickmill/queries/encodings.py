@@ -14,9 +14,11 @@ from clickmill.encoders.target import (
 )
 from clickmill.encoders.vocabulary import Vocabulary, declare_categorical, embedding_sizes
 from clickmill.functions.keys import Keys, key_name
+from clickmill.models.tree_inputs import TreeInputs
 from clickmill.operators.folds import assign_folds, expanding_folds
 from clickmill.operators.log import add_click_hour, add_crosses, split_rows
-from clickmill.plans.matrix import target_encoded_matrix
+from clickmill.plans.ingest import read_log
+from clickmill.plans.matrix import CATEGORY_INPUTS, target_encoded_matrix
 from clickmill.plans.network_inputs import (
     store_embedding_inputs,
     store_one_hot_by_type,
@@ -30,7 +32,6 @@ from clickmill.queries.common import (
     lower_case,
     next_click_sql,
     per_click,
-    read_log,
 )
 from clickmill.schema import LABEL, TRAIN
 from clickmill.session import concurrently
@@ -170,6 +171,27 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDINAL_ENCODE_SQL = f"WITH {LOG_SQL} {_indexed_sql('log', ['ip', *CATEGORY_COLUMNS])}"
 
 
+def mark_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs' categories as boosted trees see them: frequent values' levels, else level 0."""
+    log = read_log(spark, data_dir)
+    inputs = TreeInputs.fit(split_rows(log, TRAIN), CATEGORY_INPUTS, CATEGORY_INPUTS)
+    return appended(log, log.withColumns({f"{n}_level": inputs.level(n) for n in CATEGORY_INPUTS}))
+
+
+_LEVEL_JOINS_SQL = "".join(
+    f"""
+    LEFT JOIN (SELECT {name}, row_number() OVER (ORDER BY count(*) DESC, {name}) AS {name}_rank
+               FROM log WHERE split = 'train' AND {name} IS NOT NULL
+               GROUP BY {name} HAVING count(*) >= 100 QUALIFY {name}_rank < 255) USING ({name})"""
+    for name in CATEGORY_INPUTS
+)
+_LEVELS_SQL = ", ".join(f"coalesce({n}_rank, 0)::INT AS {n}_level" for n in CATEGORY_INPUTS)
+
+MARK_CATEGORICAL_SQL = f"""
+WITH {LOG_SQL} SELECT split, row_id, {_LEVELS_SQL} FROM log {_LEVEL_JOINS_SQL}
+"""
+
+
 def embedding_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs as an embedding network takes them: rare values pooled, then dense indices."""
     clicks, _ = store_embedding_inputs(read_log(spark, data_dir), scratch_folder(spark, "inputs"))
@@ -225,7 +247,8 @@ def one_hot_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 ONE_HOT_AUTO_SQL = f"""
 WITH listed(place, source, number, text, n_nonzero) AS (
     SELECT 0, 'ip', NULL::INT, NULL::VARCHAR, count(*) FILTER (ip <> 0) FROM train_log
-    UNION ALL SELECT 1, 'is_attributed', NULL, NULL, count(*) FILTER (is_attributed <> 0) FROM train_log
+    UNION ALL SELECT 1, 'is_attributed', NULL, NULL, count(*) FILTER (is_attributed <> 0)
+              FROM train_log
     UNION ALL SELECT 2, 'os', os, NULL, count(*) FROM train_log WHERE os IS NOT NULL GROUP BY os
     UNION ALL SELECT 3, 'app_device', NULL, {crossed_sql("app, device")}, count(*)
               FROM train_log GROUP BY app, device

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import sketches
-from clickmill.queries.common import appended, read_log
+from clickmill.plans.ingest import read_log
+from clickmill.queries.common import appended
 from clickmill.sources.scratch import scratch_folder
 from clickmill.sources.tables import SnapshotTable
 

@@ -17,6 +17,7 @@ from clickmill.plans.features import (
     fill_store,
     summarize_gaps,
 )
+from clickmill.plans.ingest import read_log
 from clickmill.plans.matrix import (
     MODEL_INPUTS,
     NEXT_CLICK_FEATURES,
@@ -29,7 +30,6 @@ from clickmill.queries.common import (
     lower_case,
     next_click_sql,
     per_click,
-    read_log,
 )
 from clickmill.schema import LABEL, TEST
 from clickmill.sources import feature_files
@@ -77,7 +77,8 @@ def custom_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOM_FEATURE_SQL = f"""
 WITH {LOG_SQL}
 SELECT split, row_id,
-       count(*) OVER (PARTITION BY ip, channel) / count(*) OVER (PARTITION BY ip) AS ip_channel_share
+       count(*) OVER (PARTITION BY ip, channel) / count(*) OVER (PARTITION BY ip)
+           AS ip_channel_share
 FROM log
 """
 

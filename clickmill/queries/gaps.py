@@ -8,8 +8,9 @@ from clickmill.operators import gaps, rolling
 from clickmill.operators.log import combine_logs
 from clickmill.operators.rolling import RollingStat, add_rolling, add_rolling_gaps, span_stat
 from clickmill.operators.windows import add_features
+from clickmill.plans.ingest import read_log
 from clickmill.plans.matrix import NEXT_CLICK_FEATURES
-from clickmill.queries.common import LOG_SQL, appended, log_features, next_click_sql, read_log
+from clickmill.queries.common import LOG_SQL, appended, log_features, next_click_sql
 from clickmill.schema import LABEL, TIME_ORDER
 from clickmill.sources.dataset import read_input
 
@@ -185,6 +186,23 @@ FROM gaps WINDOW five AS (PARTITION BY ip ORDER BY t, pos ROWS 4 PRECEDING)
 """
 
 
+def rolling_stat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bursty each app is: the mean, spread and longest gap over its latest 3600 clicks."""
+    log = read_log(spark, data_dir)
+    return appended(log, add_rolling_gaps(log, "app", ("mean", "std", "max"), size=3600))
+
+
+ROLLING_STAT_SQL = f"""
+WITH {LOG_SQL},
+gaps AS (SELECT *, (t - lag(t) OVER (PARTITION BY app ORDER BY t, pos))::DOUBLE AS gap FROM log)
+SELECT split, row_id,
+       if(count(gap) OVER latest = 3600, avg(gap) OVER latest, NULL) AS app_rolling3600_gap_mean,
+       if(count(gap) OVER latest = 3600, stddev(gap) OVER latest, NULL) AS app_rolling3600_gap_std,
+       if(count(gap) OVER latest = 3600, max(gap) OVER latest, NULL) AS app_rolling3600_gap_max
+FROM gaps WINDOW latest AS (PARTITION BY app ORDER BY t, pos ROWS 3599 PRECEDING)
+"""
+
+
 def rolling_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's clicks and conversion rate over the 3600 seconds up to each click."""
     log = combine_logs(read_input(spark, data_dir, "train_log"))

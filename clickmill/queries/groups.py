@@ -10,7 +10,8 @@ from clickmill.operators.groups import group_stat
 from clickmill.operators.log import add_crosses
 from clickmill.operators.windows import add_features
 from clickmill.plans.folds import FOLD_COUNTS
-from clickmill.queries.common import LOG_SQL, appended, crossed_sql, log_features, read_log
+from clickmill.plans.ingest import read_log
+from clickmill.queries.common import LOG_SQL, appended, crossed_sql, log_features
 
 
 def count_encode(spark: SparkSession, data_dir: str) -> DataFrame:

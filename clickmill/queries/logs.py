@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from clickmill import defaults
 from clickmill.operators import log as log_ops
-from clickmill.plans.ingest import CsvClickTable, export_in_time_order, ingest_feather_logs
-from clickmill.queries.common import CLICK_COLUMNS_SQL, LOG_SQL, per_click, read_log
+from clickmill.plans.ingest import (
+    CsvClickTable,
+    export_in_time_order,
+    ingest_feather_logs,
+    read_log,
+)
+from clickmill.queries.common import CLICK_COLUMNS_SQL, LOG_SQL, per_click
 from clickmill.schema import LABEL, SUPPLEMENT_LOG, TRAIN_LOG
 from clickmill.session import concurrently
 from clickmill.sources.csv import read_csv, write_csv
@@ -41,7 +46,8 @@ headers AS (
     SELECT *, CASE
         WHEN list_sort([name FOR name IN names IF name IN
                 ('ip', 'app', 'device', 'os', 'channel', 'click_time', 'is_attributed')])
-             <> ['app', 'channel', 'click_time', 'device', 'ip', 'is_attributed', 'os'] THEN 'header'
+             <> ['app', 'channel', 'click_time', 'device', 'ip', 'is_attributed', 'os']
+             THEN 'header'
         WHEN len(fields) <> len(names) THEN 'field_count'
         WHEN ip !~ '^[0-9]+$' OR try_cast(ip AS DOUBLE) > 4294967295 THEN 'ip'
         WHEN app !~ '^[0-9]+$' OR try_cast(app AS DOUBLE) > 65535 THEN 'app'

@@ -28,10 +28,23 @@ QUALIFY row_id = min(row_id) OVER click
 """
 
 
+def flag_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each labelled click, whether an earlier row of the log describes the same click."""
+    flagged = matching.flag_repeats(read_input(spark, data_dir, "train_log"))
+    return flagged.select("row_id", "is_repeat")
+
+
+FLAG_REPEATS_SQL = f"""
+SELECT row_id, row_id > min(row_id) OVER (PARTITION BY {CLICK_COLUMNS_SQL}) AS is_repeat
+FROM train_log
+"""
+
+
 def scores_to_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score file that answers each requested id from the scored supplement."""
     supplement, requests = _supplement_and_requests(spark, data_dir)
-    scores, folder = read_input(spark, data_dir, "supplement_scores"), scratch_folder(spark, "scores")
+    scores = read_input(spark, data_dir, "supplement_scores")
+    folder = scratch_folder(spark, "scores")
     write_csv(requests, f"{folder}/requests.csv")
     path = write_requested_scores(
         supplement, scores, f"{folder}/requests.csv", folder, "supplied", defaults.BOOSTING_SEED

@@ -16,7 +16,8 @@ from clickmill.operators.metrics import (
 )
 from clickmill.operators.sketches import estimate_auc
 from clickmill.operators.windows import add_features
-from clickmill.queries.common import LOG_SQL, next_click_sql, read_log
+from clickmill.plans.ingest import read_log
+from clickmill.queries.common import LOG_SQL, next_click_sql
 from clickmill.schema import TRAIN
 from clickmill.sources.dataset import read_input
 
@@ -125,8 +126,8 @@ def training_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_SCHEDULE_SQL = f"""
 WITH RECURSIVE losses AS (
     SELECT run_name, epoch, val_loss, row_number() OVER run AS step,
-           coalesce(val_loss < min(val_loss) OVER (run ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW),
-                    true) AS saved
+           (val_loss < min(val_loss) OVER (run ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW))
+               IS NOT FALSE AS saved
     FROM ({EPOCH_METRICS_SQL}) WINDOW run AS (PARTITION BY run_name ORDER BY epoch)
 ), walk(run_name, step, rate_best, rate_wait, n_rate_cuts, stop_best, stop_wait) AS (
     SELECT DISTINCT run_name, 0::BIGINT, 'inf'::DOUBLE, 0, 0, 'inf'::DOUBLE, 0 FROM losses
@@ -167,5 +168,8 @@ WITH {LOG_SQL}, candidates AS (
            {next_click_sql("ip, app")}::DOUBLE AS ip_app_nextClick
     FROM log QUALIFY split = 'train'
 ), scored AS (UNPIVOT candidates ON COLUMNS(* EXCLUDE is_attributed) INTO NAME feature VALUE score)
-SELECT feature, auc FROM {_metrics_sql("scored", "feature")}
+SELECT feature, auc
+FROM unnest(['ip_app_ce', 'app_channel_ce', 'ip_app_nunique', 'ip_os_cumcount', 'ip_app_nextClick'])
+    AS screened(feature)
+LEFT JOIN {_metrics_sql("scored", "feature")} USING (feature)
 """

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.models.scoring import SuppliedNetwork
 from clickmill.operators.log import add_click_hour
+from clickmill.plans.ingest import read_log
 from clickmill.plans.networks import run_embedding_network, run_sparse_network
-from clickmill.queries.common import read_log
 from clickmill.sources.dataset import read_input
 from clickmill.sources.scratch import scratch_folder
 

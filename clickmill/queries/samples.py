@@ -25,4 +25,5 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled clicks, shuffled and cut into numbered training batches."""
-    return sampling.assign_batches(_labels(spark, data_dir)).select("batch", "slot", "row_id", LABEL)
+    batched = sampling.assign_batches(_labels(spark, data_dir))
+    return batched.select("batch", "slot", "row_id", LABEL)

@@ -12,15 +12,18 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
 
+# Noting the Python call site of every column expression makes wide plans slow to build.
+_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session without a web page. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("clickmill").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("clickmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(

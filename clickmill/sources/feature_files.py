@@ -55,13 +55,17 @@ def attach_by_position(
     prefix, suffix = f"{split}_", ".csv"
     name = F.col("file_name")
     lines = lines.where(name.startswith(prefix) & name.endswith(suffix))
-    found = [row.file_name for row in lines.select(name).distinct().collect()]
-    names = list(dict.fromkeys([*(prefix + feature + suffix for feature in expected), *sorted(found)]))
-    if not names:
+    stored = sorted(row.file_name for row in lines.select(name).distinct().collect())
+    found = [file_name.removeprefix(prefix).removesuffix(suffix) for file_name in stored]
+    features = list(dict.fromkeys([*expected, *found]))
+    if not features:
         return clicks
-    columns = _free_names([n.removeprefix(prefix).removesuffix(suffix) for n in names], clicks.columns)
-    values = [F.max(F.when(name == n, F.col("value"))).alias(c) for n, c in zip(names, columns)]
-    wide = add_position(lines, "_position", "line_pos", "file_name").groupBy("_position").agg(*values)
+    values = [
+        F.max(F.when(name == prefix + feature + suffix, F.col("value"))).alias(column)
+        for feature, column in zip(features, _free_names(features, clicks.columns))
+    ]
+    placed = add_position(lines, "_position", "line_pos", "file_name")
+    wide = placed.groupBy("_position").agg(*values)
     numbered = add_position(clicks, "_position", "row_id")
     return numbered.join(wide, "_position", "left").drop("_position")
 
@@ -71,7 +75,7 @@ def _row_count(rows: DataFrame) -> Column:
 
 
 def _free_names(wanted: Sequence[str], taken: Sequence[str]) -> list[str]:
-    """The wanted names, with '_file' appended where one clashes, whatever the case, with another."""
+    """The wanted names, with '_file' appended to any that clashes with another in any case."""
     used = {"", *(name.lower() for name in taken)}
     free = []
     for name in wanted:

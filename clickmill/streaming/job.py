@@ -63,7 +63,8 @@ class StreamJob(ABC):
         """
         inbox = f"{self.folder}/inbox"
         shares = [number / deliveries for number in range(1, deliveries)]
-        passed = [(F.col(order) > cut).cast("int") for cut in rows.approxQuantile(order, shares, 0.01)]
+        cuts = rows.approxQuantile(order, shares, relativeError=0.01)
+        passed = [(F.col(order) > cut).cast("int") for cut in cuts]
         for number in range(deliveries):
             delivery = rows.where(sum(passed, F.lit(0)) == number)
             delivery.write.parquet(f"{inbox}/backfill-{number}")
