@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB statements and with each other."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -43,3 +45,26 @@ def rank_auc(labels: pd.Series, scores: pd.Series) -> float:
     n_positive, n_negative = (labels == 1).sum(), (labels == 0).sum()
     rank_sum = scores.rank()[labels == 1].sum()
     return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+
+
+def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """A Spark result in pandas, sorted by the given columns."""
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def sql_frame(sql: str, data_dir: str, *order: str) -> pd.DataFrame:
+    """The result of a DuckDB statement in pandas, sorted by the given columns."""
+    return run_sql(sql, data_dir).to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def assert_close(actual: pd.Series, expected: pd.Series, tolerance: float = 1e-9) -> None:
+    """Equal numbers, up to rounding, with nulls in the same places."""
+    left, right = (np.asarray(values, dtype=float) for values in (actual, expected))
+    np.testing.assert_allclose(left, right, tolerance, tolerance, err_msg=str(actual.name))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
