@@ -19,7 +19,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             parts = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(parts)).create_view(table)
+            if path.exists():
+                connection.read_parquet(str(parts)).create_view(table)
         return pa.table(connection.sql(sql).arrow())
 
 
