@@ -137,7 +137,7 @@ def _add_median_filled(log: DataFrame, gap: Feature) -> DataFrame:
         # One row per hot key, and the number of hot keys is bounded.
         hot = exact_medians(gaps.where(slices.is_hot), gap.keys, gap.name, "_hot_median")
         gaps = join_on(gaps, F.broadcast(hot), gap.keys)
-        ordinary = F.when(F.col(SLICE).isNull(), F.col(gap.name))
+        ordinary = F.when(F.col(SLICE) < 0, F.col(gap.name))
         local = F.median(ordinary).over(Window.partitionBy(*gap.keys, SLICE))
         median = F.coalesce("_hot_median", local)
     else:

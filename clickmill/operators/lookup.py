@@ -15,7 +15,7 @@ from clickmill.sources.scratch import materialize
 
 # Lookups up to this measured size are broadcast; larger ones are joined by a salted shuffle.
 BROADCAST_BYTES_SETTING = "spark.clickmill.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 16 * 2**20
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_FIELD = 8
 

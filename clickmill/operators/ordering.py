@@ -67,24 +67,33 @@ def add_position(rows: DataFrame, name: str, order: Keys, keys: Keys = ()) -> Da
 
 
 def add_mean_rank(
-    rows: DataFrame, name: str, value: str, keys: Keys, identity: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Keys,
+    identity: Sequence[str],
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Rank each key's values ascending from 1; ties share their mean rank and null stays null.
 
     Hot keys are cut by value. A value that is itself a cut, as every large tie is, gets a band of
     its own. Its rank follows from the band's size, so its rows need not meet and are spread over
-    all tasks by their `identity` columns, as are the nulls.
+    all tasks by their `identity` columns, as are the nulls. Bands are measured on `source` if
+    given: the same rows, but cheaper to read.
     """
-    keys = as_keys(keys)
-    slices = Slices.plan(rows, keys, [value])
+    keys, source = as_keys(keys), rows if source is None else source
+    slices = Slices.plan(source, keys, [value])
     has_value = F.col(value).isNotNull()
     if not slices.any_hot:
         return rows.withColumn(name, F.when(has_value, _local_mean_rank(value, keys)))
 
-    # Bands between two cuts get even numbers, and the cut values the odd numbers between them.
-    banded = slices.assign(rows).withColumn(SLICE, 2 * F.col(SLICE) - slices.is_on_cut.cast("int"))
+    def banded(part: DataFrame) -> DataFrame:
+        """Bands between two cuts get even numbers, and cut values the odd numbers between them."""
+        band = 2 * F.col(SLICE) - slices.is_on_cut.cast("int")
+        return slices.assign(part).withColumn(SLICE, band)
+
     bands = (
-        banded.where(slices.is_hot)
+        banded(source.where(slices.is_hot))
         .groupBy(*keys, SLICE)
         .agg(F.count(value).alias("_size"))
         .withColumn("_below", _sum_before(F.col("_size"), across_slices(keys)))
@@ -95,7 +104,7 @@ def add_mean_rank(
     in_band = F.when(is_tie, (F.col("_size") + 1) / 2).otherwise(local)
     # There are two bands per cut, and the number of cuts is bounded.
     return (
-        join_on(banded, F.broadcast(bands), [*keys, SLICE])
+        join_on(banded(rows), F.broadcast(bands), [*keys, SLICE])
         .withColumn("_salt", F.when(is_tie, salt))
         .withColumn(name, F.when(has_value, F.coalesce("_below", F.lit(0)) + in_band))
         .select(*rows.columns, name)

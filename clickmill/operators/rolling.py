@@ -156,9 +156,10 @@ def _with_history(
         return slices.spread(own), Window.partitionBy(*keys).orderBy(*order)
     position = RunningTotal(name="_position", keys=keys, order=tuple(order))
     numbered = add_sliced(log.where(slices.is_hot), [position], slices)
-    blocks = _into_blocks(numbered, "_position", -n_earlier, 0).withColumn(SLICE, F.col("_block"))
+    in_turn = (F.col("_block") % slices.n_tasks).cast("int")
+    blocks = _into_blocks(numbered, "_position", -n_earlier, 0).withColumn(SLICE, in_turn)
     rows = own.where(~slices.is_hot).unionByName(blocks, allowMissingColumns=True)
-    return slices.spread(rows), Window.partitionBy(*keys, SLICE).orderBy(*order)
+    return slices.spread(rows), Window.partitionBy(*keys, SLICE, "_block").orderBy(*order)
 
 
 @dataclass(frozen=True, kw_only=True)

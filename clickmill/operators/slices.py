@@ -27,16 +27,17 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _ROWS_PER_TASK = 400_000
 
 # Whatever the size of the data, these bound the sample to about two million points, the hot keys
-# to about 16,000 and the cuts to about 65,000.
+# to about 16,000 and the cuts to about 65,000. Only the session's own setting adds more tasks.
 _MAX_TASKS = 16_384
 _SAMPLE_PER_TASK = 128
 _SLICES_PER_TASK = 4
 
 
-def task_count(spark: SparkSession, n_rows: int = 0) -> int:
-    """How many tasks to spread a shuffle of `n_rows` over: whole waves of the session's number."""
-    wave = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return min(wave * max(math.ceil(n_rows / _ROWS_PER_TASK / wave), 1), _MAX_TASKS)
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to spread a shuffle over: one per core, or whole waves for larger tables."""
+    cores = spark.sparkContext.defaultParallelism
+    wave = max(min(_shuffle_partitions(spark), n_rows // _hot_key_rows(spark)), cores)
+    return max(min(wave * math.ceil(n_rows / _ROWS_PER_TASK / wave), _MAX_TASKS), wave)
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,9 @@ class Slices:
         It counts and samples the key and order columns, so `rows` should be cheap to read.
         """
         spark, n_rows = rows.sparkSession, rows.count()
-        n_tasks = task_count(spark, n_rows)
-        floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        task_rows = max(n_rows / n_tasks, floor if keys else min(floor, n_rows / 2))
+        n_tasks, floor = task_count(spark, n_rows), _hot_key_rows(spark)
+        share = n_rows / min(n_tasks, _MAX_TASKS)
+        task_rows = max(share, floor if keys else min(floor, n_rows / 2))
         points = rows.select(_point(keys, order).alias("point"))
         hot = _sample_cuts(points, task_rows).collect() if n_rows > task_rows else []
         return cls(
@@ -97,8 +98,8 @@ class Slices:
         projections but interprets loops over arrays.
         """
         cuts, passed = self._all_cuts, F.col(SLICE)
-        start = {SLICE: F.when(self.is_hot, 0), "_point": _point(self.keys, self.order)}
-        rows = rows.withColumns(start)
+        point = _point(self.keys, self.order).cast(self.point_type)
+        rows = rows.withColumns({SLICE: F.when(self.is_hot, 0), "_point": point})
         for bit in reversed(range(len(cuts).bit_length())):
             pivot = F.get(self._array(cuts[2**bit - 1 :: 2 ** (bit + 1)]), passed)
             is_past = F.when(pivot <= F.col("_point"), 1).otherwise(0)
@@ -117,13 +118,20 @@ class Slices:
         return table.join(copies, _key_hash(typed) == F.col("_hash"), "left").drop("_hash")
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows by key and, if assigned, slice. Without keys, partition i holds slice i."""
+        """Shuffle rows so that each ordinary key, and each assigned slice, lies in one partition.
+
+        Slices are dealt out in turn, since hashing would heap several on one task. To share that
+        shuffle, ordinary keys get negative slice numbers. Without keys, partition i holds slice i.
+        """
         if not self.keys:
             return rows.repartitionById(len(self._all_cuts) + 1, SLICE)
-        columns = [*self.keys, SLICE] if self.any_hot else self.keys
+        if self.any_hot:
+            hashed = F.pmod(F.hash(*self.keys), F.lit(self.n_tasks)) - self.n_tasks
+            numbered = rows.withColumn(SLICE, F.coalesce(SLICE, hashed))
+            return numbered.repartitionById(self.n_tasks, SLICE)
         if self.n_tasks > _shuffle_partitions(rows.sparkSession):
-            return rows.repartition(self.n_tasks, *columns)
-        return rows.repartition(*columns)
+            return rows.repartition(self.n_tasks, *self.keys)
+        return rows.repartition(*self.keys)
 
     @property
     def _all_cuts(self) -> list[str]:
@@ -133,6 +141,10 @@ class Slices:
         return constant_array(f"[{','.join(cuts)}]", self.point_type)
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))), 1)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -134,7 +134,7 @@ def add_sliced(
 ) -> DataFrame:
     """Append features whose keys all include the sliced ones, in one shuffle.
 
-    If any key is hot, the result keeps the slice column and stays partitioned by key and slice.
+    If any key is hot, the result keeps the slice column and partitions of `Slices.spread`.
     Without keys, partition i holds slice i, so the result is sorted as a whole. Carry rows are
     derived from `source` if given: the same rows, but cheaper to read.
     """
@@ -256,7 +256,7 @@ def _column(feature: Feature, window: WindowSpec, carried: Column | None, exact:
     value = F.col(_once(feature)) if feature.ignores_repeats else feature.value
     if carried is None:
         return feature.column(window, value, exact)
-    is_whole = F.col(SLICE).isNull()
+    is_whole = F.col(SLICE) < 0
     local = feature.column(window, F.when(is_whole, value), exact)
     return F.when(is_whole, local).otherwise(carried)
 

@@ -99,9 +99,9 @@ CSV_SCAN_SQL = f"SELECT row_id, {CLICK_COLUMNS_SQL}, attributed_time, is_attribu
 
 
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplement, exported as CSV without `row_id` and numbered again by its stored order."""
+    """The supplement, exported as CSV in input order and read back numbered by its position."""
     path = f"{scratch_folder(spark, 'csv-log')}/supplement.csv"
-    write_csv(read_input(spark, data_dir, "supplement_log").orderBy("row_id").drop("row_id"), path)
+    write_csv(read_input(spark, data_dir, "supplement_log").orderBy("row_id"), path)
     return read_csv(spark, path, SUPPLEMENT_LOG, number_rows=True)
 
 
