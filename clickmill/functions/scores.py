@@ -1,4 +1,4 @@
-"""How one score is judged against one label."""
+"""How one score is measured against one label."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

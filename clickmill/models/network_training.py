@@ -7,6 +7,7 @@ repeats exactly the same steps.
 """
 
 import io
+import logging
 import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from clickmill.sources.dataset import small_table
 from clickmill.sources.scratch import materialize, scratch_folder
 from clickmill.sources.tables import Commits, read_table, write_table
 
+_LOGGER = logging.getLogger(__name__)
+
 # Weights are sent to every task and come back from every worker, so their size is limited.
 _MAX_WEIGHT_BYTES = 64 * 2**20
 
@@ -143,6 +146,7 @@ class NetworkTrainer:
             state, loss, accuracy = self._train_epoch(state, sample, rate)
             val_loss = self._validate(state.weights, held_out, f"{scratch}/scores/epoch={epoch}")
             schedule.observe(val_loss)
+            _LOGGER.info("epoch %d: loss %.5f, validation loss %.5f", epoch, loss, val_loss)
             history.append((epoch, loss, accuracy, val_loss, rate, schedule.saved))
             if schedule.saved:
                 self._save(state.weights)

@@ -31,7 +31,7 @@ class GroupStat(GroupFeature):
 
     @property
     def by_lookup(self) -> bool:
-        return self.coarse or isinstance(self.reducer, GroupReducer)
+        return self.coarse or not self.keys or isinstance(self.reducer, GroupReducer)
 
     @property
     def ignores_repeats(self) -> bool:

@@ -57,15 +57,27 @@ def add_crosses(rows: DataFrame, key_sets: Sequence[Keys]) -> DataFrame:
     return rows.withColumns({key_name(keys): crossed(keys) for keys in key_sets})
 
 
-def restrict(clicks: DataFrame, max_ip: int | None = None, since: str | None = None) -> DataFrame:
-    """Keep clicks up to an address and from a time on. Both bounds are inclusive and optional."""
+def restrict(
+    clicks: DataFrame,
+    max_ip: int | None = None,
+    since: str | None = None,
+    hours: Sequence[int] | None = None,
+) -> DataFrame:
+    """Keep clicks up to an address, from a time on, or in some hours. Bounds are inclusive."""
     if max_ip is not None:
         clicks = clicks.where(F.col("ip") <= max_ip)
     if since is not None:
         clicks = clicks.where(F.col("click_time") >= moment(since))
+    if hours is not None:
+        clicks = clicks.where(F.hour("click_time").isin(*hours))
     return clicks
 
 
+def head_rows(clicks: DataFrame, n_rows: int | None) -> DataFrame:
+    """A log's first rows in input order, for a trial run; all of them if `n_rows` is None."""
+    return clicks if n_rows is None else clicks.orderBy("row_id").limit(n_rows)
+
+
 def value_counts(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each value of each integer column occurs per split, in one pass over the log."""
     codes = log.select("split", *[F.col(name).cast("long") for name in columns])

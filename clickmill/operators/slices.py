@@ -6,6 +6,7 @@ The cuts then become constants of the query, so a retried task assigns its rows
 sample decides only how evenly work is spread; results are exact for any cuts.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql.types import DataType
 from clickmill.functions.arrays import constant_array
 from clickmill.sources.dataset import small_table
 
+_LOGGER = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # Keys with fewer rows than this setting are never cut: one task handles them in moments.
@@ -66,6 +69,7 @@ class Slices:
         task_rows = max(share, floor if keys else min(floor, n_rows / 2))
         points = rows.select(_point(keys, order).alias("point"))
         hot = _sample_cuts(points, task_rows).collect() if n_rows > task_rows else []
+        _LOGGER.debug("%d hot values of %s in %d rows", len(hot), list(keys), n_rows)
         return cls(
             keys=tuple(keys),
             order=tuple(order),

@@ -148,7 +148,8 @@ def add_sliced(
             hot = materialize(hot, "hot-rows")
         result = slices.assign(result)
         for grain, members in grains.items():
-            result = result.unionByName(_carry_rows(hot, grain, members), allowMissingColumns=True)
+            carries = _carry_rows(hot, grain, members, slices)
+            result = result.unionByName(carries, allowMissingColumns=True)
         shared.append(SLICE)
     return _add_windows(slices.spread(result), features, shared).where(IS_INPUT).drop(IS_INPUT)
 
@@ -207,17 +208,22 @@ def _shuffle_groups(features: Sequence[Feature]) -> list[list[Feature]]:
     return sorted(groups.values(), key=len)
 
 
-def _carry_rows(hot: DataFrame, grain: Sequence[str], features: Sequence[Feature]) -> DataFrame:
+def _carry_rows(
+    hot: DataFrame, grain: Sequence[str], features: Sequence[Feature], slices: Slices
+) -> DataFrame:
     """One row per hot grain and slice, holding each feature's carry under the feature's name."""
     ordered = [feature for feature in features if isinstance(feature, OrderedFeature)]
     grouped = [feature for feature in features if isinstance(feature, GroupFeature)]
     if ordered:
-        slices = across_slices(grain)
+        window = across_slices(grain)
         carries = (
             hot.groupBy(*grain, SLICE)
             .agg(*[feature.summary().alias(feature.name) for feature in ordered])
-            .withColumns({f.name: f.carry(F.col(f.name), slices) for f in ordered})
+            .withColumns({f.name: f.carry(F.col(f.name), window) for f in ordered})
         )
+    elif set(grain) == set(slices.keys):
+        # A sliced key is in all of its slices, so there is no need to look for it.
+        return slices.replicate(group_table(hot, grouped))
     else:
         carries = hot.select(*grain, SLICE).distinct()
     return join_on(carries, group_table(hot, grouped), grain) if grouped else carries

@@ -119,8 +119,8 @@ def censored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which supplement clicks have all, some or none of their gaps cut off by the log's end."""
     log = combine_logs(test=read_input(spark, data_dir, "supplement_log"))
     names = [feature.name for feature in NEXT_CLICK_FEATURES]
-    judged = gaps.add_censoring(add_features(log, NEXT_CLICK_FEATURES), names)
-    return judged.select("row_id", "n_censored", "status")
+    marked = gaps.add_censoring(add_features(log, NEXT_CLICK_FEATURES), names)
+    return marked.select("row_id", "n_censored", "status")
 
 
 _SEVEN_GAPS_SQL = ", ".join(next_click_sql(", ".join(gap.keys)) for gap in NEXT_CLICK_FEATURES)

@@ -1,7 +1,6 @@
 """Loading, combining, filtering and exporting click logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmill import defaults
 from clickmill.operators import log as log_ops
@@ -172,8 +171,8 @@ FROM train_log WHERE ip <= 126413 AND click_time >= TIMESTAMP '2017-11-07 16:00:
 
 def hour_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled clicks of the hours of the day in which scores are requested."""
-    clicks = log_ops.add_click_hour(read_input(spark, data_dir, "train_log"))
-    return clicks.where(F.col("click_hour").isin(*defaults.VALIDATION_HOURS))
+    train = read_input(spark, data_dir, "train_log")
+    return log_ops.add_click_hour(log_ops.restrict(train, hours=defaults.VALIDATION_HOURS))
 
 
 HOUR_FILTER_SQL = f"""

@@ -1,4 +1,4 @@
-"""Judging models, epochs, blends and single features against the labels."""
+"""Measuring models, epochs, blends and single features against the labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,7 +1,7 @@
 """Strict validation of raw CSV click exports.
 
 Spark's CSV reader binds columns by position and forgives padding, signs and partial times. Raw
-exports differ in column order from file to file and must be judged line by line, so they are
+exports differ in column order from file to file and must be accepted line by line, so they are
 split and checked with expressions instead. Nothing is trimmed or unquoted.
 """
 
@@ -46,7 +46,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Type and judge every non-empty line after a header; `lines` has `read_headers` attached.
+    """Type and check every non-empty line after a header; `lines` has `read_headers` attached.
 
     The result has the checked columns, `hour`, `day` and `reason`: null for a valid line, else
     'header', 'field_count' or the first column at fault. Invalid lines keep their text and have
@@ -63,14 +63,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
         is_bad = F.col(name).isNull()
         reason = reason.when(is_bad & (text != "") if name in _MAY_BE_EMPTY else is_bad, name)
     is_valid = F.col("reason").isNull()
-    judged = typed.withColumn("reason", reason).select(
+    checked = typed.withColumn("reason", reason).select(
         "file_name",
         "line_no",
         "reason",
         F.when(~is_valid, F.col("line")).alias("line"),
         *[F.when(is_valid, F.col(name)).alias(name) for name in CHECKED_COLUMNS],
     )
-    return judged.withColumns(hour_and_day())
+    return checked.withColumns(hour_and_day())
 
 
 def valid_clicks(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill.schema import TABLE_SCHEMAS
+from clickmill.sources import files
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -20,6 +21,14 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def check_inputs(spark: SparkSession, data_dir: str) -> None:
+    """Fail if a table of the folder lacks a declared column, which Spark would read as nulls."""
+    for table, schema in TABLE_SCHEMAS.items():
+        path = input_path(data_dir, table)
+        if files.exists(spark, path):
+            require_columns(spark.read.parquet(path).columns, schema.names, path)
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], where: str) -> None:
     """Fail, naming them, if some required columns are not present."""
     missing = sorted(set(required) - set(present))

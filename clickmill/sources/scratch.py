@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors for the length of a block; lost parts are recomputed.
 
-    Streaming batches use this, since scratch tables would pile up in a job that never ends.
+    Loops and streaming batches use this, since their scratch tables would pile up.
     """
     rows.persist()
     try:

@@ -5,6 +5,7 @@ A job that stops halfway therefore leaves the earlier state readable, on HDFS an
 alike. Nothing is ever deleted; `superseded` lists what a retention policy may remove.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from clickmill.sources import files
 
+_LOGGER = logging.getLogger(__name__)
+
 BATCH = "batch_id"
 
 _MARKER = ".done"
@@ -86,6 +89,7 @@ class Commits:
         path = f"{self.folder}/commit-{number:010d}-{uuid.uuid4().hex[:8]}"
         yield path
         files.write_bytes(self.spark, path + _MARKER, b"")
+        _LOGGER.info("stored %s", path)
 
 
 class SnapshotTable:

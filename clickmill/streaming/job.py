@@ -1,12 +1,17 @@
 """What all streaming jobs share: saved progress, triggers, and backfilling from a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickmill.operators.slices import task_count
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `inbox`, with a declared schema."""
@@ -40,20 +47,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
         """Start the job, for instance with `processingTime="1 minute"`.
 
-        State that never expires outgrows the heap, so a session that has not chosen a state store
-        is given RocksDB.
+        Its first start fixes the number of `partitions`, by default the session's. State that
+        never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
         """
-        for name, value in _STATE_SETTINGS.items():
-            self.spark.conf.set(name, self.spark.conf.get(name, value))
+        settings = {name: self.spark.conf.get(name, own) for name, own in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _while_starting(self.spark, settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
     def backfill(self, rows: DataFrame, order: str = "row_id", deliveries: int = 3) -> DataFrame:
         """Feed a stored table through a new job in ascending ranges of `order`; returns the result.
@@ -61,12 +72,29 @@ class StreamJob(ABC):
         The ranges are delivered to `{folder}/inbox`, from which live arrivals can then continue.
         The job stops after each delivery and resumes from its saved progress for the next.
         """
-        inbox = f"{self.folder}/inbox"
+        inbox, partitions = f"{self.folder}/inbox", task_count(self.spark, rows.count())
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = rows.approxQuantile(order, shares, relativeError=0.01)
         passed = [(F.col(order) > cut).cast("int") for cut in cuts]
         for number in range(deliveries):
             delivery = rows.where(sum(passed, F.lit(0)) == number)
             delivery.write.parquet(f"{inbox}/backfill-{number}")
-            self.catch_up(read_arrivals(self.spark, inbox, rows.schema))
+            self.catch_up(read_arrivals(self.spark, inbox, rows.schema), partitions)
         return self.result()
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the moment in which a starting stream copies those of its session."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -46,6 +46,7 @@ def test_worked_example(example):
         gaps.prev_click("ip"): [-1, 10, -1, 0, 3620, -30, -1],
         gaps.prev_delta("ip"): [1e10, 10, 30, 0, 3620, 1e10, 1e10],
         count_encode("ip"): [4, 4, 2, 4, 4, 2, 1],
+        count_encode(()): [7, 7, 7, 7, 7, 7, 7],
         group_stat("ip", "app", "cumcount"): [0, 1, 0, 2, 3, 1, 0],
         group_stat("ip", "app", "nunique"): [2, 2, 2, 2, 2, 2, 1],
         group_stat("ip", "ip", "nunique"): [1, 1, 1, 1, 1, 1, 1],

@@ -83,3 +83,13 @@ def test_a_request_sent_again_later_is_answered_once(spark, odd_dir, tmp_path, d
     job.catch_up(deliver(requests.where("click_id % 2 = 0")))
     job.catch_up(deliver(requests))
     assert_same_rows(job.result(), run_sql(streams.STREAM_SCORES_TO_IDS_SQL, odd_dir))
+
+
+def test_state_is_off_the_heap_and_the_session_stays_as_it_was(spark, tmp_path, halves, deliver):
+    before = spark.conf.getAll
+    query = FirstClicks(spark, f"{tmp_path}/job").start(deliver(halves[0]), 3, availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == before
