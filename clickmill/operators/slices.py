@@ -74,7 +74,7 @@ class Slices:
             keys=tuple(keys),
             order=tuple(order),
             key_types=tuple(rows.schema[key].dataType for key in keys),
-            point_type=points.schema[0].dataType,
+            point_type=points.schema[0].dataType.toNullable(),
             cuts=dict(sorted(hot)),
             n_tasks=n_tasks,
         )

@@ -24,8 +24,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session with the library's default thresholds."""
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
+            " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms4g"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
