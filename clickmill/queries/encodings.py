@@ -123,8 +123,8 @@ FROM {_target_encoded_sql("log", "split", ["ip", "app, channel", "device, os", "
 """
 
 _KEPT_OR_POOLED_SQL = ", ".join(
-    f"if(count({name}) FILTER (split = 'train') OVER (PARTITION BY {name}) > 100, {name}, -1)"
-    f" AS {name}"
+    f"""if({name} IN (SELECT {name} FROM log WHERE split = 'train'
+                      GROUP BY {name} HAVING count({name}) > 100), {name}, -1) AS {name}"""
     for name in CATEGORY_COLUMNS
 )
 _POOLED_SQL = f"pooled AS (SELECT split, row_id, {_KEPT_OR_POOLED_SQL} FROM log)"
