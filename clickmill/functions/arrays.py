@@ -1,5 +1,7 @@
 """Constant arrays and binary search in sorted arrays."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -13,6 +15,11 @@ def constant_array(json_text: str, element_type: DataType) -> Column:
     return F.from_json(F.lit(json_text), ArrayType(element_type))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, however often loops in the body read it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def count_below(ascending: Column, value: Column, max_size: int, inclusive: bool = False) -> Column:
     """How many elements of a sorted array are below `value` (or equal to it, if `inclusive`).
 
@@ -28,8 +35,7 @@ def count_below(ascending: Column, value: Column, max_size: int, inclusive: bool
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    # Passing the value as a lambda argument evaluates it once, not once per comparison.
-    return F.transform(F.array(value), search)[0]
+    return let(value, search)
 
 
 def array_median(values: Column) -> Column:

@@ -6,7 +6,7 @@ Null is a key value like any other throughout.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -20,6 +20,11 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 8
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest measured size, in bytes, that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null matches null; the key columns come from the left side."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -80,9 +85,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        settings = self.table.sparkSession.conf
-        limit = settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
 
 def attach(rows: DataFrame, *lookups: Lookup, source: DataFrame | None = None) -> DataFrame:

@@ -29,18 +29,26 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 # Clicks shrink tenfold in a shuffle file, so partitions are sized by rows rather than by bytes.
 _ROWS_PER_TASK = 400_000
 
-# Whatever the size of the data, these bound the sample to about two million points, the hot keys
-# to about 16,000 and the cuts to about 65,000. Only the session's own setting adds more tasks.
-_MAX_TASKS = 16_384
-_SAMPLE_PER_TASK = 128
+# Beyond this many tasks, each task gets more rows instead, but never more than the budget in the
+# setting. A key with more rows than the budget is always cut.
+_PREFERRED_MAX_TASKS = 16_384
+TASK_ROWS_SETTING = "spark.clickmill.maxTaskRows"
+_DEFAULT_TASK_ROWS = 20_000_000
+
+# A task's share is cut into several slices, from a finer sample, while the tasks are few.
 _SLICES_PER_TASK = 4
+_SAMPLE_PER_SLICE = 32
+
+# The cuts reach the application and every executor. Needing more than this many is an error.
+_MAX_CUTS = 500_000
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """How many tasks to spread a shuffle over: one per core, or whole waves for larger tables."""
     cores = spark.sparkContext.defaultParallelism
     wave = max(min(_shuffle_partitions(spark), n_rows // _hot_key_rows(spark)), cores)
-    return max(min(wave * math.ceil(n_rows / _ROWS_PER_TASK / wave), _MAX_TASKS), wave)
+    preferred = min(wave * math.ceil(n_rows / _ROWS_PER_TASK / wave), _PREFERRED_MAX_TASKS)
+    return max(preferred, wave, math.ceil(n_rows / _task_budget(spark)))
 
 
 @dataclass(frozen=True)
@@ -58,17 +66,26 @@ class Slices:
     n_tasks: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        n_rows: int | None = None,
+        task_rows: float | None = None,
+    ) -> "Slices":
         """Find the keys that hold more than one task's share of `rows`, and cut them.
 
-        It counts and samples the key and order columns, so `rows` should be cheap to read.
+        It counts the rows, unless `n_rows` is given, and samples the key and order columns, so
+        `rows` should be cheap to read. Wide rows may call for a smaller share, `task_rows`.
         """
-        spark, n_rows = rows.sparkSession, rows.count()
+        spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
         n_tasks, floor = task_count(spark, n_rows), _hot_key_rows(spark)
-        share = n_rows / min(n_tasks, _MAX_TASKS)
-        task_rows = max(share, floor if keys else min(floor, n_rows / 2))
+        if task_rows is None:
+            task_rows = max(n_rows / n_tasks, floor if keys else min(floor, n_rows / 2))
+        slice_rows = task_rows / (_SLICES_PER_TASK if n_tasks <= _PREFERRED_MAX_TASKS else 1)
         points = rows.select(_point(keys, order).alias("point"))
-        hot = _sample_cuts(points, task_rows).collect() if n_rows > task_rows else []
+        hot = _sample_cuts(points, n_rows, task_rows, slice_rows) if n_rows > task_rows else []
         _LOGGER.debug("%d hot values of %s in %d rows", len(hot), list(keys), n_rows)
         return cls(
             keys=tuple(keys),
@@ -146,7 +163,12 @@ class Slices:
 
 
 def _hot_key_rows(spark: SparkSession) -> int:
-    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))), 1)
+    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    return max(min(floor, _task_budget(spark)), 1)
+
+
+def _task_budget(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -162,19 +184,24 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_key_hash(keys).alias("_hash"), *order)
 
 
-def _sample_cuts(points: DataFrame, task_rows: float) -> DataFrame:
+def _sample_cuts(
+    points: DataFrame, n_rows: int, task_rows: float, slice_rows: float
+) -> list[tuple[int, list[str]]]:
     """Evenly spaced sample points, as JSON, of each key estimated to exceed `task_rows`."""
-    fraction = min(1.0, _SAMPLE_PER_TASK / task_rows)
-    sampled_per_task = task_rows * fraction
-    stride = max(1, round(sampled_per_task / _SLICES_PER_TASK))
+    fraction = min(1.0, _SAMPLE_PER_SLICE / slice_rows)
+    stride = max(1, round(slice_rows * fraction))
     chosen = F.filter("points", lambda _, index: (index + 1) % stride == 0)
-    return (
+    cuts = (
         points.sample(fraction=fraction, seed=0)
         .groupBy(F.col("point._hash").alias("key_hash"))
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
-        .where(F.size("points") > sampled_per_task)
+        .where(F.size("points") > task_rows * fraction)
         .select(
             "key_hash",
             F.array_distinct(F.transform(chosen, lambda cut: F.to_json(cut))).alias("cuts"),
         )
     )
+    could_be_too_many = n_rows / slice_rows > _MAX_CUTS
+    if could_be_too_many and (cuts.agg(F.sum(F.size("cuts"))).first()[0] or 0) > _MAX_CUTS:
+        raise ValueError(f"the hot keys need over {_MAX_CUTS} slices; raise {TASK_ROWS_SETTING}")
+    return cuts.collect()

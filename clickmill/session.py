@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,13 +28,19 @@ def start_session(
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = _MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Apply `action`, which runs Spark jobs, to all items at once; results keep their order.
+    """Apply `action`, which runs Spark jobs, to several items at once; results keep their order.
 
     One job's stragglers then overlap with another's work. The jobs inherit the caller's job
-    group and tags, so cancelling the caller cancels them too.
+    group and tags, so cancelling the caller cancels them too, and its scratch scope.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -42,6 +42,13 @@ def make_folder(spark: SparkSession, folder: str, temporary: bool = False) -> No
         file_system.deleteOnExit(location)
 
 
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a temporary folder of this application now. Any other path is left alone."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     file_system, location = _resolve(spark, target)

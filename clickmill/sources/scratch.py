@@ -4,10 +4,10 @@ A written table outlives any executor, cuts the lineage, and can be counted or r
 column cheaply, which a cache or an RDD checkpoint cannot offer all at once.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,43 +15,73 @@ from clickmill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `scratch_folder` has made within the innermost open scope.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that is removed when the application ends."""
+    """Make a new, empty shared folder. It is removed when its scope or the application ends."""
     folder = f"{_shared_folder(spark)}/clickmill-{label}-{uuid.uuid4().hex}"
     files.make_folder(spark, folder, temporary=True)
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that a block makes as soon as it ends.
+
+    Results that depend on them must be written or collected inside the block. Scopes nest.
+    """
+    made: list[str] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            files.remove_temporary(spark, folder)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib's iterative learners cut their lineage, which they do only if a folder is set."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession, label))
+
+
+def distil(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _write(compute(), folder)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors for the length of a block; lost parts are recomputed.
 
-    Loops and streaming batches use this, since their scratch tables would pile up.
+    Loops and streaming batches use this for rows that they need only briefly.
     """
     rows.persist()
     try:
