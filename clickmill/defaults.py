@@ -37,3 +37,6 @@ SAMPLING_SEED = 2018
 # Seed of a single boosting run, and the seeds of the runs that are blended.
 BOOSTING_SEED = 5018
 BLEND_SEEDS = (2018, 3018, 4018, 5018)
+
+# How many models are fitted at once. Each holds its own copy of the training rows in the executors.
+PARALLEL_FITS = 4

@@ -14,7 +14,7 @@ from clickmill.encoders.target import (
 )
 from clickmill.encoders.vocabulary import Vocabulary, declare_categorical, embedding_sizes
 from clickmill.functions.keys import Keys, key_name
-from clickmill.models.tree_inputs import TreeInputs
+from clickmill.models.tree_inputs import TreeInputs, encoded_name
 from clickmill.operators.folds import assign_folds, expanding_folds
 from clickmill.operators.log import add_click_hour, add_crosses, split_rows
 from clickmill.plans.ingest import read_log
@@ -63,7 +63,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         return TargetEncoder.load(spark, path)
 
     key_sets = ["ip", ("ip", "app"), ("app", "channel"), ("channel", "os"), ("app", "os")]
-    return appended(log, add_target_encodings(log, concurrently(spark, saved_encoder, key_sets)))
+    encoders = concurrently(spark, saved_encoder, key_sets)
+    return appended(log, add_target_encodings(log, encoders, is_training=log.split == TRAIN))
 
 
 TARGET_ENCODE_SQL = f"""
@@ -80,7 +81,8 @@ def target_encode_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(rows.role == TRAIN)
     encoders = fit_target_encoders(train, ["ip", ("app", "channel")], scope="fold")
     names = [encoder.name for encoder in encoders]
-    return add_target_encodings(rows, encoders).select("fold", "role", "row_id", *names)
+    encoded = add_target_encodings(rows, encoders, is_training=rows.role == TRAIN)
+    return encoded.select("fold", "role", "row_id", *names)
 
 
 TARGET_ENCODE_FOLDS_SQL = f"""
@@ -172,17 +174,18 @@ ORDINAL_ENCODE_SQL = f"WITH {LOG_SQL} {_indexed_sql('log', ['ip', *CATEGORY_COLU
 
 
 def mark_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both logs' categories as boosted trees see them: frequent values' levels, else level 0."""
+    """Both logs' categories as boosted trees see them: a level per training value, else 0."""
     log = read_log(spark, data_dir)
     inputs = TreeInputs.fit(split_rows(log, TRAIN), CATEGORY_INPUTS, CATEGORY_INPUTS)
-    return appended(log, log.withColumns({f"{n}_level": inputs.level(n) for n in CATEGORY_INPUTS}))
+    levels = {encoded_name(name): f"{name}_level" for name in CATEGORY_INPUTS}
+    return appended(log, inputs.encode(log).withColumnsRenamed(levels))
 
 
 _LEVEL_JOINS_SQL = "".join(
     f"""
-    LEFT JOIN (SELECT {name}, row_number() OVER (ORDER BY count(*) DESC, {name}) AS {name}_rank
+    LEFT JOIN (SELECT {name}, row_number() OVER (ORDER BY {name}) AS {name}_rank
                FROM log WHERE split = 'train' AND {name} IS NOT NULL
-               GROUP BY {name} HAVING count(*) >= 100 QUALIFY {name}_rank < 255) USING ({name})"""
+               GROUP BY {name}) USING ({name})"""
     for name in CATEGORY_INPUTS
 )
 _LEVELS_SQL = ", ".join(f"coalesce({n}_rank, 0)::INT AS {n}_level" for n in CATEGORY_INPUTS)

@@ -25,6 +25,12 @@ def test_a_saved_target_encoder_pools_small_keys(spark, train, later, tmp_path):
     assert_close(frame(encoded, "ip").ip_te, [1 / 4, 2 / 3, 2 / 3, 3 / 7, 3 / 7])
 
 
+def test_any_numeric_column_can_be_encoded_under_any_name(spark, train, later, tmp_path):
+    TargetEncoder.fit(train, "ip", threshold=2, target="app", name="usual").save(str(tmp_path))
+    encoded = TargetEncoder.load(spark, str(tmp_path)).transform(later)
+    assert_close(frame(encoded, "ip").usual, [47 / 4, 59 / 3, 59 / 3, 106 / 7, 106 / 7])
+
+
 def test_a_target_encoder_needs_no_small_key(train, later):
     encoded = TargetEncoder.fit(train, "ip", threshold=0).transform(later)
     assert_close(frame(encoded, "ip").ip_te, [1 / 4, 1 / 2, 1, 3 / 7, 3 / 7])
