@@ -17,7 +17,7 @@ from clickmill.operators.windows import Feature, add_features, shared_keys
 from clickmill.schema import LOG_ORDER, TEST
 from clickmill.sources.dataset import require_columns
 from clickmill.sources.feature_store import FeatureStore
-from clickmill.sources.scratch import materialize
+from clickmill.sources.scratch import materialize, scratch_scope
 from clickmill.sources.tables import BATCH, UpsertTable
 
 # Called as rule(log, keys) or rule(log, keys, target), it returns the log with one more column:
@@ -52,7 +52,7 @@ def build_unsplit_feature(
     require_columns(log.columns, [*as_keys(keys), target], "the log")
     feature = group_stat(keys, target, reducer)
     store = FeatureStore(log.sparkSession, store_folder)
-    store.write(add_features(log, [feature]), feature.name)
+    store.write_unsplit(add_features(log, [feature]), feature.name)
     return store.read(feature.name)
 
 
@@ -71,7 +71,8 @@ def fill_store(
     missing = [feature for feature in features if not store.has(feature.name)][:stop_after]
     for start in range(0, len(missing), per_step):
         step = missing[start : start + per_step]
-        store.write_splits(add_features(log, step), [feature.name for feature in step])
+        with scratch_scope(log.sparkSession):
+            store.write_splits(add_features(log, step), [feature.name for feature in step])
     return [feature.name for feature in missing]
 
 
@@ -96,9 +97,9 @@ def summarize_gaps(store: FeatureStore, names: Sequence[str]) -> DataFrame:
 
 
 def store_request_ids(supplement: DataFrame, requests: DataFrame, store_folder: str) -> DataFrame:
-    """Store the map from supplement rows to request ids as the test feature `click_id`."""
+    """Store the map from supplement rows to request ids as `test_click_id`."""
     store = FeatureStore(supplement.sparkSession, store_folder)
-    store.write(request_ids(supplement, requests), "click_id", TEST)
+    store.write_map(request_ids(supplement, requests), "click_id", TEST)
     return store.read("click_id", TEST)
 
 
@@ -120,7 +121,10 @@ class RefreshedFeatures:
 
     def merge(self, log: DataFrame) -> bool:
         """Take in the new rows of a combined log. Returns whether the store changed."""
-        arrivals = log.select(*self._inputs)
+        with scratch_scope(log.sparkSession):
+            return self._merge(log.select(*self._inputs))
+
+    def _merge(self, arrivals: DataFrame) -> bool:
         batch_id = self._table.next_batch_id()
         if batch_id == 0:
             changes = add_features(arrivals, self._features).withColumn("outcome", F.lit("kept"))

@@ -15,6 +15,7 @@ from clickmill.operators.windows import add_features
 from clickmill.schema import LABEL, TEST, TRAIN
 from clickmill.sources.feature_files import attach_by_position
 from clickmill.sources.feature_store import FeatureStore
+from clickmill.sources.scratch import scratch_scope
 from clickmill.sources.tables import SnapshotTable
 
 # What a matrix holds besides the inputs, for cutting folds and matching requests.
@@ -86,7 +87,7 @@ def matrix_from_store(log: DataFrame, store: FeatureStore, folder: str) -> DataF
 
     def assemble() -> DataFrame:
         clicks = log.select(*_IDENTITY, *CATEGORY_INPUTS)
-        features = [name for name in store.features(TRAIN) if store.has(name)]
+        features = store.features()
         train, test = (store.attach(split_rows(clicks, s), s, features) for s in (TRAIN, TEST))
         return train.unionByName(test)
 
@@ -139,5 +140,6 @@ def _saved(
 ) -> DataFrame:
     table = SnapshotTable(spark, folder)
     if not table.exists():
-        table.replace(build(), partition_by)
+        with scratch_scope(spark):
+            table.replace(build(), partition_by)
     return table.read()

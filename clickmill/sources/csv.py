@@ -1,6 +1,7 @@
 """Headed CSV: trusted files read with a schema, raw files read line by line, and score files."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from clickmill.sources import files
 from clickmill.sources.dataset import require_columns
 from clickmill.sources.scratch import materialize
 
-_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 
 def read_csv(
@@ -40,13 +41,17 @@ def read_csv(
     return rows
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV parts. It appears under `path` only when it is complete."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of headed CSV parts. It appears under `path` only when it is complete.
+
+    A time gets a fraction of a second only if it has one.
+    """
     spark = rows.sparkSession
     if files.exists(spark, path):
         raise FileExistsError(path)
     unfinished = f"{path.rstrip('/')}.unfinished-{uuid.uuid4().hex[:8]}"
-    rows.write.options(**_OPTIONS).csv(unfinished)
+    times = {n: F.col(n).cast("string") for n, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.options(**_OPTIONS).partitionBy(*partition_by).csv(unfinished)
     files.rename(spark, unfinished, path)
 
 

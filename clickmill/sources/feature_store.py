@@ -1,8 +1,9 @@
 """A folder of features, each stored per split as its own table of `row_id` and value."""
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from clickmill.schema import TEST, TRAIN
 from clickmill.session import concurrently
 from clickmill.sources import files
-from clickmill.sources.scratch import materialize
-from clickmill.sources.tables import SnapshotTable
+from clickmill.sources.csv import write_csv
+from clickmill.sources.scratch import materialize, scratch_scope
+from clickmill.sources.tables import Commits, SnapshotTable, part_path, read_table, write_parts
 
 SPLITS = (TRAIN, TEST)
 
@@ -19,58 +21,93 @@ SPLITS = (TRAIN, TEST)
 class FeatureStore:
     """Tables named `train_{feature}` and `test_{feature}`, or `{feature}` if it is unsplit.
 
-    Writing a feature replaces it and touches no other. A half-written one never counts as stored.
+    Writing a feature replaces it and touches no other. Its two splits are committed together, so a
+    stopped write leaves both as they were. A *map* is a table for one split that may hold several
+    rows per click; it is read and attached only by name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def _table(self, feature: str, split: str | None) -> SnapshotTable:
-        name = f"{split}_{feature}" if split else feature
-        return SnapshotTable(self._spark, f"{self._folder}/{name}")
-
     def has(self, feature: str) -> bool:
         """Whether the feature is stored in full for both splits."""
-        return all(self._table(feature, split).exists() for split in SPLITS)
-
-    def features(self, split: str) -> list[str]:
-        """The names of the features stored for a split."""
-        names = files.list_names(self._spark, self._folder)
-        found = [name.removeprefix(f"{split}_") for name in names if name.startswith(f"{split}_")]
-        return [feature for feature in found if self._table(feature, split).exists()]
+        return bool(self._commits(feature).finished())
 
-    def write(self, rows: DataFrame, feature: str, split: str | None = None) -> None:
-        """Store one column of `rows` for one split, or unsplit."""
-        self._table(feature, split).replace(rows.select("row_id", feature))
+    def features(self) -> list[str]:
+        """The names of the features that are stored for both splits."""
+        return [*filter(self.has, files.list_names(self._spark, f"{self._folder}/split"))]
 
     def write_splits(self, log: DataFrame, features: Sequence[str]) -> None:
         """Store columns of a combined log for both splits, computing them only once."""
-        values = materialize(log.select("split", "row_id", *features), "features")
 
-        def write_one(target: tuple[str, str]) -> None:
-            feature, split = target
-            self.write(values.where(F.col("split") == split), feature, split)
+        def write_one(feature: str) -> None:
+            rows = values.select("split", "row_id", feature)
+            schemas = {_table_name(feature, split): rows.drop("split").schema for split in SPLITS}
+            with self._commits(feature).commit() as path:
+                write_parts(rows, path, F.concat("split", F.lit(f"_{feature}")), schemas)
+
+        with scratch_scope(self._spark):
+            values = log.select("split", "row_id", *features)
+            values = materialize(values, "features") if len(features) > 1 else values
+            concurrently(self._spark, write_one, features)
 
-        concurrently(self._spark, write_one, product(features, SPLITS))
+    def write_unsplit(self, rows: DataFrame, feature: str) -> None:
+        """Store one column of the labelled log alone."""
+        self._single(feature, None).replace(rows.select("row_id", feature))
+
+    def write_map(self, rows: DataFrame, name: str, split: str) -> None:
+        """Store any number of values per click of one split."""
+        self._single(name, split).replace(rows.select("row_id", name))
 
     def read(self, feature: str, split: str | None = None) -> DataFrame:
-        """`row_id` and the feature, for one split or unsplit."""
-        return self._table(feature, split).read()
+        """`row_id` and a feature or map, for one split or unsplit."""
+        if split and self.has(feature):
+            path = part_path(self._commits(feature).latest(), _table_name(feature, split))
+            return read_table(self._spark, path)
+        return self._single(feature, split).read()
 
     def read_splits(self, feature: str) -> DataFrame:
-        """`split`, `row_id` and the feature, for both splits."""
-        parts = [self.read(feature, s).select(F.lit(s).alias("split"), "*") for s in SPLITS]
+        """`split`, `row_id` and the feature, for both splits as of one write."""
+        commit = self._commits(feature).latest()
+        tables = (read_table(self._spark, part_path(commit, f"{s}_{feature}")) for s in SPLITS)
+        parts = [rows.select(F.lit(s).alias("split"), "*") for s, rows in zip(SPLITS, tables)]
         return reduce(DataFrame.unionByName, parts)
 
     def attach(
         self, clicks: DataFrame, split: str, features: Sequence[str] | None = None
     ) -> DataFrame:
-        """Join a split's stored features, by default all, to its clicks.
+        """Join stored features, by default all, to a split's clicks. Their names must be new.
 
-        All joins are on `row_id`, so the clicks are shuffled once. A stored feature replaces a
-        column of the same name, as a stored id map does with `click_id`.
+        All joins are on `row_id`, so the clicks are shuffled once.
         """
-        for feature in self.features(split) if features is None else features:
-            clicks = clicks.drop(feature).join(self.read(feature, split), "row_id", "left")
+        features = self.features() if features is None else features
+        uses = Counter(name.lower() for name in (*clicks.columns, *features))
+        if clashes := [name for name in features if uses[name.lower()] > 1]:
+            raise ValueError(f"the name(s) {', '.join(clashes)} would occur twice")
+        for feature in features:
+            clicks = clicks.join(self.read(feature, split), "row_id", "left")
         return clicks
+
+    def export(self, feature: str, split: str | None, folder: str) -> str:
+        """Write a feature without keys as headed CSV parts that are in row order by name.
+
+        A null is written as "". Returns the path, which is the table's name with ".csv".
+        """
+        path = f"{folder}/{_table_name(feature, split)}.csv"
+        value = F.coalesce(F.col(feature).cast("string"), F.lit("")).alias(feature)
+        write_csv(self.read(feature, split).orderBy("row_id").select(value), path)
+        return path
+
+    def _commits(self, feature: str) -> Commits:
+        return Commits(self._spark, f"{self._folder}/split/{feature}")
+
+    def _single(self, feature: str, split: str | None) -> SnapshotTable:
+        kind = "maps" if split else "unsplit"
+        return SnapshotTable(self._spark, f"{self._folder}/{kind}/{_table_name(feature, split)}")
+
+
+def _table_name(feature: str, split: str | None) -> str:
+    if not re.fullmatch(r"[\w-]+", feature):
+        raise ValueError(f"{feature!r} cannot name a stored feature; use letters, digits, _ and -")
+    return f"{split}_{feature}" if split else feature

@@ -1,5 +1,8 @@
 """What the feature, matrix and fold jobs store, and how they behave when run again."""
 
+from pathlib import Path
+
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from clickmill.plans.ingest import read_log
 from clickmill.plans.matrix import assembled_matrix, saved_model_matrix
 from clickmill.sources.dataset import read_input
 from clickmill.sources.feature_store import FeatureStore
-from tests.compare import assert_same_rows
+from tests.compare import assert_close, assert_same_rows, frame
 from tests.faults import Stop, stop_before_commit
 
 
@@ -46,11 +49,40 @@ def test_a_rerun_replaces_one_feature_and_keeps_the_others(spark, log, tmp_path)
     fewer = log.where("app = 3")
     assert build_feature(fewer, ("ip", "app"), str(tmp_path)).count() == fewer.count()
     store = FeatureStore(spark, str(tmp_path))
-    assert store.features("test") == ["ip_app_nextClick", "ip_nextClick"]
-    assert (tmp_path / "train_ip_app_nextClick").is_dir()
+    assert store.features() == ["ip_app_nextClick", "ip_nextClick"]
+    assert any(tmp_path.glob("**/part=train_ip_app_nextClick/*.parquet"))
     assert sorted(store.read_splits("ip_nextClick").inputFiles()) == sorted(other)
 
 
+def test_a_stopped_rerun_leaves_the_old_values_in_both_splits(spark, log, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.write_splits(log.withColumn("version", F.lit(1)), ["version"])
+    with stop_before_commit("version"), pytest.raises(Stop):
+        store.write_splits(log.withColumn("version", F.lit(2)), ["version"])
+    assert len([*tmp_path.glob("**/*.done")]) == 1
+    stored = store.read_splits("version").select("split", "version").distinct()
+    assert sorted(stored.collect()) == [("test", 1), ("train", 1)]
+
+
+def test_attaching_keeps_one_row_per_click_and_refuses_clashes(spark, log, tmp_path):
+    store, clicks = FeatureStore(spark, str(tmp_path)), split_rows(log, "test").select("row_id")
+    store.write_splits(log.withColumn("bid", F.lit(1)), ["bid"])
+    store.write_map(clicks.withColumn("click_id", F.explode(F.lit([7, 8]))), "click_id", "test")
+    assert_same_rows(store.attach(clicks, "test"), clicks.withColumn("bid", F.lit(1)))
+    assert store.attach(clicks, "test", ["click_id"]).count() == 2 * clicks.count()
+    with pytest.raises(ValueError, match="bid would occur twice"):
+        store.attach(clicks.withColumn("BID", F.lit(0)), "test")
+
+
+def test_an_exported_feature_has_one_line_per_click_in_row_order(spark, log, tmp_path):
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    store.write_splits(log, ["os"])
+    path = Path(store.export("os", "train", str(tmp_path)))
+    exported = pd.concat(map(pd.read_csv, sorted(path.glob("part-*"))))
+    assert (path.name, list(exported)) == ("train_os.csv", ["os"]) and exported.os.hasnans
+    assert_close(exported.os, frame(split_rows(log, "train"), "row_id").os)
+
+
 @pytest.mark.parametrize(
     ("keys", "target", "reducer"), [("id", "os", "mean"), ("ip", "so", "mean"), ("ip", "os", "avg")]
 )
@@ -63,9 +95,9 @@ def test_unknown_columns_and_reducers_write_nothing(train, tmp_path, keys, targe
 def test_a_restart_builds_only_missing_and_half_written_features(spark, log, tmp_path):
     features = [next_click("ip"), count_encode("ip"), count_encode("os")]
     store = FeatureStore(spark, str(tmp_path))
-    with stop_before_commit("test_ip_ce"), pytest.raises(Stop):
+    with stop_before_commit("ip_ce"), pytest.raises(Stop):
         fill_store(log, features, store, per_step=1)
-    assert store.features("test") == ["ip_nextClick"]
+    assert store.features() == ["ip_nextClick"]
     assert fill_store(log, features, store) == ["ip_ce", "os_ce"]
     assert fill_store(unreadable(log), features, store) == []
     assert store.read_splits("ip_ce").count() == log.count()
