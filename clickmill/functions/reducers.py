@@ -1,4 +1,6 @@
-"""Reducers turn many values into one. Like their pandas namesakes, they skip nulls.
+"""Reducers turn many values into one. They behave like their pandas namesakes.
+
+So all but 'size' skip nulls, and 'quantile' is the median.
 
 A built-in reducer is written once for both `groupBy` and windows: it wraps each aggregate that it
 uses in `scope`, which either leaves it alone or puts it over a window.
@@ -45,8 +47,24 @@ def _skew(value: Column, scope: Scope) -> Column:
     return F.when(n >= 3, F.when(is_skewed, skew).otherwise(0.0))
 
 
+def _kurtosis(value: Column, scope: Scope) -> Column:
+    """Bias-corrected excess kurtosis; Spark's own `kurtosis` is the population form."""
+    n = scope(F.count(value)).cast("double")
+    corrected = F.try_divide(((n + 1) * scope(F.kurtosis(value)) + 6) * (n - 1), (n - 2) * (n - 3))
+    return F.when(n >= 4, F.when(_varies(value, scope), corrected).otherwise(0.0))
+
+
+def _standard_error(value: Column, scope: Scope) -> Column:
+    return F.sqrt(F.try_divide(_variance(value, scope), scope(F.count(value))))
+
+
+def _median(value: Column, scope: Scope) -> Column:
+    return array_median(scope(F.collect_list(value)))
+
+
 REDUCERS: dict[str, Reducer] = {
     "count": _plain(F.count),
+    "size": lambda _, scope: scope(F.count("*")),
     "sum": _plain(F.sum),
     "prod": _plain(F.product),
     "min": _plain(F.min),
@@ -54,11 +72,14 @@ REDUCERS: dict[str, Reducer] = {
     "mean": _mean,
     "var": _variance,
     "std": lambda value, scope: F.sqrt(_variance(value, scope)),
+    "sem": _standard_error,
     "skew": _skew,
-    # These two hold their values in memory. Operators use them on bounded windows only, and
+    "kurt": _kurtosis,
+    # These hold their values in memory. Operators use them on bounded windows only, and
     # have distributed forms for whole groups.
     "nunique": lambda value, scope: F.size(scope(F.collect_set(value))).cast("long"),
-    "median": lambda value, scope: array_median(scope(F.collect_list(value))),
+    "median": _median,
+    "quantile": _median,
 }
 
 # Reducers made of sums and counts alone, which a difference of two running totals can serve.

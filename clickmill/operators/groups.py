@@ -19,6 +19,9 @@ from clickmill.sources.scratch import materialize
 
 _ENDS = {"first": F.min_by, "last": F.max_by}
 
+# How the results of a reducer on the parts of a group give its result on the whole.
+_MERGERS = {"count": F.sum, "size": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+
 GROUP_REDUCERS = (*REDUCERS, *_ENDS, "cumcount")
 
 
@@ -51,6 +54,16 @@ class GroupStat(GroupFeature):
             return F.count_distinct(self.value)
         return self._reduce(self.value, lambda aggregate: aggregate)
 
+    def summary(self) -> Column | None:
+        if self.reducer == "mean":
+            return F.struct(F.sum(self.value).alias("sum"), F.count(self.value).alias("count"))
+        return self.aggregate() if self.reducer in _MERGERS else None
+
+    def merge(self, summary: Column, slices: WindowSpec) -> Column:
+        if self.reducer == "mean":
+            return F.try_divide(*[F.sum(summary[part]).over(slices) for part in ("sum", "count")])
+        return _MERGERS[self.reducer](summary).over(slices)
+
     def table(self, rows: DataFrame) -> DataFrame:
         if self.reducer == "median":
             return exact_medians(rows, self.keys, self.target, self.name)
@@ -104,7 +117,7 @@ def group_stat(
         keys=as_keys(keys),
         order=LOG_ORDER,
         target=target,
-        reducer=reducer,
+        reducer="median" if reducer == "quantile" else reducer,
         coarse=coarse,
     )
 

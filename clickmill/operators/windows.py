@@ -9,7 +9,7 @@ are dropped once the windows have read them. So there is no join back, however m
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -93,6 +93,14 @@ class GroupFeature(Feature):
         """The feature as an aggregate with bounded state, if it has such a form."""
         return None
 
+    def summary(self) -> Column | None:
+        """An aggregate of one slice, if `merge` can get the feature from those of all slices."""
+        return None
+
+    def merge(self, summary: Column, slices: WindowSpec) -> Column:
+        """The feature, given a window on all summaries of its group."""
+        raise NotImplementedError
+
     def table(self, rows: DataFrame) -> DataFrame:
         """The feature per grain, computed without gathering any group's rows in one task."""
         return rows.groupBy(*self.grain).agg(self.aggregate().alias(self.name))
@@ -115,11 +123,12 @@ def add_features(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
     looked_up = [f for f in features if isinstance(f, GroupFeature) and f.by_lookup]
     groups = _shuffle_groups([f for f in features if f not in looked_up])
+    n_rows = rows.count() if groups else None
 
     def prepare(members: Sequence[Feature]) -> Lookup | Slices:
         if members[0] in looked_up:
             return Lookup.computed(group_table(rows, members), members[0].grain)
-        return Slices.plan(rows, shared_keys(members), members[0].order)
+        return Slices.plan(rows, shared_keys(members), members[0].order, n_rows)
 
     prepared = concurrently(rows.sparkSession, prepare, [*groups, *_by_grain(looked_up).values()])
     lookups = prepared[len(groups) :]
@@ -140,15 +149,11 @@ def add_sliced(
     """
     result = rows.withColumn(IS_INPUT, F.lit(True))
     shared = list(slices.keys)
-    grains = _by_grain(features)
     if slices.any_hot:
         hot = (rows if source is None else source).where(slices.is_hot)
         hot = slices.assign(hot.select(*sorted(_inputs(features))))
-        if len(grains) > 1:
-            hot = materialize(hot, "hot-rows")
         result = slices.assign(result)
-        for grain, members in grains.items():
-            carries = _carry_rows(hot, grain, members, slices)
+        for carries in _all_carry_rows(hot, features, slices):
             result = result.unionByName(carries, allowMissingColumns=True)
         shared.append(SLICE)
     return _add_windows(slices.spread(result), features, shared).where(IS_INPUT).drop(IS_INPUT)
@@ -208,6 +213,81 @@ def _shuffle_groups(features: Sequence[Feature]) -> list[list[Feature]]:
     return sorted(groups.values(), key=len)
 
 
+def _all_carry_rows(hot: DataFrame, features: Sequence[Feature], slices: Slices) -> list[DataFrame]:
+    """The carry rows of all features. The source of the hot rows is scanned once."""
+    rolled_up = [f for f in features if _counts_distinct(f) or f.summary() is not None]
+    if len(rolled_up) < 2:
+        rolled_up = []
+    others = _by_grain([feature for feature in features if feature not in rolled_up])
+    if len(others) + bool(rolled_up) > 1:
+        hot = materialize(hot, "hot-rows")
+    carries = [_carry_rows(hot, grain, members, slices) for grain, members in others.items()]
+    return [*carries, _rolled_up_carry_rows(hot, rolled_up)] if rolled_up else carries
+
+
+def _counts_distinct(feature: Feature) -> bool:
+    return isinstance(feature, GroupFeature) and feature.ignores_repeats
+
+
+def _rolled_up_carry_rows(hot: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Carry rows for any number of grains from one aggregation by grouping sets.
+
+    A distinct count also groups by its target. Each value then votes once, from its first slice.
+    """
+    counted = [feature for feature in features if _counts_distinct(feature)]
+    merged = [feature for feature in features if feature not in counted]
+    grains = {frozenset(feature.grain) for feature in features}
+    sets = grains | {frozenset([*feature.grain, feature.target]) for feature in counted}
+    keys = sorted(frozenset().union(*sets))
+
+    def set_id(names: Collection[str]) -> int:
+        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in names)
+
+    def at_grain(feature: Feature, value: Column) -> Column:
+        return F.when(F.col("_set") == set_id(feature.grain), value)
+
+    def carry(feature: Feature) -> Column:
+        if isinstance(feature, OrderedFeature):
+            return at_grain(feature, feature.carry(F.col(feature.name), window))
+        return at_grain(feature, feature.merge(F.col(feature.name), whole(window)))
+
+    window = across_slices(["_set", *keys])
+    carries = (
+        hot.groupingSets(sorted([SLICE, *sorted(names)] for names in sets), SLICE, *keys)
+        .agg(F.grouping_id().alias("_set"), *[f.summary().alias(f.name) for f in merged])
+        .withColumns({feature.name: carry(feature) for feature in merged})
+    )
+    if not counted:
+        return carries.drop("_set")
+
+    def address(own_set: Column, slice_no: Column, vote: int, names: Collection[str]) -> Column:
+        values = [F.when(F.lit(key in names), F.col(key)).alias(key) for key in keys]
+        marks = own_set.alias("_set"), slice_no.alias(SLICE), F.lit(vote).alias("_vote")
+        return F.struct(*marks, *values)
+
+    stays = F.col("_set").isin(*map(set_id, grains))
+    addresses = [F.when(stays, address(F.col("_set"), F.col(SLICE), -1, keys))]
+    for number, feature in enumerate(counted):
+        is_value = F.col("_set") == set_id([*feature.grain, feature.target])
+        ballot = address(F.lit(set_id(feature.grain)), F.lit(None), number, feature.grain)
+        is_vote = is_value & F.col("_is_first") & F.col(feature.target).isNotNull()
+        addresses.append(F.when(is_vote, ballot))
+    return (
+        carries.withColumn("_is_first", F.row_number().over(window) == 1)
+        .withColumn("_addresses", F.array(*addresses))
+        .select(*[feature.name for feature in merged], F.inline("_addresses"))
+        .where(F.col("_set").isNotNull())
+        .groupBy("_set", SLICE, *keys)
+        .agg(
+            *[F.max(feature.name).alias(feature.name) for feature in merged],
+            *[F.count_if(F.col("_vote") == n).alias(f.name) for n, f in enumerate(counted)],
+        )
+        .withColumns({f.name: at_grain(f, F.sum(f.name).over(whole(window))) for f in counted})
+        .where(F.col(SLICE).isNotNull())
+        .drop("_set")
+    )
+
+
 def _carry_rows(
     hot: DataFrame, grain: Sequence[str], features: Sequence[Feature], slices: Slices
 ) -> DataFrame:

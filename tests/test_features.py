@@ -76,7 +76,8 @@ def test_group_reducers_equal_pandas(odd_log, odd_frame, coarse):
     groups = odd_frame.groupby(["ip", "device"], dropna=False)
     for reducer, feature in features.items():
         options = {"min_count": 1} if reducer in ("sum", "prod") else {}
-        expected = groups[targets.get(reducer, "channel")].transform(reducer, **options)
+        in_pandas = pd.Series.kurt if reducer == "kurt" else reducer
+        expected = groups[targets.get(reducer, "channel")].transform(in_pandas, **options)
         assert_close(result[feature.name], expected)
 
 
@@ -90,16 +91,29 @@ def test_rolling_reducers_equal_pandas(odd_log, odd_frame, size, min_periods):
         "nunique": lambda values: len(set(values)),
         "prod": np.prod,
         "skew": _skew,
-        "std": lambda values: values.std(ddof=1) if len(values) > 1 else np.nan,
+        "kurt": _kurtosis,
+        "quantile": np.median,
+        "std": _deviation,
+        "sem": lambda values: _deviation(values) / np.sqrt(len(values)),
     }
     for stat in stats:
         if reduce := by_hand.get(stat.reducer):
             expected = windows.apply(lambda x, f: f(x[~np.isnan(x)]), raw=True, args=(reduce,))
+        elif stat.reducer == "size":
+            expected = windows.apply(len, raw=True)
         else:
             expected = windows.agg(stat.reducer)
         assert_close(result[stat.name("ip")], expected.droplevel(0).sort_index(), 1e-6)
 
 
+def _deviation(values: np.ndarray) -> float:
+    return values.std(ddof=1) if len(values) > 1 else np.nan
+
+
+def _kurtosis(values: np.ndarray) -> float:
+    return pd.Series(values).kurt()
+
+
 def _skew(values: np.ndarray) -> float:
     n, centred = len(values), values - values.mean()
     if n < 3 or not centred.any():

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from clickmill.operators.windows import add_features
 from clickmill.plans.ingest import read_log
-from clickmill.plans.matrix import model_matrix
+from clickmill.plans.matrix import MODEL_FEATURES, model_matrix
 from clickmill.queries import blends, encodings, gaps, groups, logs, matching, metrics, samples
+from clickmill.sources.scratch import materialize
 from tests.compare import physical_plan
 
 
@@ -21,6 +23,14 @@ def test_hot_rows_are_summarised_by_hashing(odd_log):
     assert "SortAggregate" not in physical_plan(model_matrix(odd_log))
 
 
+def test_hot_keys_add_one_scan_per_shuffle_group_and_few_exchanges(odd_log):
+    """Both shuffle groups have hot keys here. The coarse count is left out, as it is a lookup."""
+    windowed = [feature for feature in MODEL_FEATURES if feature.name != "app_channel_ce"]
+    plan = physical_plan(add_features(materialize(odd_log, "log"), windowed))
+    assert plan.count("FileScan") == 3
+    assert plan.count("Exchange") <= 8
+
+
 def test_bounds_reach_the_scan(spark, odd_dir):
     pushed = physical_plan(logs.range_filter(spark, odd_dir)).split("PushedFilters")[1]
     assert "LessThanOrEqual(ip,126413)" in pushed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.lookup import Lookup, attach, join_on, salted_join
 from clickmill.operators.ordering import add_mean_rank, add_position
-from clickmill.operators.slices import SLICE, Slices, task_count
+from clickmill.operators.slices import SLICE, TASK_ROWS_SETTING, Slices, task_count
 from clickmill.schema import CLICK_KEY, LOG_ORDER, TIME_ORDER
 from tests.compare import assert_close, assert_same_rows, frame, physical_plan
 
@@ -26,9 +26,18 @@ def test_even_keys_are_not_cut(strained):
     assert not Slices.plan(rows, ["key"], ["id"]).any_hot
 
 
-def test_tasks_grow_with_the_rows_up_to_a_bound(spark):
-    counts = [task_count(spark, n_rows) for n_rows in (10, 10**9, 10**12, 10**14)]
-    assert counts[0] < counts[1] < counts[2] == counts[3]
+def test_tasks_grow_with_the_rows_and_never_exceed_the_row_budget(spark):
+    sizes = (10, 10**9, 10**12, 10**14)
+    counts = [task_count(spark, n_rows) for n_rows in sizes]
+    assert counts == sorted(set(counts))
+    assert all(n_rows / n_tasks <= 20_000_000 for n_rows, n_tasks in zip(sizes, counts))
+
+
+def test_every_key_above_the_row_budget_is_cut(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "40")
+    rows = session.range(5000).select((F.col("id") % 100).alias("key"), "id")
+    assert len(Slices.plan(rows, ["key"], ["id"]).cuts) == 100
 
 
 def test_salted_join_equals_a_plain_join_and_evens_out_tasks(odd_log):
