@@ -116,7 +116,7 @@ def stream_scores_to_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving score requests, each id answered once from the scored supplement."""
     scored = (read_input(spark, data_dir, t) for t in ("supplement_log", "supplement_scores"))
     job = RequestAnswers(spark, scratch_folder(spark, "stream"), first_scores(*scored))
-    return job.backfill(read_input(spark, data_dir, "score_requests"), order="click_id")
+    return job.backfill(read_input(spark, data_dir, "score_requests"))
 
 
 STREAM_SCORES_TO_IDS_SQL = REQUEST_ANSWERS_SQL

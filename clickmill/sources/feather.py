@@ -2,7 +2,8 @@
 
 Spark has neither a Feather source nor unsigned types, so tasks open the files with pyarrow and
 widen the columns to a declared schema. Work is divided by record batch, so even a single huge
-file is read in parallel.
+file is read in parallel. Version 1 files have no batches: on a mounted file system they are mapped
+into memory and divided by rows, and anywhere else each is read by one task.
 """
 
 import math
@@ -12,6 +13,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import feather
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,9 @@ _MAX_ROWS_PER_FILE = 2**22
 _BYTES_PER_TASK = 64 * 2**20
 _ROW_BITS = 31
 
+_VERSION_ONE_MAGIC = b"FEA1"
+_VERSION_ONE_BATCH_ROWS = 2**16
+
 
 def read_feather(
     spark: SparkSession, path: str, schema: StructType, number_rows: bool = False
@@ -53,7 +58,8 @@ def read_feather(
         catalog = add_features(catalog, [earlier])
 
     n_tasks = max(math.ceil(n_bytes / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    step = F.ceil(F.col("n_batches") * (n_bytes / n_tasks) / F.col("length"))
+    share = F.when(F.col("is_divisible"), n_bytes / n_tasks / F.col("length")).otherwise(1)
+    step = F.ceil(F.col("n_batches") * share)
     ranges = (
         catalog.where(F.col("n_batches") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1, step)))
@@ -125,19 +131,44 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa
             yield number, piece
 
 
+class _VersionOneReader:
+    """Serves a version 1 file, which is one uncompressed table, as record batches."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._table = feather.read_table(source)
+        self.schema = self._table.schema
+        self.num_record_batches = math.ceil(len(self._table) / _VERSION_ONE_BATCH_ROWS)
+
+    def get_batch(self, number: int) -> pa.RecordBatch:
+        rows = self._table.slice(number * _VERSION_ONE_BATCH_ROWS, _VERSION_ONE_BATCH_ROWS)
+        return rows.combine_chunks().to_batches()[0]
+
+
 @contextmanager
-def _open(uri: str, columns: list[str] | None = None) -> Iterator[pa.ipc.RecordBatchFileReader]:
+def _open(
+    uri: str, columns: list[str] | None = None
+) -> Iterator[pa.ipc.RecordBatchFileReader | _VersionOneReader]:
     """A reader that decodes only the given columns."""
     file_system, path = FileSystem.from_uri(uri)
-    with file_system.open_input_file(path) as source:
-        names = pa.ipc.open_file(source).schema.names
-        wanted = [names.index(name) for name in columns or names]
-        yield pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=wanted))
+    open_file = pa.memory_map if _is_mapped(uri) else file_system.open_input_file
+    with open_file(path) as source:
+        if source.read(len(_VERSION_ONE_MAGIC)) == _VERSION_ONE_MAGIC:
+            yield _VersionOneReader(source)
+        else:
+            names = pa.ipc.open_file(source).schema.names
+            wanted = [names.index(name) for name in columns or names]
+            yield pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=wanted))
+
+
+def _is_mapped(uri: str) -> bool:
+    return uri.startswith("file:")
 
 
 def _catalog(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
-    """One row per file, from its footer: `path`, `length`, `n_batches` and any `fault`."""
-    schema = StructType.fromDDL("path string, length long, n_batches long, fault string")
+    """One row per file with what its footer says, or its `fault`."""
+    schema = StructType.fromDDL(
+        "path string, length long, n_batches long, is_divisible boolean, fault string"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def describe(entry: dict) -> dict:
@@ -146,7 +177,8 @@ def _catalog(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
                 require_columns(reader.schema.names, required, entry["path"])
             except ValueError as error:
                 return {**entry, "fault": str(error)}
-            return {**entry, "n_batches": reader.num_record_batches}
+            is_divisible = _is_mapped(entry["path"]) or not isinstance(reader, _VersionOneReader)
+            return {**entry, "n_batches": reader.num_record_batches, "is_divisible": is_divisible}
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,7 @@ alike. Nothing is ever deleted; `superseded` lists what a retention policy may r
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,11 @@ _LOGGER = logging.getLogger(__name__)
 
 BATCH = "batch_id"
 
+# The number of buckets of a new keyed table; by default the number of shuffle partitions.
+BUCKETS_SETTING = "spark.clickmill.keyBuckets"
+
+_BUCKET = "key_bucket"
+_MANIFEST = "_manifest.json"
 _MARKER = ".done"
 _SCHEMA = "_schema.json"
 
@@ -138,8 +143,9 @@ class AppendTable:
 class UpsertTable:
     """A keyed table that numbered batches insert into and update. A repeated batch is ignored.
 
-    A batch writes only the rows it changes, and readers keep each key's latest version. Every
-    `compact_every` batches the versions are merged, so reading does not slow down with age.
+    Keys are hashed into buckets. A batch writes only the rows it changes, with a manifest of the
+    batches that make up each bucket, and readers keep each key's latest version. A bucket that has
+    gathered `compact_every` batches is merged by the next write; the others are left alone.
     """
 
     def __init__(
@@ -147,7 +153,6 @@ class UpsertTable:
     ):
         self._spark = spark
         self._changes = Commits(spark, f"{folder}/changes")
-        self._merged = Commits(spark, f"{folder}/merged")
         self._keys = tuple(keys)
         self._compact_every = compact_every
 
@@ -157,21 +162,37 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key, once. The signature suits `foreachBatch`."""
-        if batch_id in self._changes.finished():
+        finished = self._changes.finished()
+        if batch_id in finished:
             _drain(rows)
             return
+        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if finished:
+            state = self._state(finished, batch_id)
+            due = {n for n, own in enumerate(state.buckets) if len(own) >= self._compact_every}
+            rows = rows.unionByName(self.latest(state.read(due))) if due else rows
+            buckets = [[] if n in due else own for n, own in enumerate(state.buckets)]
+        else:
+            buckets = [[] for _ in range(_bucket_count(rows.sparkSession))]
+        placed = rows.withColumn(_BUCKET, self._bucket(len(buckets)))
         with self._changes.commit(batch_id) as path:
-            write_table(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), path)
-        if len(self._live_folders(batch_id)) > self._compact_every:
-            with self._merged.commit(batch_id) as path:
-                write_table(self.latest(self.versions(batch_id)), path)
-
-    def versions(self, as_of: int | None = None) -> DataFrame:
-        """Unmerged row versions, with their `batch_id`, up to and including batch `as_of`."""
-        folders = self._live_folders(self.next_batch_id() if as_of is None else as_of)
-        if not folders:
-            raise FileNotFoundError(f"nothing is stored in {self._changes.folder}")
-        return read_table(self._spark, *folders)
+            placed.repartitionById(len(buckets), _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+            for number in _written_buckets(self._spark, path):
+                buckets[number].append(batch_id)
+            manifest = {"schema": rows.schema.jsonValue(), "buckets": buckets}
+            files.write_json(self._spark, f"{path}/{_MANIFEST}", manifest)
+
+    def versions(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Unmerged row versions, with their `batch_id`, up to and including batch `as_of`.
+
+        With `near`, only the buckets that hold its keys are opened.
+        """
+        state = self._state(self._changes.finished(), as_of)
+        if near is None:
+            return state.read(range(len(state.buckets)))
+        keys = near.select(*[F.col(key).cast(state.schema[key].dataType) for key in self._keys])
+        touched = keys.select(self._bucket(len(state.buckets))).distinct().collect()
+        return state.read(number for (number,) in touched)
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """Each key's newest row among `versions`, which may first be narrowed to some keys."""
@@ -184,17 +205,52 @@ class UpsertTable:
         return self.latest(self.versions()).drop(BATCH)
 
     def superseded(self) -> list[str]:
-        """Folders that neither new readers nor a replay of the last batch open."""
-        last = self.next_batch_id() - 1
-        needed = {*self._live_folders(last), *self._live_folders(last - 1)}
-        stored = [*self._changes.finished().values(), *self._merged.finished().values()]
-        return [folder for folder in stored if folder not in needed]
-
-    def _live_folders(self, as_of: int) -> list[str]:
-        merged = self._merged.finished()
-        base = max((number for number in merged if number <= as_of), default=-1)
-        later = [path for n, path in self._changes.finished().items() if base < n <= as_of]
-        return [merged[base], *later] if base >= 0 else later
+        """Bucket folders that neither new readers nor a replay of the last batch open."""
+        finished = self._changes.finished()
+        states = [self._state(finished, number) for number in list(finished)[-2:]]
+        needed = {path for state in states for path in state.paths(range(len(state.buckets)))}
+        stored = [
+            f"{folder}/{_BUCKET}={number}"
+            for folder in finished.values()
+            for number in _written_buckets(self._spark, folder)
+        ]
+        return [path for path in stored if path not in needed]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(n_buckets)).cast("int")
+
+    def _state(self, finished: dict[int, str], as_of: int | None) -> "_BucketState":
+        known = [number for number in finished if as_of is None or number <= as_of]
+        if not known:
+            raise FileNotFoundError(f"nothing is stored in {self._changes.folder}")
+        manifest = files.read_json(self._spark, f"{finished[known[-1]]}/{_MANIFEST}")
+        schema = StructType.fromJson(manifest["schema"])
+        return _BucketState(self._spark, schema, manifest["buckets"], finished)
+
+
+@dataclass(frozen=True)
+class _BucketState:
+    """The batches that make up each bucket at one moment, and the folders of all batches."""
+
+    spark: SparkSession
+    schema: StructType
+    buckets: list[list[int]]
+    folders: dict[int, str]
+
+    def paths(self, numbers: Iterable[int]) -> list[str]:
+        return [f"{self.folders[own]}/{_BUCKET}={n}" for n in numbers for own in self.buckets[n]]
+
+    def read(self, numbers: Iterable[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self.paths(numbers))
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
+    names = (name.partition("=") for name in files.list_names(spark, folder))
+    return [int(number) for column, _, number in names if column == _BUCKET]
 
 
 def _drain(rows: DataFrame) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickmill.operators.lookup import join_on
 from clickmill.operators.matching import answer_requests
 from clickmill.schema import CLICK_KEY
-from clickmill.sources.scratch import cached, materialize
-from clickmill.sources.tables import AppendTable
+from clickmill.sources.scratch import cached, scratch_folder
+from clickmill.sources.tables import AppendTable, UpsertTable
 from clickmill.streaming.job import StreamJob
 
 
@@ -34,6 +34,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Column) -> Dat
 class FirstClicks(StreamJob):
     """Passes on the first of each set of repeated clicks. Batches must ascend in `row_id`."""
 
+    order = "row_id"
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         firsts = first_arrivals(stream.drop("attributed_time"), CLICK_KEY, F.col("row_id"))
         return firsts.foreachBatch(AppendTable(self.spark, self.output).append)
@@ -47,7 +49,8 @@ class RequestAnswers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, answers: DataFrame):
         super().__init__(spark, folder)
-        self._answers = materialize(answers, "answers")
+        self._answers = UpsertTable(spark, scratch_folder(spark, "answers"), CLICK_KEY)
+        self._answers.upsert(answers, batch_id=0)
         self._table = AppendTable(spark, self.output)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -60,5 +63,5 @@ class RequestAnswers(StreamJob):
         with cached(batch) as requests:
             # A small batch can then be broadcast to filter the answers, instead of shuffling them.
             asked = requests.select(*CLICK_KEY).distinct()
-            relevant = join_on(self._answers, asked, CLICK_KEY, "left_semi")
+            relevant = join_on(self._answers.versions(near=requests), asked, CLICK_KEY, "left_semi")
             self._table.append(answer_requests(requests, relevant), batch_id)

@@ -23,17 +23,28 @@ _STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under `inbox`, with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+def read_arrivals(
+    spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None = 64 * 2**30
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under `inbox`, with a declared schema.
+
+    A backlog is taken oldest file first, in batches of about `max_batch_bytes` unless that is None.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(inbox)
 
 
 class StreamJob(ABC):
     """A job that keeps its output and its progress under one folder.
 
     A new job on the same folder resumes where the last one stopped, losing and doubling nothing.
+    `order` names the column in which its batches must ascend, if any.
     """
 
+    order: str | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -66,20 +77,23 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, partitions, availableNow=True).awaitTermination()
 
-    def backfill(self, rows: DataFrame, order: str = "row_id", deliveries: int = 3) -> DataFrame:
-        """Feed a stored table through a new job in ascending ranges of `order`; returns the result.
+    def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
+        """Feed a stored table through a new job in several deliveries; returns the result.
 
-        The ranges are delivered to `{folder}/inbox`, from which live arrivals can then continue.
-        The job stops after each delivery and resumes from its saved progress for the next.
+        A job with an `order` gets ascending ranges of it, and any other gets shuffled rows. They go
+        to `{folder}/inbox`, from which live arrivals can then continue. The job stops after each
+        delivery and resumes from its saved progress for the next.
         """
         inbox, partitions = f"{self.folder}/inbox", task_count(self.spark, rows.count())
-        shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = rows.approxQuantile(order, shares, relativeError=0.01)
-        passed = [(F.col(order) > cut).cast("int") for cut in cuts]
+        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+        if self.order:
+            shares = [number / deliveries for number in range(1, deliveries)]
+            cuts = rows.approxQuantile(self.order, shares, relativeError=0.01)
+            delivery = sum([(F.col(self.order) > cut).cast("int") for cut in cuts], F.lit(0))
         for number in range(deliveries):
-            delivery = rows.where(sum(passed, F.lit(0)) == number)
-            delivery.write.parquet(f"{inbox}/backfill-{number}")
-            self.catch_up(read_arrivals(self.spark, inbox, rows.schema), partitions)
+            rows.where(delivery == number).write.parquet(f"{inbox}/backfill-{number}")
+            whole_delivery = read_arrivals(self.spark, inbox, rows.schema, max_batch_bytes=None)
+            self.catch_up(whole_delivery, partitions)
         return self.result()
 
 

@@ -3,7 +3,7 @@
 Each batch must hold higher `row_id` values than those before it. Within a batch the ordinary
 operators do the work, so hot keys are sliced as in any batch job; a per-key state function would
 have to take all of a key's clicks in one task. Between batches, a stored table remembers each
-key's click count and last click.
+key's click count and last click; a batch opens only the buckets of its own keys.
 """
 
 from abc import abstractmethod
@@ -28,6 +28,8 @@ _MEMORY = ("n_clicks", "last_row_id", "last_t")
 class SequenceJob(StreamJob):
     """A job that needs to know where each key stood before the batch."""
 
+    order = "row_id"
+
     def __init__(self, spark: SparkSession, folder: str, keys: Keys):
         super().__init__(spark, folder)
         self.keys = as_keys(keys)
@@ -66,7 +68,7 @@ class SequenceJob(StreamJob):
         )
         if batch_id == 0:
             return current.withColumns({f"earlier_{n}": F.lit(None).cast("long") for n in _MEMORY})
-        versions = self._memory.versions(as_of=batch_id - 1)
+        versions = self._memory.versions(as_of=batch_id - 1, near=clicks)
         relevant = join_on(versions, current.select(*self.keys), self.keys, "left_semi")
         earlier = self._memory.latest(relevant).select(
             *self.keys, *[F.col(name).alias(f"earlier_{name}") for name in _MEMORY]

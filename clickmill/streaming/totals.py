@@ -19,6 +19,9 @@ from clickmill.functions.keys import Keys, as_keys, key_name
 from clickmill.sources.tables import UpsertTable
 from clickmill.streaming.job import StreamJob
 
+# The columns of a click that can take at most 65,536 values.
+_BOUNDED_COLUMNS = ("app", "device", "os", "channel", "hour", "day", "is_attributed")
+
 
 class KeyedTotals(StreamJob):
     """A streaming aggregation by `keys` whose changed rows are upserted."""
@@ -57,6 +60,8 @@ class DistinctCounts(KeyedTotals):
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Keys, targets: Sequence[str]):
+        if unbounded := sorted(set(targets) - set(_BOUNDED_COLUMNS)):
+            raise ValueError(f"{', '.join(unbounded)}: choose from {', '.join(_BOUNDED_COLUMNS)}")
         super().__init__(spark, folder, keys)
         self._targets = tuple(targets)
 

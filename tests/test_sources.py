@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from clickmill.plans.ingest import CsvClickTable, export_in_time_order
 from clickmill.schema import TIME_ORDER
-from clickmill.sources import csv
+from clickmill.session import concurrently
+from clickmill.sources import csv, files
 from clickmill.sources.feather import read_feather, write_feather
 from clickmill.sources.feature_files import attach_by_position, read_feature_files
-from clickmill.sources.scratch import scratch_folder
+from clickmill.sources.scratch import distil, materialize, scratch_folder, scratch_scope
 from clickmill.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from tests.compare import assert_close, assert_same_rows, frame
 from tests.odd_tables import CSV_FILES
@@ -57,6 +58,14 @@ def test_csv_rows_are_numbered_across_blocks_and_files(small_blocks, folder):
     assert list(lines.line[902:]) == [str(number) for number in range(900, 3000)]
 
 
+def test_csv_keeps_a_fraction_of_a_second_but_adds_none(spark, folder):
+    texts = ["2017-11-09 15:30:00", "2017-11-09 15:30:00.25", "2017-11-09 15:30:00.000001"]
+    times = spark.createDataFrame(zip(texts), "at string").selectExpr("cast(at AS timestamp_ntz)")
+    csv.write_csv(times.coalesce(1), str(folder / "times"))
+    assert next(folder.glob("times/part-*")).read_text().splitlines() == ["at", *texts]
+    assert_same_rows(csv.read_csv(spark, str(folder / "times"), times.schema), times)
+
+
 def test_score_files_are_exact_ordered_and_never_overwritten(spark, folder):
     path = str(folder / "run.csv")
     values = [5e-324, 0.1 + 0.2, None, 1 - 2**-53, 0.0]
@@ -117,6 +126,14 @@ def test_feather_rows_are_numbered_in_stored_order_by_several_tasks(spark, folde
         read_feather(spark, str(folder), StructType.fromDDL("ip long, extra string"))
 
 
+def test_feather_version_1_is_read_by_several_tasks(spark, folder):
+    ips = pa.array(range(150_000), pa.uint32())
+    feather.write_feather(pa.table({"ip": ips, "extra": ips}), folder / "old.ftr", version=1)
+    rows = read_feather(spark, str(folder), StructType.fromDDL("row_id long, ip long"), True)
+    result = frame(rows.withColumn("task", F.spark_partition_id()), "row_id")
+    assert list(result.ip) == ips.to_pylist() and result.task.nunique() > 1
+
+
 def test_exported_files_give_the_time_order_by_name(odd_log, odd_frame, tmp_path):
     export_in_time_order(odd_log, str(tmp_path / "export"))
     parts = [pq.read_table(path) for path in sorted((tmp_path / "export").glob("part-*"))]
@@ -153,8 +170,48 @@ def test_upserts_survive_compaction_and_ignore_replays(spark, tmp_path):
     table.upsert(spark.createDataFrame([(9, 9)], "key int, value int"), 4)
     assert dict(table.read().collect()) == expected
     opened = table.read().inputFiles() + table.versions(as_of=3).inputFiles()
-    assert [int(Path(old).name.split("-")[1]) for old in table.superseded()] == [0, 1, 2, 4]
-    assert not any(old in path for old in table.superseded() for path in opened)
+    stored = {str(path.parent) for path in tmp_path.glob("**/*.parquet")}
+    unopened = {folder for folder in stored if not any(f"{folder}/" in path for path in opened)}
+    assert unopened and set(table.superseded()) == unopened
+
+
+def test_small_batches_read_and_compact_only_their_buckets(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
+    for batch_id, n_keys in enumerate([500, 1, 1, 1, 0]):
+        table.upsert(spark.range(n_keys), batch_id)
+    written = [len([*folder.glob("key_bucket=*")]) for folder in sorted(tmp_path.glob("*/*/"))]
+    assert written == [8, 1, 1, 1, 1]
+    near = table.versions(near=spark.range(1).select(F.col("id").cast("int")))
+    assert len(near.inputFiles()) == 1 and near.where("id = 0").collect() == [(0, 3)]
+    assert table.versions(near=spark.range(0)).isEmpty()
+    assert table.read().count() == 500
+
+
+def test_scratch_tables_are_freed_with_their_scope(spark):
+    def exists(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    def make(_=None):
+        made.append(materialize(spark.range(3), "step"))
+        return made[-1]
+
+    made = []
+    with scratch_scope(spark):
+        kept = distil(spark, "result", lambda: concurrently(spark, make, [1, 2])[0])
+        assert kept.count() == 3 and not any(map(exists, made))
+    assert not exists(kept)
+
+
+def test_only_temporary_folders_of_this_run_can_be_removed(spark, tmp_path):
+    files.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.is_dir()
+
+
+def test_a_local_session_without_a_checkpoint_folder_uses_its_warehouse(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert scratch_folder(session, "test").startswith(f"{tmp_path}/")
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):

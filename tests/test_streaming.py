@@ -1,15 +1,21 @@
 """Streams that fail in the middle of a batch lose and double nothing."""
 
+from unittest.mock import patch
+
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clickmill.models.scoring import SuppliedNetwork
 from clickmill.operators.gaps import add_next_click
 from clickmill.operators.log import combine_logs
 from clickmill.operators.matching import first_scores
 from clickmill.queries import streams
 from clickmill.queries.common import lower_case
 from clickmill.sources.dataset import read_input
+from clickmill.sources.tables import UpsertTable
+from clickmill.streaming.appends import DatedClickTable, LiveScores
 from clickmill.streaming.firsts import FirstClicks, RequestAnswers
 from clickmill.streaming.job import read_arrivals
 from clickmill.streaming.sequences import LiveNextClick, LivePrevClick
@@ -65,6 +71,57 @@ def test_a_failed_batch_is_replayed_once(spark, odd_dir, tmp_path, halves, deliv
     assert_same_rows(lower_case(new_job().result()), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize("table", ["train_log", "supplement_log"])
+def test_file_sinks_hide_the_files_of_a_batch_that_stopped_halfway(
+    spark, odd_dir, tmp_path, deliver, table
+):
+    clicks, folder = read_input(spark, odd_dir, table), f"{tmp_path}/job"
+    if table == "train_log":
+        job, sql = DatedClickTable(spark, folder), streams.STREAM_LOG_APPEND_SQL
+    else:
+        network = SuppliedNetwork.from_table(read_input(spark, odd_dir, "net_weights"))
+        job, sql = LiveScores(spark, folder, network.transform), streams.STREAM_PREDICT_SQL
+    early, late = clicks.where("row_id % 2 = 0"), clicks.where("row_id % 2 != 0")
+    job.catch_up(deliver(early))
+    stream, last = deliver(late.repartition(6)), late.agg(F.max("row_id")).first()[0]
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(stream.where(F.assert_true(F.col("row_id") != last).isNull()))
+    assert job.result().count() == early.count()
+    job.catch_up(stream)
+    assert_same_rows(job.result(), run_sql(sql, odd_dir))
+
+
+def test_appended_clicks_lie_in_the_folder_of_their_date(spark, odd_dir, tmp_path):
+    clicks = read_input(spark, odd_dir, "train_log")
+    DatedClickTable(spark, str(tmp_path)).backfill(clicks, deliveries=2)
+    stored = {path: pd.read_parquet(path) for path in tmp_path.glob("output/*/*.parquet")}
+    assert sum(map(len, stored.values())) == clicks.count()
+    for path, rows in stored.items():
+        assert {f"click_date={day}" for day in rows.click_time.dt.date} == {path.parent.name}
+    first, second = (pd.read_parquet(tmp_path / f"inbox/backfill-{n}").row_id for n in (0, 1))
+    assert second.min() < first.median() < second.max()
+
+
+def test_a_small_batch_opens_only_the_bucket_of_its_key(spark, tmp_path, halves, deliver):
+    job = LivePrevClick(spark, f"{tmp_path}/job", "ip", "app")
+    job.catch_up(deliver(halves[0]))
+    versions, opened = UpsertTable.versions, []
+
+    def noting_files(*arguments, **options):
+        rows = versions(*arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    with patch.object(UpsertTable, "versions", noting_files):
+        job.catch_up(deliver(halves[1].orderBy("row_id").limit(1)))
+    assert len(opened) == 1 < len([*tmp_path.glob("job/last_clicks/**/*.parquet")]) - 1
+
+
+def test_distinct_counts_refuse_a_target_without_bounded_range(spark, tmp_path):
+    with pytest.raises(ValueError, match="ip: choose from"):
+        DistinctCounts(spark, str(tmp_path), "app", ["os", "ip"])
+
+
 def test_next_clicks_are_whole_after_each_batch_and_refuse_disorder(
     spark, tmp_path, halves, deliver
 ):
