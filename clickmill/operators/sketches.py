@@ -19,10 +19,13 @@ from clickmill.schema import LABEL
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KiB per key.
 _HLL_PRECISION = 14
 
-# A distribution is summarised by this many evenly spaced quantiles, each off by at most one part
-# in _QUANTILE_ACCURACY. A share read from them is then off by at most 0.00035.
+# A distribution is summarised by this many evenly spaced quantiles. They are merged from the finer
+# grids of several groups of partitions, whose points are off by at most one part in
+# _QUANTILE_ACCURACY. A share read from them is then off by at most 0.0004.
 _GRID_SIZE = 2000
+_PART_GRID_SIZE = 10_000
 _QUANTILE_ACCURACY = 10_000
+_PARTS = 128
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,8 @@ def estimate_gap_medians(log: DataFrame, keys: Keys, by: Keys) -> DataFrame:
 def estimate_rank_blend(inputs: Sequence[DataFrame]) -> DataFrame:
     """`blending.rank_blend` with ranks read from each input's quantiles, so nothing is sorted."""
     stacked = stack_inputs(inputs)
-    summary = stacked.groupBy(INPUT_NO).agg(
-        _quantile_grid(F.col(LABEL)), F.count(LABEL) / F.count("*")
+    summary = _quantile_grids(stacked, [INPUT_NO], LABEL).select(
+        INPUT_NO, "grid", F.col("n_values") / F.col("n_rows")
     )
     grids, scored_shares = [None] * len(inputs), [0.0] * len(inputs)
     for number, grid, share in summary.collect():
@@ -103,12 +106,16 @@ def estimate_rank_blend(inputs: Sequence[DataFrame]) -> DataFrame:
 
 def estimate_auc(scored: DataFrame, keys: Keys) -> DataFrame:
     """Per key, the class sizes and an `auc` within 0.001, from the quantiles of each class."""
-    positive, negative = (F.when(F.col(LABEL) == label, F.col("score")) for label in (1, 0))
-    summary = scored.groupBy(*as_keys(keys)).agg(
-        F.count(positive).alias("n_positive"),
-        F.count(negative).alias("n_negative"),
-        _quantile_grid(positive).alias("_positives"),
-        _quantile_grid(negative).alias("_negatives"),
+
+    def of_class(label: int, name: str) -> Column:
+        return F.first(F.when(F.col(LABEL) == label, F.col(name)), ignorenulls=True)
+
+    grids = _quantile_grids(scored, [*as_keys(keys), LABEL], "score")
+    summary = grids.groupBy(*as_keys(keys)).agg(
+        F.coalesce(of_class(1, "n_values"), F.lit(0)).alias("n_positive"),
+        F.coalesce(of_class(0, "n_values"), F.lit(0)).alias("n_negative"),
+        of_class(1, "grid").alias("_positives"),
+        of_class(0, "grid").alias("_negatives"),
     )
     wins = F.aggregate(
         "_positives",
@@ -119,10 +126,25 @@ def estimate_auc(scored: DataFrame, keys: Keys) -> DataFrame:
     return summary.withColumn("auc", auc).drop("_positives", "_negatives")
 
 
-def _quantile_grid(value: Column) -> Column:
-    midpoints = [(index + 0.5) / _GRID_SIZE for index in range(_GRID_SIZE)]
-    percentages = F.expr(f"array({', '.join(f'{point}D' for point in midpoints)})")
-    return F.percentile_approx(value, percentages, _QUANTILE_ACCURACY)
+def _quantile_grids(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key: `n_rows`, `n_values` that are not null, and their `grid` of quantiles.
+
+    The summaries are merged in two levels, so no task has to merge those of all partitions.
+    """
+
+    def midpoints(size: int) -> Column:
+        return constant_array(json.dumps([(at + 0.5) / size for at in range(size)]), DoubleType())
+
+    grid = F.percentile_approx(value, midpoints(_PART_GRID_SIZE), _QUANTILE_ACCURACY)
+    parts = rows.groupBy(*keys, (F.spark_partition_id() % _PARTS).alias("_part")).agg(
+        F.count("*").alias("n_rows"), F.count(value).alias("n_values"), grid.alias("grid")
+    )
+    points = parts.select(*keys, "n_rows", "n_values", F.posexplode_outer("grid"))
+    is_first = F.coalesce("pos", F.lit(0)) == 0
+    return points.groupBy(*keys).agg(
+        *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("n_rows", "n_values")],
+        F.percentile("col", midpoints(_GRID_SIZE), F.col("n_values")).alias("grid"),
+    )
 
 
 def _share_below(grid: Column, value: Column) -> Column:

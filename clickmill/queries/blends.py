@@ -1,11 +1,13 @@
 """Normalising, checking and blending the score files of earlier runs."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import blending
 from clickmill.operators.sketches import estimate_rank_blend
 from clickmill.plans.scores import blend_score_files
-from clickmill.session import concurrently
+from clickmill.sources import files
 from clickmill.sources.csv import write_csv
 from clickmill.sources.dataset import read_input
 from clickmill.sources.scratch import scratch_folder
@@ -20,9 +22,14 @@ def _runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _export_runs(spark: SparkSession, data_dir: str, folder: str) -> list[str]:
-    runs = {f"{folder}/run_{number}.csv": run for number, run in enumerate(_runs(spark, data_dir))}
-    concurrently(spark, lambda path: write_csv(runs[path], path), runs)
-    return list(runs)
+    """Write all runs as CSV in one pass; the paths are in the order of the runs' file names."""
+    scores, runs = read_input(spark, data_dir, "run_scores"), f"{folder}/runs"
+    write_csv(scores, runs, partition_by=["file_name"])
+    names = [name for name in files.list_names(spark, runs) if name.startswith("file_name=")]
+    if not names:
+        names = ["empty.csv"]
+        write_csv(scores.drop("file_name"), f"{runs}/empty.csv")
+    return [f"{runs}/{name}" for name in sorted(names, key=unquote)]
 
 
 def _ranked_sql(scores: str) -> str:

@@ -1,11 +1,13 @@
 """Blending, metrics and id matching on hand-worked examples."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickmill.operators import matching
-from clickmill.operators.blending import rank_blend
+from clickmill.operators.blending import INPUT_NO, mean_rank_share, rank_blend
 from clickmill.operators.metrics import classification_metrics
 from clickmill.plans.scores import blend_score_files
 from clickmill.schema import CLICK_KEY, LABEL, SCORE_FILE
@@ -25,6 +27,22 @@ def test_a_blend_averages_ranks_whatever_the_calibration(runs):
     assert_same_rows(rank_blend([runs[0].withColumn(LABEL, F.pow(LABEL, 5)), runs[1]]), blend)
 
 
+def test_equal_fractions_tie_however_large_the_inputs(spark):
+    """The common denominator has over 50 digits. Ids 1 and 2 swap a third for a sixth."""
+    sizes = [6 * (10**13 + odd) for odd in (37, 51, 99, 129)]
+    divisors = {1: (3, 6, 2, 1), 2: (6, 3, 1, 2), 3: (1, 1, 1, 1), 4: (6, 6, 6, 6)}
+    ranks = [
+        (click_id, number, float(size // divisor))
+        for click_id, own in divisors.items()
+        for number, (size, divisor) in enumerate(zip(sizes, own))
+    ]
+    rows = spark.createDataFrame(ranks, f"click_id long, {INPUT_NO} int, rank double")
+    shares = dict(rows.groupBy("click_id").agg(mean_rank_share(F.col("rank"), sizes)).collect())
+    exact = {key: sum(Fraction(1, 4 * divisor) for divisor in own) for key, own in divisors.items()}
+    assert shares[1] == shares[2] and shares[3] == 1
+    assert shares == pytest.approx(exact, rel=1e-15, abs=0)
+
+
 def test_a_file_listed_twice_counts_twice(spark, runs, tmp_path):
     paths = [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"]
     for scores, path in zip(runs, paths):
@@ -59,3 +77,14 @@ def test_requests_meet_repeated_clicks(spark):
     assert sorted(ids.collect()) == [(0, 100), (0, 101), (1, -1), (1, -1), (2, -1)]
     pairs = matching.request_ids_one_to_one(log, requests)
     assert sorted(pairs.collect()) == [(0, 100), (1, 101), (2, -1)]
+
+
+def test_the_rows_of_one_hot_click_are_made_evenly_by_all_tasks(strained):
+    click = {name: F.lit(1) for name in CLICK_KEY}
+    log = strained.range(5000).toDF("row_id").withColumns(click)
+    requests = strained.range(4000).toDF("click_id").withColumns(click)
+    ids = matching.request_ids(log, requests)
+    made = frame(ids.groupBy(F.spark_partition_id(), F.expr("click_id = -1 AS is_filler")).count())
+    fillers = made["count"][made.is_filler]
+    assert (made["count"].sum(), fillers.sum()) == (5000 * 4000, 4999 * 4000)
+    assert len(fillers) >= 8 and fillers.max() < 2 * fillers.mean()
