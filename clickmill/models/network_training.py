@@ -9,7 +9,7 @@ repeats exactly the same steps.
 import io
 import logging
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -87,7 +87,11 @@ class _Adam:
 
 
 class NetworkTrainer:
-    """Trains `network` on the columns `inputs` and keeps its best weights in `folder`."""
+    """Trains `network` on the columns `inputs` and keeps its best weights in `folder`.
+
+    On the executors, `preprocess` turns each batch of those columns into the network's input, in
+    training, validation and scoring alike.
+    """
 
     def __init__(
         self,
@@ -96,7 +100,9 @@ class NetworkTrainer:
         inputs: Sequence[str],
         folder: str,
         settings: NetworkSettings = NetworkSettings(),
+        preprocess: Callable[[pd.DataFrame], np.ndarray] = pd.DataFrame.to_numpy,
     ):
+        self._preprocess = preprocess
         self._spark = spark
         self._network = network
         self._inputs = list(inputs)
@@ -157,9 +163,10 @@ class NetworkTrainer:
     def _train_epoch(self, state: _Adam, sample: DataFrame, rate: float) -> tuple:
         """The averaged state after one epoch, with the mean loss and accuracy of its batches."""
         network, inputs, settings = self._network, self._inputs, self._settings
+        preprocess = self._preprocess
 
         def work(rows: pd.DataFrame) -> pd.DataFrame:
-            return _train_share(network, state, rows, inputs, rate, settings)
+            return _train_share(network, state, rows, inputs, preprocess, rate, settings)
 
         outcomes = (
             sample.withColumn("worker", F.col("draw") % settings.workers)
@@ -183,7 +190,7 @@ class NetworkTrainer:
 
     def _score(self, rows: DataFrame, weights: Weights) -> DataFrame:
         model = partial(self._network.predict, weights)
-        return add_scores(rows, self._inputs, model, pd.DataFrame.to_numpy)
+        return add_scores(rows, self._inputs, model, self._preprocess)
 
     def _save(self, weights: Weights) -> None:
         content = io.BytesIO()
@@ -197,6 +204,7 @@ def _train_share(
     state: _Adam,
     rows: pd.DataFrame,
     inputs: list[str],
+    preprocess: Callable[[pd.DataFrame], np.ndarray],
     rate: float,
     settings: NetworkSettings,
 ) -> pd.DataFrame:
@@ -204,12 +212,13 @@ def _train_share(
     rows = rows.sort_values([LABEL, "draw"])
     random = np.random.default_rng([settings.seed, rows.epoch.iloc[0], rows.worker.iloc[0]])
     rows = rows.iloc[random.permutation(len(rows))]
-    features, labels = rows[inputs].to_numpy(), rows[LABEL].to_numpy()
+    columns, labels = rows[inputs], rows[LABEL].to_numpy()
     scores = np.empty(len(rows))
     for start in range(0, len(rows), settings.batch_size):
         batch = slice(start, start + settings.batch_size)
-        scores[batch] = network.predict(state.weights, features[batch])
-        state = state.step(network.gradients(state.weights, features[batch], labels[batch]), rate)
+        features = preprocess(columns.iloc[batch])
+        scores[batch] = network.predict(state.weights, features)
+        state = state.step(network.gradients(state.weights, features, labels[batch]), rate)
     of_label = np.where(labels == 1, scores, 1 - scores).clip(SCORE_CLIP, 1 - SCORE_CLIP)
     outcome = {
         "state": pickle.dumps(vars(state)),

@@ -13,7 +13,9 @@ from clickmill import defaults
 
 _OUTPUT = "output"
 _FALLBACK_CODE = -1
-_MAX_CODE = 2**16 - 1
+
+# A network is sent to every task, so one with more weights than this is refused.
+_MAX_WEIGHTS = 2**23
 
 
 def add_scores(
@@ -58,13 +60,13 @@ class SuppliedNetwork:
     ) -> "SuppliedNetwork":
         """Load a table of `input_name`, `code` and `weights`.
 
-        Code -1 stands for null and all codes without a row; missing rows count as zeros. Only
-        16-bit codes can occur in clicks, which bounds what is loaded to 65,537 rows per input.
+        Code -1 stands for null and all codes without a row; missing rows count as zeros. All rows
+        of the chosen inputs are loaded, once they are measured to be few enough.
         """
-        usable = weights.where(
-            F.col("input_name").isin(*inputs, _OUTPUT)
-            & F.col("code").between(_FALLBACK_CODE, _MAX_CODE)
-        )
+        usable = weights.where(F.col("input_name").isin(*inputs, _OUTPUT)).dropna(subset="code")
+        n_weights = usable.agg(F.sum(F.size("weights"))).first()[0] or 0
+        if n_weights > _MAX_WEIGHTS:
+            raise ValueError(f"{n_weights} weights are too many to send to every task")
         tables = {name: {} for name in (*inputs, _OUTPUT)}
         zeros = [0.0]
         for row in usable.dropDuplicates(["input_name", "code"]).collect():

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from clickmill.models import scoring
 from clickmill.models.network_training import NetworkSettings, NetworkTrainer
 from clickmill.models.networks import EmbeddingNetwork, SparseNetwork
 from clickmill.models.schedule import TrainingSchedule
@@ -12,7 +14,7 @@ from clickmill.operators.sampling import stratified_sample
 from clickmill.plans.ingest import read_log
 from clickmill.plans.networks import run_embedding_network
 from clickmill.schema import LABEL
-from tests.compare import frame, rank_auc
+from tests.compare import assert_same_rows, frame, rank_auc
 
 
 @pytest.mark.parametrize("network", [SparseNetwork(5, 3), EmbeddingNetwork((5, 5), (2, 3), 3)])
@@ -53,6 +55,30 @@ def test_the_kept_weights_are_those_of_the_lowest_loss(spark, odd_dir, tmp_path)
     assert trainer.fit(train, valid.where(f"{LABEL} = 0")).isEmpty()
 
 
+def test_the_hook_prepares_batches_for_training_validation_and_scoring(spark, odd_dir, tmp_path):
+    clicks = read_log(spark, odd_dir).where(f"{LABEL} IS NOT NULL AND app < 40")
+    clicks = clicks.withColumn("shifted", F.col("app") + 1000)
+    settings, runs = NetworkSettings(epochs=1, sample_size=100, valid_size=100), []
+    hooks = {"app": pd.DataFrame.to_numpy, "shifted": lambda batch: batch.to_numpy() - 1000}
+    for column, hook in hooks.items():
+        folder = f"{tmp_path}/{column}"
+        trainer = NetworkTrainer(spark, SparseNetwork(40), [column], folder, settings, hook)
+        runs.append((trainer.fit(clicks, clicks), trainer.transform(clicks)))
+    for plain, hooked in zip(*runs):
+        assert_same_rows(hooked, plain)
+
+
+def test_supplied_weights_are_loaded_whole_or_refused(spark, monkeypatch):
+    rows = [("ip", 2**33, [2.0]), ("ip", -1, [0.0]), ("output", 0, [1.0])]
+    weights = spark.createDataFrame(rows, "input_name string, code long, weights array<double>")
+    network = scoring.SuppliedNetwork.from_table(weights, ["ip"])
+    scores = network.predict(network.preprocess(pd.DataFrame({"ip": [2**33, 5]})))
+    assert scores == pytest.approx([1 / (1 + np.exp(-2)), 0.5])
+    monkeypatch.setattr(scoring, "_MAX_WEIGHTS", 2)
+    with pytest.raises(ValueError, match="too many"):
+        scoring.SuppliedNetwork.from_table(weights, ["ip"])
+
+
 def test_a_run_reports_on_all_validation_rows(spark, odd_dir, tmp_path):
     settings = NetworkSettings(epochs=2, sample_size=300)
     run = run_embedding_network(read_log(spark, odd_dir), str(tmp_path), settings=settings)
