@@ -5,9 +5,11 @@ folder.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from clickmill import defaults
 from clickmill.encoders.vocabulary import Vocabulary, categorical_columns
@@ -53,31 +55,33 @@ def store_one_hot_inputs(
 
 
 def store_one_hot_by_type(rows: DataFrame, folder: str) -> DataFrame:
-    """One-hot encode the text and categorical columns of any table; its numbers pass through.
+    """One-hot encode the text and categorical columns of any table; the others pass through.
 
-    Returns one row per resulting column: `column_name`, `ordinal`, `source` and `n_nonzero`.
+    Returns one row per resulting column: `column_name`, `ordinal`, `source` and `n_nonzero`. In a
+    column of neither numbers nor booleans, every value but null counts as nonzero.
     """
     encoded_columns = categorical_columns(rows)
-    if not encoded_columns:
-        raise ValueError("the table has no text or categorical column")
-    passed = rows.drop(*encoded_columns).columns
-    vocabulary = Vocabulary.fit(rows, encoded_columns)
-    indicators = vocabulary.indicators()
-    stored = _store(folder, vocabulary.one_hot(rows), vocabulary, indicators=indicators)
-
-    listing = indicators.select(
-        F.col("name").alias("column_name"),
-        (F.col("slot") + len(passed)).alias("ordinal"),
-        "source",
-        F.col("count").alias("n_nonzero"),
-    )
-    if not passed:
-        return listing
-    facts = [
-        F.struct(F.lit(name), F.lit(ordinal), F.lit(name), F.count_if(F.col(name) != 0))
-        for ordinal, name in enumerate(passed)
-    ]
-    return listing.union(stored.agg(F.array(*facts).alias("facts")).select(F.inline("facts")))
+    passed, listings = rows.drop(*encoded_columns).schema, []
+    if encoded_columns:
+        vocabulary = Vocabulary.fit(rows, encoded_columns)
+        indicators = vocabulary.indicators()
+        stored = _store(folder, vocabulary.one_hot(rows), vocabulary, indicators=indicators)
+        listings.append(indicators.select("name", F.col("slot") + len(passed), "source", "count"))
+    else:
+        stored = _store(folder, rows, None)
+    if passed:
+        facts = [
+            F.struct(F.lit(field.name), F.lit(ordinal), F.lit(field.name), _count_nonzero(field))
+            for ordinal, field in enumerate(passed)
+        ]
+        listings.append(stored.agg(F.array(*facts).alias("facts")).select(F.inline("facts")))
+    return reduce(DataFrame.union, listings).toDF("column_name", "ordinal", "source", "n_nonzero")
+
+
+def _count_nonzero(field: StructField) -> Column:
+    if isinstance(field.dataType, (NumericType, BooleanType)):
+        return F.count_if(F.col(field.name).cast("boolean"))
+    return F.count(field.name)
 
 
 def _category_view(log: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,10 +89,11 @@ def _category_view(log: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _store(
-    folder: str, encoded: DataFrame, vocabulary: Vocabulary, **descriptions: DataFrame
+    folder: str, encoded: DataFrame, vocabulary: Vocabulary | None, **descriptions: DataFrame
 ) -> DataFrame:
     spark = encoded.sparkSession
-    vocabulary.save(f"{folder}/vocabulary")
+    if vocabulary:
+        vocabulary.save(f"{folder}/vocabulary")
     tables = {"clicks": encoded, **descriptions}
 
     def write(name: str) -> None:
