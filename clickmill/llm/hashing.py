@@ -1,11 +1,11 @@
-"""Hashes of words and sliding windows, and minimizers, on arrays of unsigned 64-bit integers."""
+"""Hashes of sliding windows, and minimizers, on arrays of unsigned 64-bit integers."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from clickmill.llm.ragged import bounds_of, ranges
+from clickmill.llm.ragged import ranges
 
 # The multipliers of the SplitMix64 finalizer.
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -23,12 +23,6 @@ def bucket(hashes: np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
     return ((hashes >> 32) * np.asarray(n_buckets, np.uint64) >> 32).astype(np.int64)
 
 
-def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the texts' bounds. Only ASCII white space separates words."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-    return np.concatenate([np.empty(0, np.uint64), *hashed]), bounds_of([*map(len, hashed)])
-
-
 def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     """The positions at which `width` values of one sequence begin."""
     return ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))

@@ -34,8 +34,9 @@ from clickmill.llm.blocks import (
 from clickmill.llm.cargo import BODY, ORIGIN, Columns
 from clickmill.llm.components import connected_components, with_components
 from clickmill.llm.divide_skip import InvertedIndex
-from clickmill.llm.hashing import mix, window_hashes, word_hashes
+from clickmill.llm.hashing import mix, window_hashes
 from clickmill.llm.ragged import bounds_of, distinct, from_binary
+from clickmill.llm.words import Words
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.sources.scratch import distil, materialize
 
@@ -109,7 +110,8 @@ def _groups(blocks: Blocks, width: int, threshold: float) -> DataFrame:
 
 def _shingle_sets(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The ascending shingle hashes of each document, and their bounds."""
-    words, bounds = word_hashes(text.lower() for text in block.texts())
+    split = Words.of(block.rows[BODY], lower=True)
+    words, bounds = split.hashes(), split.bounds
     shingles = mix(window_hashes(words, width))
     sets = [
         distinct(shingles[first : end - width + 1])

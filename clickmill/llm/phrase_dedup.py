@@ -11,25 +11,32 @@ of an earlier document. The automata are sharded by block, and by size within on
 meets a bounded number of them however large the corpus is.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clickmill.llm.blocks import Block, Blocks, Records, frequencies
 from clickmill.llm.cargo import BODY, Columns
-from clickmill.llm.hashing import bucket, minimizers, mix, window_hashes, window_starts, word_hashes
-from clickmill.llm.ragged import distinct, merge_spans, owners, run_heads
+from clickmill.llm.hashing import bucket, minimizers, mix, window_hashes, window_starts
+from clickmill.llm.ragged import distinct, merge_spans, owners, ranges, run_heads
+from clickmill.llm.words import Words
 
 _NULL_ID = 2**63 - 1
-_OWN_BLOCK = -1
 
-# Phrase characters in one automaton, which takes about eighty bytes for each.
-_AUTOMATON_CHARS = 1_200_000
+# Whether a block needs a window's text to cover its further occurrences in that block.
+_NOT_NEEDED, _NEEDED_IF_REPEATED, _NEEDED = range(3)
+
+# The words of all phrases in one automaton, which takes about 160 bytes for each.
+_AUTOMATON_WORDS = 500_000
+
+# A word is spelled as two letters, because an automaton scans the children of a node one by one.
+_FIRST_LETTERS = 64
 
 
 def remove_repeated_phrases(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -49,157 +56,164 @@ def remove_repeated_phrases(docs: DataFrame, width: int = 13) -> DataFrame:
     counts = blocks.tally("anchor_count", partial(_anchor_keys, width))
     windows = blocks.send(
         partial(_report_windows, width),
-        {"window": np.uint64, "doc_id": np.int64, "place": np.uint32},
+        {"window": np.uint64, "doc_id": np.int64, "place": np.int32, "need": np.uint8},
         counts,
     )
-    sources = blocks.relay(_trace, {"source_block": np.int32, "source_place": np.uint32}, windows)
-    orders = blocks.send(partial(_order_phrases, width), {"place": np.uint32}, counts, sources)
+    sources = blocks.relay(_trace, {"source": np.int64, "place": np.int32, "need": bool}, windows)
+    orders = blocks.relay(partial(_order_phrases, width), {"place": np.int32}, sources)
     quotes = blocks.send(partial(_quote, width), {"quotes": np.uint8}, orders)
-    return blocks.finish(_cut_phrases, f"{BODY} binary, n_words long, n_removed long", quotes)
+    added = f"{BODY} binary, n_words long, n_removed long"
+    return blocks.finish(partial(_cut_phrases, width), added, quotes)
 
 
 def _anchors(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the shorter phrases that stand for the windows, and each window's choice."""
+    """The hashes of the shorter phrases that stand for the windows, and for how many each does."""
     anchor_width = width // 2 + 1
     hashes = window_hashes(words, anchor_width)
     chosen = minimizers(hashes, width - anchor_width + 1)[starts]
-    is_new = run_heads(chosen)
-    return mix(hashes[chosen[is_new]]), np.cumsum(is_new) - 1
+    firsts = np.flatnonzero(run_heads(chosen))
+    return mix(hashes[chosen[firsts]]), np.diff(firsts, append=len(chosen))
 
 
 def _anchor_keys(width: int, block: Block, _: Records) -> np.ndarray:
-    words, bounds = word_hashes(block.texts())
-    return _anchors(words, window_starts(bounds, width), width)[0]
-
-
-class _Candidates(NamedTuple):
-    """A block's windows whose anchor recurs. Places count the words of the whole block."""
-
-    places: np.ndarray
-    doc_ids: np.ndarray
-    entries: np.ndarray  # of each window in the report
-    report: Records  # each distinct window at its first place, in the order of the shards
+    words = Words.of(block.rows[BODY])
+    return _anchors(words.hashes(), window_starts(words.bounds, width), width)[0]
 
 
-def _candidates(width: int, block: Block, received: Records) -> _Candidates:
-    words, bounds = word_hashes(block.texts())
-    starts = window_starts(bounds, width)
-    anchors, choices = _anchors(words, starts, width)
-    places = starts[frequencies(block, anchors, received["anchor_count"])[choices] > 1]
-    doc_ids = block.ids(_NULL_ID)[owners(bounds, places)]
-    windows = window_hashes(words, width)[places]
+def _report_windows(width: int, block: Block, received: Records) -> Records:
+    """Each distinct window whose anchor recurs, at its first place among the block's words."""
+    words = Words.of(block.rows[BODY])
+    hashes, starts = words.hashes(), window_starts(words.bounds, width)
+    anchors, n_windows = _anchors(hashes, starts, width)
+    places = starts[np.repeat(frequencies(block, anchors, received["anchor_count"]) > 1, n_windows)]
+    doc_ids = block.ids(_NULL_ID)[owners(words.bounds, places)]
+    windows = window_hashes(hashes, width)[places]
     _, firsts, slots = np.unique(windows, return_index=True, return_inverse=True)
+    first = firsts[slots]
+    needs, is_later = np.full(len(places), _NOT_NEEDED), doc_ids > doc_ids[first]
+    needs[first[(places > places[first]) & ~is_later]] = _NEEDED_IF_REPEATED
+    needs[first[is_later][_covers(places[is_later], width)]] = _NEEDED
+    firsts.sort()
     # A second hash picks the shard, so 64 bits need to tell apart only the windows of one shard.
-    shards = bucket(window_hashes(words, width, seed=1)[places[firsts]], block.n_blocks)
-    order = np.lexsort((firsts, shards))
-    firsts = firsts[order]
-    report = {
-        "to": shards[order],
+    return {
+        "to": bucket(window_hashes(hashes, width, seed=1)[places[firsts]], block.n_blocks),
         "window": windows[firsts],
         "doc_id": doc_ids[firsts],
         "place": places[firsts],
+        "need": needs[firsts],
     }
-    return _Candidates(places, doc_ids, np.argsort(order)[slots], report)
 
 
-def _report_windows(width: int, block: Block, received: Records) -> Records:
-    return _candidates(width, block, received).report
+def _covers(places: np.ndarray, width: int) -> np.ndarray:
+    """Marks every `width`-th window of each ascending run and its last, which cover the run."""
+    begins = run_heads(places - np.arange(len(places)))
+    offsets = places - places[begins][np.cumsum(begins) - 1]
+    return (offsets % width == 0) | np.roll(begins, -1)
 
 
 def _trace(received: Records) -> Records:
-    """Tell each reporter of a window where its earliest copy is, if another block has it."""
+    """Tell the blocks in which a window is repeated the block and place of its earliest copy.
+
+    A reporter gets its own place back if the window is repeated already there, and -1 otherwise.
+    """
     order = np.lexsort((received["doc_id"], received["window"]))
     is_earliest = run_heads(received["window"][order])
     earliest = np.empty_like(order)
     earliest[order] = order[is_earliest][np.cumsum(is_earliest) - 1]
     is_later = received["doc_id"] > received["doc_id"][earliest]
+    told = np.flatnonzero(is_later | (received["need"] == _NEEDED))
+    addresses = received["sender"].astype(np.int64) << 32 | received["place"]
     return {
-        "to": received["sender"],
-        "source_block": np.where(is_later, received["sender"][earliest], _OWN_BLOCK),
-        "source_place": np.where(is_later, received["place"][earliest], 0),
+        "to": received["sender"][told],
+        "source": addresses[earliest[told]],
+        "place": np.where(is_later, received["place"], -1)[told],
+        "need": received["need"][told] != _NOT_NEEDED,
     }
 
 
-def _order_phrases(width: int, block: Block, received: Records) -> Records:
-    """Ask for every `width`-th window of each repeated passage and its last, which cover it."""
-    places, doc_ids, entries, report = _candidates(width, block, received)
-    is_foreign = received["source_block"] != _OWN_BLOCK
-    is_repeated = is_foreign[entries] | (doc_ids > report["doc_id"][entries])
-    places, entries = places[is_repeated], entries[is_repeated]
-    begins = run_heads(places - np.arange(len(places)))
-    offsets = places - places[begins][np.cumsum(begins) - 1]
-    wanted = distinct(entries[(offsets % width == 0) | np.roll(begins, -1)])
-    return {
-        "to": np.where(is_foreign, received["source_block"], block.number)[wanted],
-        "place": np.where(is_foreign, received["source_place"], report["place"])[wanted],
-    }
+def _order_phrases(width: int, received: Records) -> Records:
+    """Ask the blocks with the earliest copies for the phrases that cover this block's repeats."""
+    repeated = np.flatnonzero(received["place"] >= 0)
+    repeated = repeated[np.argsort(received["place"][repeated])]
+    covering = repeated[_covers(received["place"][repeated], width)]
+    wanted = distinct(received["source"][np.append(covering, np.flatnonzero(received["need"]))])
+    return {"to": wanted >> 32, "place": wanted & 2**32 - 1}
 
 
 def _quote(width: int, block: Block, received: Records) -> Records:
-    """Answer each order with a line: the id of the quoted document, then the phrase."""
-    order = np.argsort(received["place"], kind="stable")
-    places = received["place"][order].astype(np.int64)
-    lines, first = [], 0
-    for doc_id, text in zip(block.ids(_NULL_ID).tolist(), block.texts()):
-        words = text.split()
-        ordered = places[len(lines) : np.searchsorted(places, first + len(words))] - first
-        lines += [b"%d %s\n" % (doc_id, b" ".join(words[at : at + width])) for at in ordered]
-        first += len(words)
+    """Answer each order with the id of the quoted document, as one more word, and the phrase."""
+    words, places = Words.of(block.rows[BODY]), received["place"]
+    doc_ids, content = block.ids(_NULL_ID)[owners(words.bounds, places)], words.content.data
+    spans = np.column_stack([doc_ids, words.starts[places], words.ends[places + width - 1]])
+    quotes = [b"%d %s " % (doc_id, content[start:end]) for doc_id, start, end in spans.tolist()]
     return {
-        "to": np.repeat(received["sender"][order], [*map(len, lines)]),
-        "quotes": np.frombuffer(b"".join(lines), np.uint8),
+        "to": np.repeat(received["sender"], [*map(len, quotes)]),
+        "quotes": np.frombuffer(b"".join(quotes), np.uint8),
     }
 
 
-def _compile(quotes: np.ndarray) -> Iterator[ahocorasick.Automaton]:
-    """Automata of bounded size that map a phrase, between spaces, to its source id and length.
-
-    Each one is valid only until the next is asked for.
-    """
-    lines = quotes.tobytes().decode("latin-1").split("\n")[:-1]
-    automaton, n_chars = ahocorasick.Automaton(), 0
-    for number, line in enumerate(lines, 1):
-        source_id, _, phrase = line.partition(" ")
-        automaton.add_word(f" {phrase} ", (int(source_id), len(phrase)))
-        n_chars += len(phrase)
-        if n_chars >= _AUTOMATON_CHARS or number == len(lines):
-            automaton.make_automaton()
-            yield automaton
-            automaton.clear()
-            n_chars = 0
-
-
-def _cut_phrases(block: Block, received: Records) -> Columns:
-    texts, doc_ids = block.texts(), block.ids(_NULL_ID).tolist()
-    # One character per byte, and one space before and after every word.
-    streams = [b" ".join([b"", *text.split(), b""]).decode("latin-1") for text in texts]
-    found = defaultdict(list)
-    for automaton in _compile(received["quotes"]):
-        for row, (doc_id, stream) in enumerate(zip(doc_ids, streams)):
-            for end, (source_id, length) in automaton.iter(stream):
-                if source_id < doc_id:
-                    found[row] += (end - length - 1, end)
-    n_removed = np.zeros(len(texts), np.int64)
-    for row, edges in found.items():
-        spaces = np.flatnonzero(np.frombuffer(streams[row].encode("latin-1"), np.uint8) == 0x20)
-        firsts, ends = merge_spans(*np.searchsorted(spaces, edges).reshape(-1, 2).T)
-        texts[row] = _without_words(texts[row], firsts, ends)
-        n_removed[row] = (ends - firsts).sum()
-    n_words = [stream.count(" ") - 1 for stream in streams]
-    return {BODY: texts, "n_words": n_words, "n_removed": n_removed}
-
-
-def _without_words(text: bytes, firsts: np.ndarray, ends: np.ndarray) -> bytes:
+def _cut_phrases(width: int, block: Block, received: Records) -> Columns:
+    words, doc_ids = Words.of(block.rows[BODY]), block.ids(_NULL_ID)
+    # A gap of one place after each document keeps the cuts of neighbours apart.
+    found, spaced = [np.empty(0, np.int64)], words.bounds + np.arange(len(words.bounds))
+    for places, source_ids in _occurrences(words.spelled(), received["quotes"], width):
+        rows = owners(words.bounds, places)
+        is_repeat = (source_ids < doc_ids[rows]) & (places + width <= words.bounds[rows + 1])
+        found.append((places + rows)[is_repeat])
+    firsts = np.concatenate(found)
+    firsts, ends = merge_spans(firsts, firsts + width)
+    texts, n_removed, offset = block.texts(), np.zeros(len(doc_ids), np.int64), 0
+    for row, (low, high) in enumerate(pairwise(np.searchsorted(firsts, spaced).tolist())):
+        text, own = texts[row], slice(*words.bounds[row : row + 2])
+        if low < high:
+            runs = np.column_stack([firsts[low:high], ends[low:high]]) - spaced[row]
+            texts[row] = _without(text, words.starts[own] - offset, words.ends[own] - offset, runs)
+            n_removed[row] = np.diff(runs).sum()
+        offset += len(text)
+    return {BODY: texts, "n_words": np.diff(words.bounds), "n_removed": n_removed}
+
+
+def _occurrences(
+    words: pa.Array, quotes: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each automaton, the places at which it finds a quoted phrase, and the phrases' ids."""
+    quoted = Words.of(pa.array([quotes.tobytes()])).spelled()
+    shard_words = max(_AUTOMATON_WORDS // width, 1) * (width + 1)
+    for at in range(0, len(quoted), shard_words):
+        shard = quoted[at : at + shard_words]
+        source_ids = np.array([*map(int, shard[:: width + 1].to_pylist())])
+        phrases = shard.filter(np.arange(len(shard)) % (width + 1) > 0).dictionary_encode()
+        letters, length = _spell(phrases.indices.to_numpy()), 2 * width
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number in range(len(source_ids)):
+            automaton.add_word(letters[number * length : (number + 1) * length], number)
+        automaton.make_automaton()
+
+        # A word that is in no phrase resets the automaton, so short stretches between two are idle.
+        numbers = np.append(pc.index_in(words, phrases.dictionary).fill_null(-1), np.int32(-1))
+        resets = np.flatnonzero(numbers < 0)
+        stretches = np.diff(resets, prepend=-1)
+        is_long = stretches > width
+        streamed = ranges((resets - stretches + 1)[is_long], stretches[is_long])
+        matches = np.fromiter(chain.from_iterable(automaton.iter(_spell(numbers[streamed]))), int)
+        yield streamed[matches[::2] // 2] - width + 1, source_ids[matches[1::2]]
+
+
+def _spell(numbers: np.ndarray) -> str:
+    """Two letters, from separate alphabets, for each word number from -1 on."""
+    second, first = np.divmod(numbers + 1, _FIRST_LETTERS)
+    letters = np.column_stack([first + 1, second + 1 + _FIRST_LETTERS])
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, runs: np.ndarray) -> bytes:
     """Cut runs of words. Of the gaps around a run, the one with more line breaks stays."""
-    codes = np.frombuffer(text, np.uint8)
-    in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
-    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
     kept, resume = [], 0
-    for first, end in zip(firsts.tolist(), ends.tolist()):
+    for first, end in runs.tolist():
         if first > 0:
-            kept.append(text[resume : stops[first - 1]])
+            kept.append(text[resume : ends[first - 1]])
         resume = starts[end] if end < len(starts) else len(text)
         if first > 0 and end < len(starts):
-            gaps = text[stops[first - 1] : starts[first]], text[stops[end - 1] : resume]
+            gaps = text[ends[first - 1] : starts[first]], text[ends[end - 1] : resume]
             kept.append(max(gaps, key=lambda gap: gap.count(b"\n")))
     return b"".join([*kept, text[resume:]])

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.blocks import block_bytes
 from clickmill.llm.cargo import BODY, Columns, map_column
-from clickmill.llm.hashing import bucket, mix, window_hashes, window_starts, word_hashes
+from clickmill.llm.hashing import bucket, mix, window_hashes, window_starts
 from clickmill.llm.ragged import distinct, from_binary, run_heads, to_binary
+from clickmill.llm.words import Words
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.sources.scratch import materialize, scratch_scope
 
@@ -154,10 +155,11 @@ def dual_coordinate_descent(
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and their bounds. The last of each is the bias."""
-    words, bounds = word_hashes(texts.to_pylist())
+    split = Words.of(texts)
+    words, bounds = split.hashes(), split.bounds
     bases = np.arange(len(bounds)) * _N_FEATURES
     word_bases = np.repeat(bases[:-1], np.diff(bounds))
-    shapes = word_hashes(_shapes(texts))[0]
+    shapes = Words.of(_shapes(texts)).hashes()
     shapes = mix(shapes + _repetition(words + word_bases.astype(np.uint64)))
     found = [bases[:-1] + _BIAS]
     for tokens, widths, first, count in (
@@ -172,7 +174,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes % _N_FEATURES, np.searchsorted(codes, bases)
 
 
-def _shapes(texts: pa.Array) -> list[bytes]:
+def _shapes(texts: pa.Array) -> pa.Array:
     """The texts with "A" for each run of capitals, "a" for other letters and "0" for digits."""
     table = np.arange(256, dtype=np.uint8)
     table[128:] = ord("a")
@@ -183,7 +185,7 @@ def _shapes(texts: pa.Array) -> list[bytes]:
     stays = run_heads(shaped) | ((shaped != ord("a")) & (shaped != ord("A")) & (shaped != ord("0")))
     stays[bounds[bounds < len(content)]] = True
     places = np.flatnonzero(stays)
-    return to_binary(shaped[places], np.searchsorted(places, bounds)).to_pylist()
+    return to_binary(shaped[places], np.searchsorted(places, bounds))
 
 
 def _repetition(words: np.ndarray) -> np.ndarray:
