@@ -28,10 +28,11 @@ from clickmill.llm.words import Words
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.sources.scratch import materialize, scratch_scope
 
-# Hashed features: n-grams of words, n-grams of word shapes, and one constant for the bias.
+# The features: hashed n-grams of words and of word shapes, a mark for blank texts, and the bias.
 _WORD_FEATURES, _WORD_WIDTHS = 2**18, (1, 2)
 _SHAPE_FEATURES, _SHAPE_WIDTHS = 2**16, (1, 2, 4)
-_BIAS = _WORD_FEATURES + _SHAPE_FEATURES
+_NO_WORDS = _WORD_FEATURES + _SHAPE_FEATURES
+_BIAS = _NO_WORDS + 1
 _N_FEATURES = _BIAS + 1
 
 # A word's shape also tells whether it ends this many words that the text has had before.
@@ -161,7 +162,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word_bases = np.repeat(bases[:-1], np.diff(bounds))
     shapes = Words.of(_shapes(texts)).hashes()
     shapes = mix(shapes + _repetition(words + word_bases.astype(np.uint64)))
-    found = [bases[:-1] + _BIAS]
+    found = [bases[:-1] + _BIAS, bases[:-1][np.diff(bounds) == 0] + _NO_WORDS]
     for tokens, widths, first, count in (
         (words, _WORD_WIDTHS, 0, _WORD_FEATURES),
         (shapes, _SHAPE_WIDTHS, _WORD_FEATURES, _SHAPE_FEATURES),
