@@ -7,5 +7,6 @@ Text operators take a table with an integer `doc_id` and a string `text`. Unless
 - an empty table gives an empty result;
 - other columns pass through, except that an output column replaces one of the same name.
 
+Operators may read their input more than once, so it must not change between readings.
 Nothing else in clickmill depends on this package.
 """

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.llm.cargo import BODY, Cargo, Columns, result_builder
+from clickmill.llm.cargo import BODY, Cargo, Columns
 from clickmill.llm.hashing import bucket
 from clickmill.llm.ragged import from_binary, run_heads, to_binary
 
@@ -129,7 +129,7 @@ class Blocks:
         self, compute: Callable[[Block, Records], Columns], added: str, *inbox: Mail
     ) -> DataFrame:
         """The documents with the columns `added`, which each block computes given its mail."""
-        build = result_builder(added)
+        build = self.cargo.builder(added)
 
         def run(block: Block, received: Records) -> pa.Table:
             return build(block.rows, compute(block, received))

@@ -51,7 +51,7 @@ class Cargo:
 
     def schema(self, added: str) -> StructType:
         """The schema of a result with the columns of the DDL text `added`."""
-        return StructType([self.pack().schema[_CARRIED], *StructType.fromDDL(added)])
+        return StructType([self.pack().schema[_CARRIED], *StructType.fromDDL(added)]).toNullable()
 
     def unpack(self, result: DataFrame) -> DataFrame:
         """The source's columns, then the result's own. A body that was null is null again."""
@@ -69,19 +69,23 @@ class Cargo:
                 restored.append(F.when(carried, F.col(BODY).cast(kind)).alias(field.name))
         return result.select(*restored, *added)
 
+    def builder(self, added: str) -> Callable[[pa.Table, Columns], pa.Table]:
+        """A function for tasks that puts computed columns beside the cargo of packed rows."""
+        schema = to_arrow_schema(self.schema(added))
 
-def result_builder(added: str) -> Callable[[pa.Table, Columns], pa.Table]:
-    """A function for tasks that puts computed columns beside the cargo of packed rows."""
-    schema = to_arrow_schema(StructType.fromDDL(added))
+        def build(packed: pa.Table, computed: Columns) -> pa.Table:
+            carried = packed[_CARRIED].cast(schema.field(_CARRIED).type)
+            if ORIGIN in computed:
+                carried = carried.take(pa.array(computed[ORIGIN], pa.int64()))
+            return pa.table({**computed, _CARRIED: carried}, schema)
 
-    def build(packed: pa.Table, computed: Columns) -> pa.Table:
-        carried = packed[_CARRIED]
-        if ORIGIN in computed:
-            carried = carried.take(pa.array(computed[ORIGIN], pa.int64()))
-        own = pa.table({name: computed[name] for name in schema.names}, schema)
-        return own.add_column(0, _CARRIED, carried)
+        return build
 
-    return build
+
+def struct_of_others(rows: DataFrame, *left_out: str) -> Column:
+    """A struct of all columns but those with the given lower-case names."""
+    names = [name.replace("`", "``") for name in rows.columns if name.lower() not in left_out]
+    return F.struct(*[f"`{name}`" for name in names])
 
 
 def map_column(
@@ -91,7 +95,8 @@ def map_column(
 
     Each task calls `start` once to get the computing function.
     """
-    cargo, build = Cargo(rows, column), result_builder(added)
+    cargo = Cargo(rows, column)
+    build = cargo.builder(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()

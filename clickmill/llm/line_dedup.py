@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clickmill.llm.blocks import Block, Blocks, Mail, Records, block_bytes, mail_schema
-from clickmill.llm.cargo import BODY, Cargo, Columns, result_builder, small_batches
+from clickmill.llm.cargo import BODY, Cargo, Columns, small_batches
 from clickmill.llm.perfect_hash import PerfectHash
 from clickmill.llm.ragged import distinct
 from clickmill.operators.lookup import broadcast_limit
@@ -104,8 +104,8 @@ class LineIndex:
             for row in self.shards.collect()
         }
         shards = docs.sparkSession.sparkContext.broadcast(arrays)
-        cargo, build = Cargo(docs, "text"), result_builder(_RESULT)
-        min_chars, n_shards = self.min_chars, self.n_shards
+        cargo, min_chars, n_shards = Cargo(docs, "text"), self.min_chars, self.n_shards
+        build = cargo.builder(_RESULT)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from clickmill.llm.cargo import Columns, map_column
+from clickmill.llm.cargo import Columns, map_column, struct_of_others
 from clickmill.llm.html_lines import FURNITURE, PROSE, read_lines
 from clickmill.llm.neighbours import with_next
 from clickmill.operators.lookup import Lookup, attach
@@ -47,10 +47,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     whole. Repeated rows get equal results. Other columns pass through unless an output has their
     name. No rows give no rows.
     """
-    outputs = ("html", "text", "n_chars", "n_shared_lines")
-    others = [pages[at] for at, name in enumerate(pages.columns) if name.lower() not in outputs]
     keyed = pages.select(
-        F.struct(*others).alias("given"),
+        struct_of_others(pages, "html", "text", "n_chars", "n_shared_lines").alias("given"),
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
         F.xxhash64("url", "html").alias("page"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm.bpe import Tokenizer
+from clickmill.llm.cargo import struct_of_others
 from clickmill.llm.jaccard_join import drop_near_duplicates
 from clickmill.llm.line_dedup import drop_common_lines
 from clickmill.llm.packing import cut_pieces, pack
@@ -90,8 +91,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def _wrap(docs: DataFrame) -> DataFrame:
     """Put the other columns in a struct, where no output of an operator can replace them."""
-    others = [docs[at] for at, name in enumerate(docs.columns) if name != "text"]
-    return docs.select("doc_id", "text", F.struct(*others).alias("given"))
+    return docs.select("doc_id", "text", struct_of_others(docs, "text").alias("given"))
 
 
 def _unwrap(rows: DataFrame, docs: DataFrame) -> DataFrame:
