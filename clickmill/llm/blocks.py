@@ -154,8 +154,12 @@ class Blocks:
         return self.relay(add_up, {name: np.uint32}, asked)
 
     def _deliver(self, inbox: Sequence[Mail]) -> DataFrame:
-        rows = reduce(lambda a, b: a.unionByName(b, True), [mail.rows for mail in inbox])
-        return rows.repartitionById(self.n_tasks, "to")
+        # Each mail has a shuffle of its own, which Spark reuses if several steps read that mail.
+        delivered = [mail.rows.repartitionById(self.n_tasks, "to") for mail in inbox]
+        if len(delivered) == 1:
+            return delivered[0]
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), delivered)
+        return together.repartitionById(self.n_tasks, "to")
 
     def _visit(
         self,
