@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.llm.blocks import block_bytes
+from clickmill.llm.blocks import block_bytes, prompt_shuffle_cleanup
 from clickmill.llm.cargo import BODY, Columns, map_column
 from clickmill.llm.hashing import bucket, mix, window_hashes, window_starts
 from clickmill.llm.ragged import distinct, from_binary, run_heads, to_binary
@@ -71,7 +71,7 @@ class QualityModel:
         spark = examples.sparkSession
         labelled = examples.select("doc_id", "text", F.col("label").cast("int"))
         labelled = labelled.where("label IN (0, 1)")
-        with scratch_scope(spark):
+        with scratch_scope(spark), prompt_shuffle_cleanup(spark):
             encoded = map_column(labelled, "text", lambda: _encode, "features binary")
             encoded = materialize(encoded, "examples")
             counts = encoded.mapInArrow(_count, "feature long, bad long, good long")
