@@ -2,7 +2,7 @@
 
 The index holds the distinct 128-bit hashes of the lines that recur. In each shard a perfect hash
 gives a line its slot in three arrays: a fingerprint, which turns away all other lines, a count of
-documents, and the id of the document that keeps the line. No line is ever joined or shuffled.
+documents, and the id of the document that keeps the line. Lines are never joined.
 
 An index that is measured to be small is broadcast, and documents probe it where they lie.
 Otherwise blocks of documents send their probes to the shards. The results are the same.
