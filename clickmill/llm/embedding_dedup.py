@@ -54,8 +54,9 @@ def embedding_groups(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     vector, own_label = F.col("embedding"), F.col(label) if label else F.lit(0)
-    is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    is_usable = own_label.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
+    # A search that finds nothing gives null if the array holds a null. NaN is above infinity.
+    is_whole, largest = F.array_contains(vector, math.inf).isNotNull(), _largest(vector)
+    is_usable = own_label.isNotNull() & is_whole & (largest > 0) & (largest < math.inf)
     rows = vectors.select(
         F.col("vec_id").cast("long"),
         own_label.alias("label"),
@@ -183,8 +184,11 @@ def _first_coordinate(axes: np.ndarray) -> Column:
         return along / F.sqrt(dot(vector, vector))
 
     given = F.col("embedding").cast("array<double>")
-    largest = F.greatest(F.array_max(given), -F.array_min(given))
-    return let(let(largest, lambda scale: F.transform(given, lambda x: x / scale)), project)
+    return let(let(_largest(given), lambda scale: F.transform(given, lambda x: x / scale)), project)
+
+
+def _largest(vector: Column) -> Column:
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
 
 
 def _matrix(embeddings: pa.Array, n_dims: int) -> np.ndarray:
