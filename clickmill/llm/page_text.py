@@ -18,29 +18,28 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clickmill.llm.cargo import Columns, map_column, struct_of_others
-from clickmill.llm.html_lines import FURNITURE, PROSE, read_lines
+from clickmill.llm.html_lines import FURNITURE, UNMARKED, read_lines
 from clickmill.llm.neighbours import with_next
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.sources.scratch import materialize
 
-# A page's outline has one of these for each line. Furniture counts no characters.
-_OUTLINE = np.dtype([("hash", "<u8"), ("n_chars", "<u4")])
+# A page's outline has one of these for each line.
+_OUTLINE = np.dtype([("hash", "<u8"), ("n_chars", "<u4"), ("kind", "U1")])
 
 # A neighbour that leaves a page less than this share of its text is a copy, not a template.
 _MIN_OWN_SHARE = 0.1
 
 _PAGES_PER_TASK = 200_000
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
-_DIFFERENCES = "page long, nearness int, neighbour long, n_shared long, shared binary"
+_DIFFERENCES = "page long, nearness int, neighbour long, deleted binary"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Replace each page's `html` by `text`, `n_chars` and `n_shared_lines`; it also reads `url`.
+    """Replace each page's `html` by its `text` and that text's `n_chars`. It also reads `url`.
 
     The text is the page's remaining blocks in order, one per line, with character references
-    decoded and white space collapsed. `n_shared_lines` counts the lines aligned with the nearest
-    page: the one of the same host, before or after it in path order, whose path shares the longer
-    prefix. Ties go by a hash of the pages.
+    decoded and white space collapsed. The nearest page is the one of the same host, before or after
+    it in path order, whose path shares the longer prefix. Ties go by a hash of the pages.
 
     Markup alone decides for a page with a null URL, one that is alone on its host, and one whose
     neighbours are copies of it. Null or empty HTML gives an empty text, and long pages are read
@@ -48,26 +47,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     name. No rows give no rows.
     """
     keyed = pages.select(
-        struct_of_others(pages, "html", "text", "n_chars", "n_shared_lines").alias("given"),
+        struct_of_others(pages, "html", "text", "n_chars").alias("given"),
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
         F.xxhash64("url", "html").alias("page"),
         "html",
     )
-    added = "lines array<string>, is_prose array<boolean>, outline binary"
+    added = "lines array<string>, has_unmarked boolean, outline binary"
     parsed = map_column(keyed, "html", lambda: _parse, added)
     parsed = materialize(parsed.withColumn("serial", F.monotonically_increasing_id()), "pages")
-    differenced = attach(parsed, Lookup.computed(_nearest_differences(parsed), ["page"]))
+    # Pages with nothing but marked prose left cannot lose a line, so their text skips the join.
+    has_unmarked = F.col("has_unmarked")
+    differences = Lookup.computed(_nearest_differences(parsed), ["page"])
+    differenced = attach(parsed.where(has_unmarked), differences).unionByName(
+        parsed.where(~has_unmarked), allowMissingColumns=True
+    )
 
     def stays(_: Column, at: Column) -> Column:
-        is_shared = F.substring("shared", at + 1, 1).eqNullSafe(F.lit(b"\x01"))
-        return F.col("is_prose")[at] | ~is_shared
+        return ~F.substring("deleted", at + 1, 1).eqNullSafe(F.lit(b"\x01"))
 
-    return differenced.select(
-        "given.*",
-        F.array_join(F.filter("lines", stays), "\n").alias("text"),
-        F.coalesce("n_shared", F.lit(0)).alias("n_shared_lines"),
-    ).withColumn("n_chars", F.length("text").cast("long"))
+    text = F.array_join(F.filter("lines", stays), "\n").alias("text")
+    return differenced.select("given.*", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def align(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,37 +108,35 @@ def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _parse(pages: pa.Array) -> Columns:
     """Each page's lines that are not furniture, and the outline of all its lines."""
-    parsed = {"lines": [], "is_prose": [], "outline": []}
+    parsed = {"lines": [], "has_unmarked": [], "outline": []}
     for html in pages.to_pylist():
         lines = read_lines(html.decode(errors="replace"))
-        outline = [
-            (xxh3_64_intdigest(text.encode()), 0 if kind == FURNITURE else len(text))
-            for text, kind in lines
-        ]
+        outline = [(xxh3_64_intdigest(text.encode()), len(text), kind) for text, kind in lines]
         parsed["outline"].append(np.array(outline, _OUTLINE).tobytes())
         parsed["lines"].append([text for text, kind in lines if kind != FURNITURE])
-        parsed["is_prose"].append([kind == PROSE for _, kind in lines if kind != FURNITURE])
+        parsed["has_unmarked"].append(any(kind == UNMARKED for _, kind in lines))
     return parsed
 
 
 def _nearest_differences(parsed: DataFrame) -> DataFrame:
-    """For each page with a usable neighbour, one flag byte per stored line: is it shared?"""
+    """For each page that loses lines to its neighbour, one flag byte per stored line."""
     order = ["host", "path", "page", "serial"]
     outlines = parsed.where(F.col("host") != "").select(*order, "outline")
     pairs = with_next(outlines, order, ["host", "path", "page", "outline"], _PAGES_PER_TASK)
-    nearest = F.max(F.struct("nearness", "neighbour", "n_shared", "shared"))
+    nearest = F.max(F.struct("nearness", "neighbour", "deleted"))
     return (
         pairs.where("host = next.host")
         .mapInArrow(_difference, _DIFFERENCES)
         .groupBy("page")
         .agg(nearest.alias("nearest"))
-        .select("page", "nearest.n_shared", "nearest.shared")
+        .select("page", "nearest.deleted")
+        .dropna()
     )
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align each pair of pages once and report the result to both."""
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
     for batch in batches:
         found = []
         for first in batch.to_pylist():
@@ -147,10 +145,12 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             outlines = [np.frombuffer(page["outline"], _OUTLINE) for page in pair]
             aligned = align(*(outline["hash"] for outline in outlines))
             for page, other, outline, shared in zip(pair, pair[::-1], outlines, aligned):
-                n_chars = outline["n_chars"]
-                if n_chars[~shared].sum() >= _MIN_OWN_SHARE * n_chars.sum():
-                    flags = shared[n_chars > 0].tobytes()
-                    found.append((page["page"], nearness, other["page"], shared.sum(), flags))
+                is_stored = outline["kind"] != FURNITURE
+                lines, shared = outline[is_stored], shared[is_stored]
+                if lines["n_chars"][~shared].sum() >= _MIN_OWN_SHARE * lines["n_chars"].sum():
+                    deleted = shared & (lines["kind"] == UNMARKED)
+                    flags = deleted.tobytes() if deleted.any() else None
+                    found.append((page["page"], nearness, other["page"], flags))
         if found:
-            names = ["page", "nearness", "neighbour", "n_shared", "shared"]
+            names = ["page", "nearness", "neighbour", "deleted"]
             yield pa.record_batch([*map(pa.array, zip(*found), types)], names)

@@ -115,7 +115,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = stages.read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars", "n_shared_lines")
+    return extract_main_text(pages)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
