@@ -62,14 +62,21 @@ class InvertedIndex:
         labels = labels.copy()
         for query in reversed(range(len(labels))):
             partner = query
-            while (partner := self._next_partner(query, partner, threshold, labels)) is not None:
+            while found := next(self._partners(query, partner, threshold, labels), None):
+                partner, _ = found
                 labels[labels == labels[query]] = labels[partner]
                 yield query, partner
 
-    def _next_partner(
+    def all_links(self, threshold: Fraction, labels: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Every similar pair of sets with different `labels`, and the size of its intersection."""
+        for query in range(len(labels)):
+            for partner, overlap in self._partners(query, query, threshold, labels):
+                yield query, partner, overlap
+
+    def _partners(
         self, query: int, after: int, threshold: Fraction, labels: np.ndarray
-    ) -> int | None:
-        """DivideSkip: the first set beyond `after`, of another label, that is similar enough."""
+    ) -> Iterator[tuple[int, int]]:
+        """DivideSkip: the similar sets beyond `after` with another label, and their overlaps."""
         size, (part, whole) = int(self._sizes[query]), threshold.as_integer_ratio()
 
         def overlap_needed(other: int) -> int:
@@ -81,7 +88,7 @@ class InvertedIndex:
         lengths = np.searchsorted(self._postings, bases + end) - starts
         least_overlap = overlap_needed(after)
         if np.count_nonzero(lengths) < least_overlap:
-            return None
+            return
         n_long = min(int(least_overlap / (_MU * math.log2(lengths.max()) + 1)), least_overlap - 1)
         short, long = np.split(np.argsort(lengths, kind="stable"), [len(bases) - n_long])
         entries = self._postings[ranges(starts[short], lengths[short])] % len(labels)
@@ -91,9 +98,10 @@ class InvertedIndex:
         lists, long_bases = [entries[a:b] for a, b in pairwise(cuts)], bases[long]
         for candidate, overlap in merge_skip(lists, least_overlap - n_long):
             missing = overlap_needed(candidate) - overlap
-            if missing <= n_long and missing <= self._count_present(long_bases + candidate):
-                return candidate
-        return None
+            if missing > n_long:
+                continue
+            if (present := self._count_present(long_bases + candidate)) >= missing:
+                yield candidate, overlap + present
 
     def _count_present(self, postings: np.ndarray) -> int:
         """Probe the long lists by binary search."""

@@ -10,15 +10,19 @@
 
 A large group of copies is spread over many cells, but is connected by step 2 and stays put in step
 3. The work is quadratic only among sets that share prefixes and yet are not connected.
+
+`similarity_join` takes the same steps over the distinct sets, but reports every link.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -38,11 +42,14 @@ from clickmill.llm.hashing import mix, window_hashes
 from clickmill.llm.ragged import bounds_of, distinct, from_binary
 from clickmill.llm.words import Words
 from clickmill.operators.lookup import Lookup, attach
+from clickmill.sources.dataset import small_table
 from clickmill.sources.scratch import distil, materialize
 
 # Sets with the same least shingle are spread over cells in tiles of about this many.
 _TILE_SETS = 512
 
+_LINKS_PER_BATCH = 65_536
+
 # A row's address is its block's number in the high half and its place there in the low half. Its
 # node is the address of the block's first row with the same set. Only rows that are nodes and may
 # have a partner have the last four columns.
@@ -52,6 +59,13 @@ _SETS = (
 )
 
 
+class SimilarityJoin(NamedTuple):
+    """Each document's class of equal sets, and the links between the classes."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
@@ -82,20 +96,90 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return blocks.finish(_remaining, f"{BODY} binary", Mail(dropped, {"dropped": ">u4"}))
 
 
+def similarity_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarityJoin:
+    """The links behind `near_duplicate_groups`, without expanding copies into pairs.
+
+    Documents with equal sets form a class, named by its smallest id. `members` has a row per
+    document: `doc_id`, `n_shingles`, `class_id`, and `n_links`, the number of other rows that it is
+    linked with directly, copies included. `links` has a row per similar pair of classes:
+    `class_id`, the not smaller `other_id`, `n_common` shingles and their `similarity`. So n near
+    copies that all differ can give n * (n - 1) / 2 links; to group them, no links are needed.
+
+    A text that is null or has no words is a class of its own without links, and long texts are read
+    whole. Repeated rows are copies. A null id comes after all others, and two classes have the same
+    name only if ids repeat or are null. Other columns are ignored. No rows give no rows.
+    """
+    spark, exact = docs.sparkSession, _exact_threshold(width, threshold)
+    blocks = Blocks.deal(docs.select("doc_id", "text"))
+    with prompt_shuffle_cleanup(spark):
+        rows = _described(blocks, width, exact)
+        sets = rows.where(F.col("cell").isNotNull())
+        copies = _equal_sets(sets)
+        members = with_components(rows.select("doc_id", "n_shingles", "node"), copies)
+        members = materialize(members.drop("node").withColumnRenamed("component", "a"), "members")
+        classes = members.groupBy("a").agg(
+            F.min("doc_id").alias("a_id"), F.count("*").alias("a_copies")
+        )
+        left = Lookup.computed(classes, ["a"])
+        right = Lookup(left.table.toDF("b", "b_id", "b_copies"), ("b",), left.n_bytes)
+        originals = sets.join(copies, "node", "left_anti")
+        at_home = originals.withColumns({"task": F.col("cell"), "component": F.col("node")})
+        visits = _visits(originals, small_table(spark, [], "node long, component long"), exact)
+        found = [_search_all(met, exact, blocks.n_tasks) for met in (at_home, visits)]
+        links = materialize(found[0].union(found[1]).distinct(), "links")
+        links = materialize(attach(links, left, right), "named-links")
+    return SimilarityJoin(_count_links(members, left, links), _ordered_by_id(links))
+
+
+def _equal_sets(sets: DataFrame) -> DataFrame:
+    """Each `node` that has the same set as a smaller one, with the least such as `component`."""
+    wholly_shared = sets.where(F.length("shared") == 8 * F.col("n_shingles"))
+    digests = materialize(wholly_shared.select("node", F.md5("shared").alias("digest")), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("node").alias("component"))
+    named = attach(digests, Lookup.computed(firsts, ["digest"]))
+    return materialize(named.where("node != component").select("node", "component"), "copies")
+
+
+def _count_links(members: DataFrame, classes: Lookup, links: DataFrame) -> DataFrame:
+    both_ways = links.select("a", "b_copies").union(links.select("b", "a_copies"))
+    partners = both_ways.groupBy("a").agg(F.sum("b_copies").alias("n_partners"))
+    counted = classes.table.join(partners, "a", "left").selectExpr(
+        "a", "a_id AS class_id", "coalesce(n_partners, 0) + a_copies - 1 AS n_links"
+    )
+    return attach(members, Lookup.computed(counted, ["a"])).drop("a")
+
+
+def _ordered_by_id(links: DataFrame) -> DataFrame:
+    later = F.when(~F.isnull("a_id") & ~F.isnull("b_id"), F.greatest("a_id", "b_id"))
+    return links.select(
+        F.least("a_id", "b_id").alias("class_id"), later.alias("other_id"), "n_common", "similarity"
+    )
+
+
 def _remaining(block: Block, received: Records) -> Columns:
     rows = np.delete(np.arange(len(block.rows)), received["dropped"])
     return {ORIGIN: rows, BODY: block.rows[BODY].take(rows)}
 
 
-def _groups(blocks: Blocks, width: int, threshold: float) -> DataFrame:
+def _exact_threshold(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must be in (0, 1]")
-    spark, exact = blocks.cargo.source.sparkSession, Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _described(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
+    """A stored table of the documents with the columns of `_SETS`."""
+    counts = blocks.tally("count", lambda block, _: _shingle_sets(width, block)[0])
+    cell_bytes = block_bytes(blocks.cargo.source.sparkSession)
+    describe = partial(_describe_sets, width, threshold, cell_bytes)
+    return materialize(blocks.finish(describe, _SETS, counts), "shingle-sets")
+
+
+def _groups(blocks: Blocks, width: int, threshold: float) -> DataFrame:
+    spark, exact = blocks.cargo.source.sparkSession, _exact_threshold(width, threshold)
 
     def group() -> DataFrame:
-        counts = blocks.tally("count", lambda block, _: _shingle_sets(width, block)[0])
-        describe = partial(_describe_sets, width, exact, block_bytes(spark))
-        rows = materialize(blocks.finish(describe, _SETS, counts), "shingle-sets")
+        rows = _described(blocks, width, exact)
         sets = rows.where(F.col("cell").isNotNull())
         cells = F.explode(F.array_distinct(F.array("cell", "second_cell")))
         at_home = sets.withColumns({"task": cells, "component": F.col("node")})
@@ -168,14 +252,39 @@ def _search(sets: DataFrame, threshold: Fraction, n_tasks: int) -> DataFrame:
     """Links `(a, b)` that join the components of all similar sets with the same `task`."""
 
     def link(met: pa.Table) -> pa.Table:
-        met = met.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-        index = InvertedIndex(*from_binary(met["shared"], np.uint64), met["n_shingles"].to_numpy())
+        met, index = _indexed(met)
         pairs = np.array([*index.spanning_links(threshold, met["component"].to_numpy())], int)
         return pa.table([*met["node"].to_numpy()[pairs.reshape(-1, 2).T]], ["a", "b"])
 
+    return _by_task(sets, n_tasks).applyInArrow(link, "a long, b long")
+
+
+def _search_all(sets: DataFrame, threshold: Fraction, n_tasks: int) -> DataFrame:
+    """All similar pairs `a < b` with the same `task`. They leave it in batches of bounded size."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met, index = _indexed(pa.Table.from_batches(list(batches)))
+        nodes, sizes = met["node"].to_numpy(), met["n_shingles"].to_numpy()
+        links = index.all_links(threshold, nodes)
+        while found := list(islice(links, _LINKS_PER_BATCH)):
+            left, right, n_common = np.array(found, np.int64).T
+            a, b = np.sort([nodes[left], nodes[right]], axis=0)
+            similarity = n_common / (sizes[left] + sizes[right] - n_common)
+            yield pa.record_batch({"a": a, "b": b, "n_common": n_common, "similarity": similarity})
+
+    schema = "a long, b long, n_common long, similarity double"
+    return _by_task(sets, n_tasks).applyInArrow(link, schema)
+
+
+def _by_task(sets: DataFrame, n_tasks: int) -> GroupedData:
     needed = sets.select("task", "node", "component", "n_shingles", "shared")
-    tasks = needed.repartitionById(n_tasks, "task").groupBy("task")
-    return tasks.applyInArrow(link, "a long, b long")
+    return needed.repartitionById(n_tasks, "task").groupBy("task")
+
+
+def _indexed(met: pa.Table) -> tuple[pa.Table, InvertedIndex]:
+    """The sets of a task by ascending size, and their inverted lists."""
+    met = met.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
+    return met, InvertedIndex(*from_binary(met["shared"], np.uint64), met["n_shingles"].to_numpy())
 
 
 def _visits(sets: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from clickmill.llm import jaccard_join
 from clickmill.llm.divide_skip import InvertedIndex, merge_skip
-from clickmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from clickmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similarity_join
 from clickmill.llm.ragged import bounds_of
 from tests.llm import corpus
 from tests.llm.corpus import documents, label_components, least_ids, odd_rows, prose
@@ -42,6 +42,23 @@ def assert_matches_brute_force(spark, rows, width: int, threshold: str):
     assert all(row.doc_id == row.component_id for row in found if row.kept)
 
 
+def assert_join_matches_brute_force(spark, rows, width: int, threshold: str):
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
+    firsts = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    names, pairs = least_ids(ids, firsts), similar_pairs(sets, Fraction(threshold))
+    degrees = Counter(end for pair in pairs for end in pair)
+    links = Counter()
+    for a, b in pairs:
+        if (firsts[a], firsts[b]) == (a, b):
+            ends = sorted([names[a], names[b]], key=lambda name: (name is None, name or 0))
+            n_common = len(sets[a] & sets[b])
+            links[(*ends, n_common, n_common / len(sets[a] | sets[b]))] += 1
+    found = similarity_join(corpus.with_extras(documents(spark, rows)), width, float(threshold))
+    n_links = [degrees[at] for at in range(len(rows))]
+    assert corpus.bag(found.members) == Counter(zip(ids, map(len, sets), names, n_links))
+    assert links and corpus.bag(found.links) == links
+
+
 @given(st.lists(st.sets(st.integers(0, 25)).map(sorted), max_size=8), st.integers(1, 6))
 def test_merge_skip_finds_the_values_in_enough_lists(lists, threshold):
     counts = Counter(value for values in lists for value in values)
@@ -63,6 +80,8 @@ def test_divide_skip_spans_the_similar_pairs_with_the_fewest_links(sets, thresho
     n_components = len(set(label_components(len(sets), pairs)))
     assert set(links) <= set(pairs) and len(links) == len(sets) - n_components
     assert len(set(label_components(len(sets), links))) == n_components
+    overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in pairs]
+    assert [*index.all_links(threshold, np.arange(len(sets)))] == overlaps
 
 
 def test_matches_brute_force_on_odd_rows_and_exactly_at_the_threshold(spark):
@@ -80,6 +99,21 @@ def test_no_link_is_lost_when_a_hot_group_and_a_chain_span_many_cells(cramped, m
     assert_matches_brute_force(cramped, [*enumerate(texts)], 5, "0.8")
 
 
+def test_the_join_reports_every_link_among_odd_rows(spark):
+    text = prose(7, 120)
+    near = [(900, text), (None, f"{text} ba"), (900, f"ba {text}"), (901, text.upper())]
+    assert_join_matches_brute_force(spark, odd_rows() + near, 4, "0.85")
+
+
+def test_the_join_counts_a_heap_of_copies_without_pairing_them(cramped, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LINKS_PER_BATCH", 7)
+    original, long = prose(1, 90), prose(2, 400).split()
+    texts = [original] * 100 + [corpus.edited(original, seed, 1 + seed % 3) for seed in range(60)]
+    texts += [" ".join(long[at : at + 80]) for at in range(0, 300, 4)] * 2
+    random.Random(0).shuffle(texts)
+    assert_join_matches_brute_force(cramped, [*enumerate(texts)], 5, "0.8")
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 30)
     rows = [(7, text), (3, f"{text} ba"), (None, text), (5, other), (5, other), (8, ""), (9, None)]
@@ -90,5 +124,6 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_empty_tables_and_bad_thresholds(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert [rows.collect() for rows in similarity_join(documents(spark, []))] == [[], []]
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)
