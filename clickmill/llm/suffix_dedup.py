@@ -65,8 +65,9 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
     A group lists all occurrences of one string of at least `min_bytes` bytes. It is maximal within
     its anchor's contexts, which are under twice that long, so a longer repeat comes as a chain of
-    overlapping groups. Together they cover exactly what `remove_repeated_spans` cuts, and odd
-    input is treated as there. Rows keep their document's columns except the text.
+    overlapping groups, which `whole_repeats` joins. Together they cover exactly what
+    `remove_repeated_spans` cuts, and odd input is treated as there. Rows keep their document's
+    columns except the text.
     """
     blocks = Blocks.deal(docs)
     added = "group_id string, start long, length long"
