@@ -6,15 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from clickmill.functions.arrays import constant_array, count_below
 from clickmill.functions.keys import Keys, as_keys, key_name
-from clickmill.operators.blending import INPUT_NO, combine_inputs, stack_inputs
+from clickmill.operators.blending import INPUT_NO, combine_inputs
 from clickmill.operators.gaps import CENSORING_THRESHOLD, prev_delta
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.operators.windows import add_features
 from clickmill.schema import LABEL
+from clickmill.sources.dataset import file_names
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KiB per key.
 _HLL_PRECISION = 14
@@ -90,18 +91,24 @@ def estimate_gap_medians(log: DataFrame, keys: Keys, by: Keys) -> DataFrame:
     )
 
 
-def estimate_rank_blend(inputs: Sequence[DataFrame]) -> DataFrame:
-    """`blending.rank_blend` with ranks read from each input's quantiles, so nothing is sorted."""
-    stacked = stack_inputs(inputs)
+def estimate_rank_blend(scores: DataFrame) -> DataFrame:
+    """`blending.rank_blend` with ranks read from each input's quantiles, so nothing is sorted.
+
+    The inputs are the rows of each `file_name`, in the order of the names. All share one scan.
+    """
+    names = file_names(scores)
+    place = F.array_position(constant_array(json.dumps(names), StringType()), F.col("file_name"))
+    stacked = scores.dropna(subset="file_name").withColumn(INPUT_NO, (place - 1).cast("int"))
     summary = _quantile_grids(stacked, [INPUT_NO], LABEL).select(
         INPUT_NO, "grid", F.col("n_values") / F.col("n_rows")
     )
-    grids, scored_shares = [None] * len(inputs), [0.0] * len(inputs)
+    grids, scored_shares = [None] * len(names), [0.0] * len(names)
     for number, grid, share in summary.collect():
         grids[number], scored_shares[number] = grid, share
     grid = constant_array(json.dumps(grids), ArrayType(DoubleType()))[F.col(INPUT_NO)]
-    rank = _share_below(grid, F.col(LABEL)) * F.lit(scored_shares)[F.col(INPUT_NO)]
-    return combine_inputs(stacked.withColumn("_rank", rank), len(inputs), F.avg("_rank"))
+    scored_share = constant_array(json.dumps(scored_shares), DoubleType())[F.col(INPUT_NO)]
+    rank = _share_below(grid, F.col(LABEL)) * scored_share
+    return combine_inputs(stacked.withColumn("_rank", rank), len(names), F.avg("_rank"))
 
 
 def estimate_auc(scored: DataFrame, keys: Keys) -> DataFrame:

@@ -13,14 +13,6 @@ from clickmill.sources.dataset import read_input
 from clickmill.sources.scratch import scratch_folder
 
 
-def _runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Each run's scores, in the order of the runs' file names; one empty run if there are none."""
-    scores = read_input(spark, data_dir, "run_scores")
-    names = sorted(row.file_name for row in scores.select("file_name").distinct().collect())
-    runs = [scores.where(scores.file_name == name) for name in names] or [scores]
-    return [run.drop("file_name") for run in runs]
-
-
 def _export_runs(spark: SparkSession, data_dir: str, folder: str) -> list[str]:
     """Write all runs as CSV in one pass; the paths are in the order of the runs' file names."""
     scores, runs = read_input(spark, data_dir, "run_scores"), f"{folder}/runs"
@@ -96,7 +88,7 @@ second_inputs AS (
 
 def approx_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """`rank_blend` to within 0.002, from estimated ranks that need no sort."""
-    return estimate_rank_blend(_runs(spark, data_dir))
+    return estimate_rank_blend(read_input(spark, data_dir, "run_scores"))
 
 
 def score_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

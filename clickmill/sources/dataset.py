@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from clickmill.schema import TABLE_SCHEMAS
 from clickmill.sources import files
 
+# Each file becomes a column or a constant of a plan, so more than this many is an error.
+_MAX_FILES = 10_000
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as a Parquet file or a folder of them."""
@@ -36,6 +39,14 @@ def require_columns(present: Iterable[str], required: Iterable[str], where: str)
         raise ValueError(f"{where} lacks the column(s) {', '.join(missing)}")
 
 
+def file_names(rows: DataFrame, max_files: int = _MAX_FILES) -> list[str]:
+    """The sorted values of `file_name`, without null. It fails rather than fetch too many."""
+    found = rows.select("file_name").dropna().distinct().take(max_files + 1)
+    if len(found) > max_files:
+        raise ValueError(f"the rows come from over {max_files} files; select those that you need")
+    return sorted(row.file_name for row in found)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A table of a few settings or results, typed by a DDL text. Reading it starts no task."""
     schema = StructType.fromDDL(columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.ordering import add_position
 from clickmill.schema import TEST, TRAIN
 from clickmill.sources.csv import read_lines
+from clickmill.sources.dataset import file_names
 
 
 def read_feature_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,7 @@ def attach_by_position(
     prefix, suffix = f"{split}_", ".csv"
     name = F.col("file_name")
     lines = lines.where(name.startswith(prefix) & name.endswith(suffix))
-    stored = sorted(row.file_name for row in lines.select(name).distinct().collect())
-    found = [file_name.removeprefix(prefix).removesuffix(suffix) for file_name in stored]
+    found = [stored.removeprefix(prefix).removesuffix(suffix) for stored in file_names(lines)]
     features = list(dict.fromkeys([*expected, *found]))
     if not features:
         return clicks

@@ -64,6 +64,11 @@ def test_estimated_blend_is_near_the_exact_one(spark, request, tables):
     np.testing.assert_allclose(result.is_attributed, exact.is_attributed, rtol=0, atol=0.002)
 
 
+def test_the_estimated_blend_scans_all_score_files_together(spark, small_dir, capsys):
+    blends.approx_rank_blend(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_estimated_auc_is_near_the_exact_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -16,6 +16,7 @@ from clickmill.plans.ingest import CsvClickTable, export_in_time_order
 from clickmill.schema import TIME_ORDER
 from clickmill.session import concurrently
 from clickmill.sources import csv, files
+from clickmill.sources.dataset import file_names, small_table
 from clickmill.sources.feather import read_feather, write_feather
 from clickmill.sources.feature_files import attach_by_position, read_feature_files
 from clickmill.sources.scratch import distil, materialize, scratch_folder, scratch_scope
@@ -224,3 +225,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_too_many_file_names_are_an_error_and_never_cut(spark):
+    rows = small_table(spark, [("b",), (None,), ("a",), ("b",)], "file_name string")
+    assert file_names(rows, max_files=2) == ["a", "b"]
+    with pytest.raises(ValueError, match="over 1 files"):
+        file_names(rows, max_files=1)
