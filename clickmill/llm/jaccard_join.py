@@ -307,7 +307,9 @@ def _visits(sets: DataFrame, components: DataFrame, threshold: Fraction) -> Data
     guests = guests.withColumn("shift", F.pmod(F.xxhash64("node"), "shifts"))
     every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
     met = guests.unionByName(attach(residents, shifts).withColumn("shift", every_shift))
-    tasks = met.select(F.hash("host", "shift").alias("task"), "node", "component")
+    # The cells of one shift go to consecutive tasks, since hashing would heap several on one.
+    task = F.col("host") + F.shiftrightunsigned(F.hash("shift"), 2)
+    tasks = met.select(task.alias("task"), "node", "component")
     return tasks.join(sets.select("node", "n_shingles", "shared"), "node")
 
 
