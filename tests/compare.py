@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB statements and with each other."""
 
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -8,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.schema import TABLE_SCHEMAS
 
@@ -69,3 +70,17 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans of the statements that an action runs, as far as Spark retains them."""
+
+    def plans() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        listed = map(runs.apply, range(runs.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in listed}
+
+    earlier = plans()
+    action()
+    return [plan for number, plan in plans().items() if number not in earlier]

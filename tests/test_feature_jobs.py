@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickmill.defaults import CROSS_VALIDATION_BOUNDS, HOLDOUT_BOUNDS
-from clickmill.operators.folds import expanding_folds
+from clickmill.operators.folds import assign_folds, expanding_folds
 from clickmill.operators.gaps import next_click
 from clickmill.operators.groups import count_encode, group_stat
 from clickmill.operators.log import split_rows
@@ -19,12 +19,12 @@ from clickmill.plans.features import (
     build_unsplit_feature,
     fill_store,
 )
-from clickmill.plans.folds import store_folds
+from clickmill.plans.folds import FoldStore, store_folds
 from clickmill.plans.ingest import read_log
 from clickmill.plans.matrix import assembled_matrix, saved_model_matrix
 from clickmill.sources.dataset import read_input
 from clickmill.sources.feature_store import FeatureStore
-from tests.compare import assert_close, assert_same_rows, frame
+from tests.compare import assert_close, assert_same_rows, executed_plans, frame
 from tests.faults import Stop, stop_before_commit
 
 
@@ -147,3 +147,11 @@ def test_a_rerun_replaces_all_stored_folds(train, tmp_path):
 def test_fold_bounds_must_ascend(bounds):
     with pytest.raises(ValueError, match="ascending"):
         expanding_folds(bounds)
+
+
+def test_plain_folds_are_stored_without_a_sort(spark, train, tmp_path):
+    bounds, folder = CROSS_VALIDATION_BOUNDS, str(tmp_path)
+    plans = executed_plans(spark, lambda: store_folds(train, bounds, folder, features=()))
+    assert plans and not any("Sort" in plan for plan in plans)
+    expected = assign_folds(train.drop("attributed_time"), expanding_folds(bounds))
+    assert_same_rows(FoldStore(spark, folder).read_all().drop("hour", "day"), expected)
