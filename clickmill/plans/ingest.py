@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from clickmill.operators.log import combine_logs
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.operators.ordering import add_position
-from clickmill.schema import CLICK_KEY, LABEL, SUPPLEMENT_LOG, TABLE_SCHEMAS, TIME_ORDER, TRAIN_LOG
+from clickmill.schema import (
+    CLICK_KEY,
+    LABEL,
+    SUPPLEMENT_LOG,
+    TABLE_SCHEMAS,
+    TEST,
+    TIME_ORDER,
+    TRAIN,
+    TRAIN_LOG,
+)
 from clickmill.sources.click_lines import check_lines, read_headers, rejected_lines, valid_clicks
 from clickmill.sources.csv import read_csv, read_lines
 from clickmill.sources.dataset import input_path, read_input
@@ -97,7 +106,7 @@ def ingest_feather_logs(
     )
     columns = ["split", "row_id", "click_id", *CLICK_KEY, "attributed_time", LABEL]
     table = SnapshotTable(spark, folder)
-    table.replace(log.select(*columns), ["split"])
+    table.replace_partitions(log.select(*columns), ["split"], [[TRAIN], [TEST]])
     return table.read()
 
 

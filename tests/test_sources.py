@@ -12,16 +12,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.plans.ingest import CsvClickTable, export_in_time_order
+from clickmill.plans.ingest import CsvClickTable, export_in_time_order, ingest_feather_logs
 from clickmill.schema import TIME_ORDER
 from clickmill.session import concurrently
 from clickmill.sources import csv, files
-from clickmill.sources.dataset import file_names, small_table
+from clickmill.sources.dataset import file_names, read_input, small_table
 from clickmill.sources.feather import read_feather, write_feather
 from clickmill.sources.feature_files import attach_by_position, read_feature_files
 from clickmill.sources.scratch import distil, materialize, scratch_folder, scratch_scope
 from clickmill.sources.tables import AppendTable, SnapshotTable, UpsertTable
-from tests.compare import assert_close, assert_same_rows, frame
+from tests.compare import assert_close, assert_same_rows, executed_plans, frame
 from tests.odd_tables import CSV_FILES
 
 
@@ -232,3 +232,15 @@ def test_too_many_file_names_are_an_error_and_never_cut(spark):
     assert file_names(rows, max_files=2) == ["a", "b"]
     with pytest.raises(ValueError, match="over 1 files"):
         file_names(rows, max_files=1)
+
+
+def test_feather_logs_are_stored_without_a_sort(spark, odd_dir, tmp_path):
+    names = "train_log", "supplement_log"
+    logs = {f"{tmp_path}/{name}": read_input(spark, odd_dir, name) for name in names}
+    for path, rows in logs.items():
+        write_feather(rows, path)
+    plans = executed_plans(spark, lambda: ingest_feather_logs(spark, *logs, f"{tmp_path}/clicks"))
+    assert plans and not any("Sort" in plan for plan in plans)
+    stored = SnapshotTable(spark, f"{tmp_path}/clicks").read()
+    sizes = dict(stored.groupBy("split").count().collect())
+    assert [sizes["train"], sizes["test"]] == [rows.count() for rows in logs.values()]
