@@ -13,6 +13,7 @@ from clickmill.operators.groups import group_stat
 from clickmill.operators.log import combine_logs
 from clickmill.operators.lookup import Lookup, attach
 from clickmill.operators.matching import request_ids
+from clickmill.operators.slices import task_count
 from clickmill.operators.windows import Feature, add_features, shared_keys
 from clickmill.schema import LOG_ORDER, TEST
 from clickmill.sources.dataset import require_columns
@@ -111,7 +112,7 @@ class RefreshedFeatures:
     """
 
     def __init__(self, spark: SparkSession, folder: str, features: Sequence[Feature]):
-        self._table = UpsertTable(spark, folder, LOG_ORDER)
+        self._table = UpsertTable(spark, folder, LOG_ORDER, bucketed=False)
         self._features = list(features)
         self._names = [feature.name for feature in features]
         self._inputs = ["split", *sorted(set().union(*[feature.inputs for feature in features]))]
@@ -129,8 +130,7 @@ class RefreshedFeatures:
         if batch_id == 0:
             changes = add_features(arrivals, self._features).withColumn("outcome", F.lit("kept"))
         else:
-            unseen = arrivals.join(self._table.versions(), list(LOG_ORDER), "left_anti")
-            new_rows = materialize(unseen, "new-rows")
+            new_rows = materialize(self._unseen(arrivals), "new-rows")
             if new_rows.isEmpty():
                 return False
             changes = self._changes(new_rows)
@@ -141,13 +141,24 @@ class RefreshedFeatures:
         """Every row's features, and whether the last merge 'inserted', 'updated' or 'kept' it."""
         is_recent = F.col(BATCH) == self._table.next_batch_id() - 1
         outcome = F.when(is_recent, F.col("outcome")).otherwise("kept")
-        current = self._table.latest(self._table.versions())
+        current = self._latest(self._table.versions())
         return current.select("split", "row_id", *self._names, outcome.alias("outcome"))
 
+    def _unseen(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are not stored yet. Only stored rows of the same logs are compared."""
+        first, last = arrivals.agg(F.min("log_no"), F.max("log_no")).first()
+        stored = self._table.versions().where(F.col("log_no").between(first, last))
+        return arrivals.join(stored, list(LOG_ORDER), "left_anti")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """A row's versions lie in different files, so merging before the shuffle gains nothing."""
+        n_tasks = task_count(versions.sparkSession, self._table.versions().count())
+        return self._table.latest(versions.repartition(n_tasks, *LOG_ORDER))
+
     def _changes(self, new_rows: DataFrame) -> DataFrame:
         grown = new_rows.select(*self._keys).distinct().withColumn("_has_grown", F.lit(True))
         affected = attach(self._table.versions(), Lookup.computed(grown, self._keys))
-        earlier = self._table.latest(affected.where("_has_grown")).select(
+        earlier = self._latest(affected.where("_has_grown")).select(
             *self._inputs, F.struct(*self._names).alias("_before")
         )
         rows = materialize(earlier, "affected-rows").unionByName(new_rows, allowMissingColumns=True)

@@ -166,15 +166,24 @@ class UpsertTable:
     Keys are hashed into buckets. A batch writes only the rows it changes, with a manifest of the
     batches that make up each bucket, and readers keep each key's latest version. A bucket that has
     gathered `compact_every` batches is merged by the next write; the others are left alone.
+
+    Buckets pay off for small batches. A new table that is not `bucketed` has only one, and its
+    batches are written from where they were computed, without a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        bucketed: bool = True,
     ):
         self._spark = spark
         self._changes = Commits(spark, f"{folder}/changes")
         self._keys = tuple(keys)
         self._compact_every = compact_every
+        self._bucketed = bucketed
 
     def next_batch_id(self) -> int:
         """The number after the last finished batch; 0 for a new table."""
@@ -193,10 +202,12 @@ class UpsertTable:
             rows = rows.unionByName(self.latest(state.read(due))) if due else rows
             buckets = [[] if n in due else own for n, own in enumerate(state.buckets)]
         else:
-            buckets = [[] for _ in range(_bucket_count(rows.sparkSession))]
+            buckets = [[] for _ in range(_bucket_count(rows.sparkSession) if self._bucketed else 1)]
         placed = rows.withColumn(_BUCKET, self._bucket(len(buckets)))
+        if len(buckets) > 1:
+            placed = placed.repartitionById(len(buckets), _BUCKET)
         with self._changes.commit(batch_id) as path:
-            placed.repartitionById(len(buckets), _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+            placed.write.partitionBy(_BUCKET).parquet(path)
             for number in _written_buckets(self._spark, path):
                 buckets[number].append(batch_id)
             manifest = {"schema": rows.schema.jsonValue(), "buckets": buckets}

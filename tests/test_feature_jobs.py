@@ -155,3 +155,10 @@ def test_plain_folds_are_stored_without_a_sort(spark, train, tmp_path):
     assert plans and not any("Sort" in plan for plan in plans)
     expected = assign_folds(train.drop("attributed_time"), expanding_folds(bounds))
     assert_same_rows(FoldStore(spark, folder).read_all().drop("hour", "day"), expected)
+
+
+def test_a_merge_shuffles_its_rows_once_to_compute_and_store_them(spark, log, tmp_path):
+    store = RefreshedFeatures(spark, str(tmp_path), [next_click("ip")])
+    write = executed_plans(spark, lambda: store.merge(log))[-1]
+    assert write.split("Initial Plan")[0].count("Exchange") == 1
+    assert store.read().count() == log.count()
