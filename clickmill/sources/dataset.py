@@ -13,6 +13,10 @@ from clickmill.sources import files
 # Each file becomes a column or a constant of a plan, so more than this many is an error.
 _MAX_FILES = 10_000
 
+# A click takes 8 bytes in Parquet and over 100 in the memory of the task that shuffles it.
+_SCAN_BYTES = 16 * 2**20
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as a Parquet file or a folder of them."""
@@ -21,7 +25,24 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the tables of `schema.TABLE_SCHEMAS` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    return read_in_small_tasks(spark, input_path(data_dir, table), TABLE_SCHEMAS[table])
+
+
+def read_in_small_tasks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet table of narrow rows so that a larger one gives more tasks, not larger ones.
+
+    Spark cuts files by a setting of the session that opened them. So a session of its own opens
+    the table, and the caller's, to which the result belongs, keeps its settings.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if configured <= _SCAN_BYTES or files.size(spark, path) <= _SCAN_BYTES:
+        return rows
+    opener = spark.newSession()
+    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    opener.conf.set(_SCAN_BYTES_SETTING, str(_SCAN_BYTES))
+    return rows.limit(0).union(opener.read.schema(schema).parquet(path))
 
 
 def check_inputs(spark: SparkSession, data_dir: str) -> None:

@@ -24,6 +24,13 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`, which may be a pattern."""
+    file_system, location = _resolve(spark, path)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from clickmill.session import concurrently
 from clickmill.sources import files
+from clickmill.sources.dataset import read_in_small_tasks
 
 _LOGGER = logging.getLogger(__name__)
 
@@ -55,6 +56,8 @@ def part_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, *paths: str) -> DataFrame:
     """Read tables written by this module, with the columns in their original order."""
     schema = StructType.fromJson(files.read_json(spark, f"{paths[-1]}/{_SCHEMA}"))
+    if len(paths) == 1:
+        return read_in_small_tasks(spark, paths[0], schema).to(schema.toNullable())
     return spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
 
 

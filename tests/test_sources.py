@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from clickmill.plans.ingest import CsvClickTable, export_in_time_order, ingest_feather_logs
 from clickmill.schema import TIME_ORDER
 from clickmill.session import concurrently
-from clickmill.sources import csv, files
+from clickmill.sources import csv, dataset, files
 from clickmill.sources.dataset import file_names, read_input, small_table
 from clickmill.sources.feather import read_feather, write_feather
 from clickmill.sources.feature_files import attach_by_position, read_feature_files
@@ -244,3 +245,14 @@ def test_feather_logs_are_stored_without_a_sort(spark, odd_dir, tmp_path):
     stored = SnapshotTable(spark, f"{tmp_path}/clicks").read()
     sizes = dict(stored.groupBy("split").count().collect())
     assert [sizes["train"], sizes["test"]] == [rows.count() for rows in logs.values()]
+
+
+def test_a_large_table_is_read_in_more_tasks_and_leaves_the_session_alone(spark, tmp_path):
+    scores = spark.range(0, 4000, 1, 1).toDF("row_id").withColumn("score", F.rand(0))
+    scores.write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/supplement_scores.parquet")
+    settings = spark.conf.getAll
+    with patch.object(dataset, "_SCAN_BYTES", 10_000):
+        rows = read_input(spark, str(tmp_path), "supplement_scores")
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in tasks] == [100] * 40
+    assert rows.sparkSession is spark and spark.conf.getAll == settings
