@@ -150,7 +150,9 @@ class Slices:
             hashed = F.pmod(F.hash(*self.keys), F.lit(self.n_tasks)) - self.n_tasks
             numbered = rows.withColumn(SLICE, F.coalesce(SLICE, hashed))
             return numbered.repartitionById(self.n_tasks, SLICE)
-        if self.n_tasks > _shuffle_partitions(rows.sparkSession):
+        # Without a number, Spark merges partitions by their compressed size into far larger tasks.
+        spark = rows.sparkSession
+        if self.n_tasks > min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
             return rows.repartition(self.n_tasks, *self.keys)
         return rows.repartition(*self.keys)
 

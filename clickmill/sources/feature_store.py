@@ -13,7 +13,14 @@ from clickmill.session import concurrently
 from clickmill.sources import files
 from clickmill.sources.csv import write_csv
 from clickmill.sources.scratch import materialize, scratch_scope
-from clickmill.sources.tables import Commits, SnapshotTable, part_path, read_table, write_parts
+from clickmill.sources.tables import (
+    Commits,
+    SnapshotTable,
+    part_path,
+    read_table,
+    write_parts,
+    write_table,
+)
 
 SPLITS = (TRAIN, TEST)
 
@@ -42,14 +49,17 @@ class FeatureStore:
         """Store columns of a combined log for both splits, computing them only once."""
 
         def write_one(feature: str) -> None:
-            rows = values.select("split", "row_id", feature)
-            schemas = {_table_name(feature, split): rows.drop("split").schema for split in SPLITS}
             with self._commits(feature).commit() as path:
-                write_parts(rows, path, F.concat("split", F.lit(f"_{feature}")), schemas)
-
+                for split in SPLITS:
+                    rows = values.where(F.col("split") == split).select("row_id", feature)
+                    write_table(rows, part_path(path, _table_name(feature, split)))
+
+        values = log.select("split", "row_id", *features)
+        if len(features) == 1:
+            self._write_in_one_pass(values, features[0])
+            return
         with scratch_scope(self._spark):
-            values = log.select("split", "row_id", *features)
-            values = materialize(values, "features") if len(features) > 1 else values
+            values = materialize(values, "features")
             concurrently(self._spark, write_one, features)
 
     def write_unsplit(self, rows: DataFrame, feature: str) -> None:
@@ -99,6 +109,12 @@ class FeatureStore:
         write_csv(self.read(feature, split).orderBy("row_id").select(value), path)
         return path
 
+    def _write_in_one_pass(self, rows: DataFrame, feature: str) -> None:
+        """This sorts each task's rows by split, which suits the small tasks that compute them."""
+        schemas = {_table_name(feature, split): rows.drop("split").schema for split in SPLITS}
+        with self._commits(feature).commit() as path:
+            write_parts(rows, path, F.concat("split", F.lit(f"_{feature}")), schemas)
+
     def _commits(self, feature: str) -> Commits:
         return Commits(self._spark, f"{self._folder}/split/{feature}")
 

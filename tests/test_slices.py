@@ -72,3 +72,12 @@ def test_mean_ranks_equal_pandas_under_large_ties_and_nulls(strained):
     rows = strained.createDataFrame(keyed, "id long, key boolean, v double")
     ranked = frame(add_mean_rank(rows, "mean_rank", "v", "key", ["id"]), "id")
     assert_close(ranked.mean_rank, ranked.groupby("key").v.rank())
+
+
+def test_tasks_of_even_keys_are_not_merged_beyond_the_row_budget(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    rows = session.range(20_000).withColumn("key", F.col("id"))
+    spread = Slices.plan(rows, ["key"], ["id"]).spread(rows)
+    assert max(size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()) < 200
