@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from clickmill.functions.keys import Keys, as_keys, key_name, sort_key
 from clickmill.functions.reducers import REDUCERS, GroupReducer, Scope, reducer_name
+from clickmill.operators.chunks import Count, DistinctCount, Kernel, Mean
 from clickmill.operators.lookup import join_on
 from clickmill.operators.ordering import RunningTotal
 from clickmill.operators.windows import Feature, GroupFeature, add_features, whole
@@ -84,6 +86,14 @@ class GroupStat(GroupFeature):
             return F.percentile(value, 0.5).over(whole(group))
         return self._reduce(value, lambda aggregate: aggregate.over(whole(group)))
 
+    def kernel(self, schema: StructType) -> Kernel | None:
+        if self.ignores_repeats:
+            return DistinctCount(self.target, LongType())
+        # A sum of longs could overflow, which NumPy would not report.
+        if self.reducer == "mean" and self.target and schema[self.target].dataType != LongType():
+            return Mean(self.target, DoubleType())
+        return Count(self.target, LongType()) if self.reducer == "count" else None
+
 
 def count_encode(keys: Keys, coarse: bool = False) -> Feature:
     """`{keys}_ce`: the number of rows with the row's key.

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from clickmill.functions.keys import Keys, as_keys, sort_key
+from clickmill.operators.chunks import Kernel, Position, Shift
 from clickmill.operators.lookup import join_on
 from clickmill.operators.slices import SLICE, Slices
 from clickmill.operators.windows import IS_INPUT, OrderedFeature, across_slices, add_features
@@ -31,6 +33,9 @@ class RunningTotal(OrderedFeature):
         local = _sum_before(F.when(F.col(IS_INPUT), self.value), ordered)
         return local if carried is None else local + F.coalesce(carried, F.lit(0))
 
+    def kernel(self, schema: StructType) -> Kernel | None:
+        return None if self.target else Position(None, LongType())
+
 
 @dataclass(frozen=True, kw_only=True)
 class Neighbour(OrderedFeature):
@@ -55,7 +60,15 @@ class Neighbour(OrderedFeature):
         if carried is not None:
             is_in_slice = self._shifted(F.col(IS_INPUT), ordered)
             neighbour = F.when(is_in_slice, neighbour).otherwise(carried)
-        return self.finish(neighbour) if self.finish else neighbour
+        return self.finished(neighbour)
+
+    def kernel(self, schema: StructType) -> Kernel | None:
+        if self.target in (None, self.order[0]):
+            return None
+        return Shift(self.target, schema[self.target].dataType, self.forward)
+
+    def finished(self, value: Column) -> Column:
+        return self.finish(value) if self.finish else value
 
 
 def add_position(rows: DataFrame, name: str, order: Keys, keys: Keys = ()) -> DataFrame:

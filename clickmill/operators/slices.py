@@ -51,6 +51,11 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(preferred, wave, math.ceil(n_rows / _task_budget(spark)))
 
 
+def is_small(spark: SparkSession, n_rows: int) -> bool:
+    """Whether one task handles so many rows in moments."""
+    return n_rows <= _hot_key_rows(spark)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the hot keys of a table are cut. Without keys, the whole table is one hot key.

@@ -9,16 +9,20 @@ are dropped once the windows have read them. So there is no join back, however m
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from clickmill.operators.chunks import Chunk, Kernel, map_chunks
 from clickmill.operators.lookup import Lookup, attach, join_on
-from clickmill.operators.slices import SLICE, Slices
+from clickmill.operators.slices import SLICE, Slices, is_small
 from clickmill.session import concurrently
 from clickmill.sources.dataset import require_columns
 from clickmill.sources.scratch import materialize
@@ -59,6 +63,14 @@ class Feature(ABC):
         """The same feature, computed apart for each value of `columns`, such as a fold."""
         return replace(self, keys=(*self.keys, *columns))
 
+    def kernel(self, schema: StructType) -> Kernel | None:
+        """The feature's vectorized form, up to `finished`, if it has one on such a table."""
+        return None
+
+    def finished(self, value: Column) -> Column:
+        """The feature, given what was found among the key's rows."""
+        return value
+
 
 class OrderedFeature(Feature):
     """A feature that depends on a row's place among its key's rows."""
@@ -110,10 +122,15 @@ class GroupFeature(Feature):
         """The feature over a window that holds a whole ordinary key."""
 
 
-def add_features(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+def add_features(
+    rows: DataFrame, features: Sequence[Feature], vectorized: bool = False
+) -> DataFrame:
     """Append one column per feature, keeping every row.
 
     List each key's most selective column first, as in (ip, app): features are grouped by it.
+    Pass `vectorized` for many different keys: a large table is then sorted once per shuffle rather
+    than once per key (see `chunks`), with the same result. That serves neighbours, counts and means
+    of integral columns. Drop unused columns first, as Spark cannot prune them there.
     """
     names = [feature.name for feature in features]
     columns = [*rows.columns, *names]
@@ -123,7 +140,8 @@ def add_features(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
     looked_up = [f for f in features if isinstance(f, GroupFeature) and f.by_lookup]
     groups = _shuffle_groups([f for f in features if f not in looked_up])
-    n_rows = rows.count() if groups else None
+    n_rows = rows.count() if groups else 0
+    vectorized = vectorized and not is_small(rows.sparkSession, n_rows)
 
     def prepare(members: Sequence[Feature]) -> Lookup | Slices:
         if members[0] in looked_up:
@@ -134,12 +152,16 @@ def add_features(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     lookups = prepared[len(groups) :]
     result = attach(rows, *[lookup for lookup in lookups if not lookup.is_small])
     for members, slices in zip(groups, prepared):
-        result = add_sliced(result, members, slices, source=rows).drop(SLICE)
+        result = add_sliced(result, members, slices, rows, vectorized).drop(SLICE)
     return attach(result, *[lookup for lookup in lookups if lookup.is_small]).select(*columns)
 
 
 def add_sliced(
-    rows: DataFrame, features: Sequence[Feature], slices: Slices, source: DataFrame | None = None
+    rows: DataFrame,
+    features: Sequence[Feature],
+    slices: Slices,
+    source: DataFrame | None = None,
+    vectorized: bool = False,
 ) -> DataFrame:
     """Append features whose keys all include the sliced ones, in one shuffle.
 
@@ -149,13 +171,16 @@ def add_sliced(
     """
     result = rows.withColumn(IS_INPUT, F.lit(True))
     shared = list(slices.keys)
+    vectorized = vectorized and all(_has_kernel(rows, feature) for feature in features)
     if slices.any_hot:
         hot = (rows if source is None else source).where(slices.is_hot)
         hot = slices.assign(hot.select(*sorted(_inputs(features))))
         result = slices.assign(result)
-        for carries in _all_carry_rows(hot, features, slices):
+        for carries in _all_carry_rows(hot, features, slices, vectorized):
             result = result.unionByName(carries, allowMissingColumns=True)
         shared.append(SLICE)
+    if vectorized:
+        return _add_arrays(slices.spread(result), features, shared, slices.order)
     return _add_windows(slices.spread(result), features, shared).where(IS_INPUT).drop(IS_INPUT)
 
 
@@ -213,7 +238,9 @@ def _shuffle_groups(features: Sequence[Feature]) -> list[list[Feature]]:
     return sorted(groups.values(), key=len)
 
 
-def _all_carry_rows(hot: DataFrame, features: Sequence[Feature], slices: Slices) -> list[DataFrame]:
+def _all_carry_rows(
+    hot: DataFrame, features: Sequence[Feature], slices: Slices, vectorized: bool
+) -> list[DataFrame]:
     """The carry rows of all features. The source of the hot rows is scanned once."""
     rolled_up = [f for f in features if _counts_distinct(f) or f.summary() is not None]
     if len(rolled_up) < 2:
@@ -222,14 +249,18 @@ def _all_carry_rows(hot: DataFrame, features: Sequence[Feature], slices: Slices)
     if len(others) + bool(rolled_up) > 1:
         hot = materialize(hot, "hot-rows")
     carries = [_carry_rows(hot, grain, members, slices) for grain, members in others.items()]
-    return [*carries, _rolled_up_carry_rows(hot, rolled_up)] if rolled_up else carries
+    if rolled_up:
+        carries.append(_rolled_up_carry_rows(hot, rolled_up, slices, vectorized))
+    return carries
 
 
 def _counts_distinct(feature: Feature) -> bool:
     return isinstance(feature, GroupFeature) and feature.ignores_repeats
 
 
-def _rolled_up_carry_rows(hot: DataFrame, features: Sequence[Feature]) -> DataFrame:
+def _rolled_up_carry_rows(
+    hot: DataFrame, features: Sequence[Feature], slices: Slices, vectorized: bool
+) -> DataFrame:
     """Carry rows for any number of grains from one aggregation by grouping sets.
 
     A distinct count also groups by its target. Each value then votes once, from its first slice.
@@ -252,11 +283,13 @@ def _rolled_up_carry_rows(hot: DataFrame, features: Sequence[Feature]) -> DataFr
         return at_grain(feature, feature.merge(F.col(feature.name), whole(window)))
 
     window = across_slices(["_set", *keys])
-    carries = (
-        hot.groupingSets(sorted([SLICE, *sorted(names)] for names in sets), SLICE, *keys)
-        .agg(F.grouping_id().alias("_set"), *[f.summary().alias(f.name) for f in merged])
-        .withColumns({feature.name: carry(feature) for feature in merged})
-    )
+    grouped = hot.groupingSets(sorted([SLICE, *sorted(names)] for names in sets), SLICE, *keys)
+    aggregates = [feature.summary().alias(feature.name) for feature in merged]
+    summaries = grouped.agg(F.grouping_id().alias("_set"), *aggregates)
+    if vectorized:
+        numbered = {set_id(names): names for names in sets}
+        summaries = _summary_arrays(hot, merged, slices, numbered, summaries.schema)
+    carries = summaries.withColumns({feature.name: carry(feature) for feature in merged})
     if not counted:
         return carries.drop("_set")
 
@@ -309,6 +342,60 @@ def _carry_rows(
     return join_on(carries, group_table(hot, grouped), grain) if grouped else carries
 
 
+def _has_kernel(rows: DataFrame, feature: Feature) -> bool:
+    exact = all(is_integral(rows, name) for name in (*feature.keys, feature.target))
+    return exact and feature.kernel(rows.schema) is not None
+
+
+def _summary_arrays(
+    hot: DataFrame,
+    features: Sequence[Feature],
+    slices: Slices,
+    sets: Mapping[int, frozenset[str]],
+    schema: StructType,
+) -> DataFrame:
+    """The summaries per slice and numbered grouping set, without copying each row for each set."""
+    shared = [SLICE, *slices.keys]
+    kernels = [(f.name, set(f.grain), f.kernel(hot.schema)) for f in features]
+
+    def summarise(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
+        chunk = Chunk(batch)
+        for number, keys in sets.items():
+            groups = chunk.groups([*shared, *sorted(keys)])
+            firsts = groups.ends(first=True)
+            yield {
+                "_set": pa.repeat(number, len(firsts)),
+                **{name: batch[name].take(firsts) for name in (SLICE, *keys)},
+                **{name: kernel.summary(groups) for name, own, kernel in kernels if own == keys},
+            }
+
+    return map_chunks(slices.spread(hot), shared, slices.order, summarise, schema)
+
+
+def _add_arrays(
+    rows: DataFrame, features: Sequence[Feature], shared: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Compute the features over shuffled rows with one sort, and drop the carry rows."""
+    kernels = [(feature.name, feature.keys, feature.kernel(rows.schema)) for feature in features]
+    per_group = {feature.name for feature in features if isinstance(feature, GroupFeature)}
+    kept = rows.drop(IS_INPUT, *[feature.name for feature in features]).schema
+    added = [StructField(name, kernel.data_type) for name, _, kernel in kernels]
+
+    def compute(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
+        chunk = Chunk(batch, batch[IS_INPUT].is_valid())
+        columns = {name: chunk.rows[name] for name in kept.names}
+        for name, keys, kernel in kernels:
+            groups = chunk.groups([*shared, *sorted(keys)])
+            carried = groups.carried(name) if SLICE in shared else None
+            columns[name] = kernel.values(groups, carried)
+            if carried is not None and name in per_group:
+                columns[name] = pc.if_else(pc.less(columns[SLICE], 0), columns[name], carried)
+        yield columns
+
+    result = map_chunks(rows, shared, order, compute, StructType([*kept, *added]))
+    return result.withColumns({f.name: f.finished(F.col(f.name)) for f in features})
+
+
 def _add_windows(rows: DataFrame, features: Sequence[Feature], shared: Sequence[str]) -> DataFrame:
     """Compute the features over shuffled rows, with one window per distinct set of keys."""
     members, marked, orders = defaultdict(list), defaultdict(list), {}

@@ -69,7 +69,9 @@ ENCODED_MATRIX_FEATURES = (
 
 def model_matrix(log: DataFrame) -> DataFrame:
     """The 26 inputs for every click of a combined log, with its identity, time and label."""
-    return add_features(log, MODEL_FEATURES).select(*_IDENTITY, *MODEL_INPUTS)
+    needed = {*_IDENTITY, *CATEGORY_INPUTS}.union(*(feature.inputs for feature in MODEL_FEATURES))
+    clicks = log.drop(*(set(log.columns) - needed))
+    return add_features(clicks, MODEL_FEATURES, vectorized=True).select(*_IDENTITY, *MODEL_INPUTS)
 
 
 def saved_model_matrix(spark: SparkSession, folder: str, log: DataFrame | None = None) -> DataFrame:
